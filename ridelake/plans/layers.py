@@ -21,41 +21,54 @@ from ridelake.spec import RIDERSHIP
 
 RUN_TIME_SQL = "TIMESTAMPTZ '2025-07-08 02:00:00+00'"
 
-# Survivor of each raw (linha, data, hora) key with the parsed date and count.
-SURVIVORS_CTE = r"""
-survivors AS (
+def survivors_cte(source: str = "ridership_raw", p: str = "") -> str:
+    """Survivor of each raw (linha, data, hora) key of ``source`` with its
+    parsed date and count and the key's row count."""
+    return f"""
+{p}survivors AS (
   SELECT *,
-         CASE WHEN regexp_full_match(data, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         CASE WHEN regexp_full_match(data, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
               THEN CAST(try_strptime(data, '%Y-%m-%d') AS DATE) END AS d_parsed,
-         try_cast(regexp_extract(qtde_passageiros, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS INTEGER) AS q_parsed,
+         try_cast(regexp_extract(qtde_passageiros, '^\\s*([+-]?[0-9]+)(\\.[0-9]*)?\\s*$', 1) AS INTEGER) AS q_parsed,
          count(*) OVER (PARTITION BY linha, data, hora) AS n_key
-  FROM ridership_raw
+  FROM {source}
   QUALIFY row_number() OVER (PARTITION BY linha, data, hora
                              ORDER BY _ingestion_timestamp DESC, _source_url DESC, _line_no DESC) = 1
 )"""
 
-SILVER_CTE = SURVIVORS_CTE + r""",
-silver AS (
+
+def silver_cte(source: str = "ridership_raw", p: str = "", run_time: str = RUN_TIME_SQL) -> str:
+    """Silver rows refined from ``source``."""
+    return survivors_cte(source, p) + f""",
+{p}silver AS (
   SELECT trim(upper(linha), ' ') AS LINHA, trim(upper(hora), ' ') AS HORA,
          trim(upper(veiculo), ' ') AS VEICULO, trim(upper(sentido), ' ') AS SENTIDO,
          trim(upper(catraca_ini), ' ') AS CATRACA_INI, trim(upper(catraca_fim), ' ') AS CATRACA_FIM,
          trim(upper(ocorrencia), ' ') AS OCORRENCIA, _ingestion_timestamp AS _INGESTION_TIMESTAMP,
          trim(upper(_source_url), ' ') AS _SOURCE_URL, _ingestion_date AS _INGESTION_DATE,
          _line_no AS _LINE_NO, d_parsed AS DATA, q_parsed AS QTDE_PASSAGEIROS,
-         """ + RUN_TIME_SQL + r""" AS _PROCESSED_AT
-  FROM survivors
+         {run_time} AS _PROCESSED_AT
+  FROM {p}survivors
   WHERE linha IS NOT NULL AND data IS NOT NULL AND q_parsed IS NOT NULL AND q_parsed >= 0
 )"""
 
-FACT_CTE = SILVER_CTE + r""",
-fact AS (
+
+def fact_cte(source: str = "ridership_raw", p: str = "", run_time: str = RUN_TIME_SQL) -> str:
+    """Route-by-day fact of the silver rows refined from ``source``."""
+    return silver_cte(source, p, run_time) + f""",
+{p}fact AS (
   SELECT LINHA, DATA, CAST(sum(QTDE_PASSAGEIROS) AS BIGINT) AS total_passageiros,
          count(*) AS total_viagens, avg(QTDE_PASSAGEIROS) AS media_passageiros_viagem,
          min(QTDE_PASSAGEIROS) AS min_passageiros, max(QTDE_PASSAGEIROS) AS max_passageiros,
-         """ + RUN_TIME_SQL + r""" AS _aggregated_at
-  FROM silver GROUP BY LINHA, DATA
+         {run_time} AS _aggregated_at
+  FROM {p}silver GROUP BY LINHA, DATA
 )"""
 
+
+SURVIVORS_CTE = survivors_cte()
+SILVER_CTE = silver_cte()
+FACT_CTE = fact_cte()
+
 DIMS_CTE = FACT_CTE + r""",
 dim_route AS (
   SELECT LINHA, row_number() OVER (ORDER BY LINHA) AS linha_id, LINHA AS linha_codigo,
