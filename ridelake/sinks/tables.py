@@ -40,6 +40,7 @@ def write_clustered(
     max_rows_per_file: int | None = None,
     mode: str = "overwrite",
     dynamic: bool = False,
+    table: str | None = None,
 ) -> None:
     """Write one folder per partition value with files sorted by
     ``cluster_by``.
@@ -49,7 +50,8 @@ def write_clustered(
     file names follow the sort order: task number first, then the file
     counter a task adds each time it reaches ``max_rows_per_file``.  A
     large date is spread over several tasks instead of one.  With
-    ``dynamic`` only the partitions present in ``df`` are replaced.
+    ``dynamic`` only the partitions present in ``df`` are replaced.  With
+    ``table`` the folder is also registered under that catalog name.
     """
     keys = [F.col(c).asc_nulls_first() for c in (*partition_by, *cluster_by)]
     laid = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
@@ -58,7 +60,10 @@ def write_clustered(
         w = w.option("maxRecordsPerFile", int(max_rows_per_file))
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
-    w.save(path)
+    if table:
+        w.option("path", path).saveAsTable(table)
+    else:
+        w.save(path)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
