@@ -59,9 +59,17 @@ def _field_sql(i: str) -> str:
     return f"CASE WHEN {pos} > 0 AND {pos} <= len(f) THEN nullif({unq}, '') END AS {i}"
 
 
-INGEST_PENDING_SQL = r"""
-WITH pend AS (SELECT * FROM feed_files WHERE url NOT IN (SELECT DISTINCT _source_url FROM ridership_raw)
-              AND http_status = 200 AND error IS NULL),
+
+
+def ingest_sql(pending_only: bool = True) -> str:
+    """SQL of the raw rows parsed from fetched deliveries, by default only
+    those whose URL is not in the raw table yet."""
+    pending = "url NOT IN (SELECT DISTINCT _source_url FROM ridership_raw) AND " if pending_only else ""
+    return INGEST_SQL_TEMPLATE.replace("{pending}", pending)
+
+
+INGEST_SQL_TEMPLATE = r"""
+WITH pend AS (SELECT * FROM feed_files WHERE {pending}http_status = 200 AND error IS NULL),
 hdr AS (SELECT l.file_id, p.url, p.separator,
                string_split(regexp_replace(l.text, '^' || chr(65279), ''), p.separator) AS cols
         FROM feed_lines l JOIN pend p USING (file_id) WHERE l.line_no = 1),
@@ -82,6 +90,8 @@ SELECT """ + ",\n       ".join(_field_sql(c) for c in RIDERSHIP.raw_text_columns
        line_no AS _line_no
 FROM body"""
 
+INGEST_PENDING_SQL = ingest_sql(True)
+
 
 def fetch_pending_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch outcome (ok, lines, bytes, error) of every delivery not yet ingested."""
