@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.operators import graph, replay, sketches
-from ridelake.plans.common import raw_rows, silver_rows
-from ridelake.plans.layers import SILVER_CTE, survivors_cte
+from ridelake.operators import forecasting, graph, replay, sketches
+from ridelake.plans.common import fact_rows, raw_rows, silver_rows
+from ridelake.plans.layers import FACT_CTE, SILVER_CTE
 from ridelake.spec import RIDERSHIP
 
 # Seed of the review sample, fixed so a sample can be drawn again.
@@ -81,3 +81,25 @@ def vehicle_route_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_totals_after_each_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw, silver and fact totals as they stood after each load."""
     return replay.totals_after_each_load(raw_rows(spark, tables_dir))
+
+
+ANOMALY_FLAGS_SQL = "WITH " + FACT_CTE + r""",
+h AS (SELECT LINHA, DATA, total_passageiros,
+             avg(total_passageiros) OVER w AS expected, stddev_samp(total_passageiros) OVER w AS stddev,
+             CAST(count(total_passageiros) OVER w AS INTEGER) AS n_history
+      FROM fact WHERE DATA IS NOT NULL
+      WINDOW w AS (PARTITION BY LINHA, dayofweek(DATA) ORDER BY DATA ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING))
+SELECT *, CASE WHEN stddev > 0 THEN (total_passageiros - expected) / stddev END AS z_score,
+       coalesce(n_history >= 4 AND CASE WHEN stddev > 0 THEN abs((total_passageiros - expected) / stddev) > 3
+                                        ELSE total_passageiros <> expected END, false) AS is_anomaly
+FROM h"""
+
+
+def ridership_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route-days whose passengers depart from the route's weekday history."""
+    return forecasting.anomaly_flags(fact_rows(spark, tables_dir))
+
+
+def daily_route_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passenger forecast per route for the week after the last service date."""
+    return forecasting.seasonal_forecast(fact_rows(spark, tables_dir))
