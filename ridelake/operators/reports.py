@@ -257,22 +257,28 @@ def route_headways(silver: DataFrame, spec: RidershipSpec = RIDERSHIP) -> DataFr
 
 
 def vehicle_shifts(silver: DataFrame, pause_sec: int = 5400, spec: RidershipSpec = RIDERSHIP) -> DataFrame:
-    """Split each vehicle's day into shifts at pauses longer than ``pause_sec``."""
+    """Split each vehicle's day into shifts at pauses longer than ``pause_sec``.
+
+    Departures are reduced to distinct (time, route) pairs first; equal
+    times are zero-length gaps, so the shift boundaries are found on the
+    reduced rows in one window pass."""
     group = [spec.vehicle, spec.date]
     dep = _departures(silver, group, spec, extra=[spec.route])
-    times = dep.groupBy(*group, "_sec").agg(F.sum("_trips").alias("_t"))
-    w = Window.partitionBy(*group).orderBy("_sec")
-    starts = times.withColumn("_gap", F.col("_sec") - F.lag("_sec").over(w)).withColumn(
-        "_new", F.when(F.col("_gap").isNull() | (F.col("_gap") > pause_sec), 1).otherwise(0)
+    w = Window.partitionBy(*group).orderBy("_sec", spec.route)
+    gap = F.col("_sec") - F.lag("_sec").over(w)
+    new_shift = F.when(gap.isNull() | (gap > pause_sec), 1).otherwise(0)
+    numbered = dep.withColumn("_new", new_shift).withColumn(
+        "shift_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast(IntegerType())
     )
-    numbered = starts.withColumn("shift_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast(IntegerType()))
-    j = dep.join(numbered.select(*group, "_sec", "shift_no"), [*group, "_sec"])
-    return j.groupBy(*group, "shift_no").agg(
+    return numbered.groupBy(*group, "shift_no").agg(
         F.min("_sec").cast(IntegerType()).alias("start_sec"),
         F.max("_sec").cast(IntegerType()).alias("end_sec"),
         F.sum("_trips").cast(LongType()).alias("n_trips"),
         F.sum("_pass").cast(LongType()).alias("passengers"),
-        F.countDistinct(spec.route).cast(LongType()).alias("n_routes"),
+        # A shift's routes are the few lines one vehicle drives in a stretch of
+        # service, so the set stays small; it avoids the extra shuffles of a
+        # distinct count next to other aggregates.
+        F.size(F.collect_set(spec.route)).cast(LongType()).alias("n_routes"),
     )
 
 

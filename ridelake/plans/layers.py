@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ridelake.operators import modeling, quality
 from ridelake.operators.cleaning import refine
 from ridelake.plans.common import RUN_TIME, fact_rows, raw_rows, silver_rows
+from ridelake.sinks.lineage import cut_lineage
 from ridelake.spec import RIDERSHIP
 
 RUN_TIME_SQL = "TIMESTAMPTZ '2025-07-08 02:00:00+00'"
@@ -203,8 +204,11 @@ def build_date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_star_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact rows joined to both dimensions, dates matched null-safely."""
-    silver = silver_rows(spark, tables_dir)
+    """Fact rows joined to both dimensions, dates matched null-safely.
+
+    Silver feeds three tables, so it is materialised once (as the stored
+    silver table would be) instead of being refined three times."""
+    silver = cut_lineage(silver_rows(spark, tables_dir))
     fact = modeling.daily_fact(silver, RIDERSHIP, RUN_TIME)
     return modeling.star_view(
         fact,
@@ -216,7 +220,7 @@ def fact_star_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold-versus-silver checks: totals, dimension cover and id uniqueness."""
-    silver = silver_rows(spark, tables_dir)
+    silver = cut_lineage(silver_rows(spark, tables_dir))
     fact = modeling.daily_fact(silver, RIDERSHIP, RUN_TIME)
     return modeling.gold_reconciliation(
         silver,
