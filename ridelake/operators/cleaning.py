@@ -156,20 +156,22 @@ def survivor_reason(spec: RidershipSpec = RIDERSHIP, types: dict | None = None)
     )
 
 
-def key_survivors_with_counts(raw: DataFrame, spec: RidershipSpec = RIDERSHIP) -> DataFrame:
-    """One row per raw dedup key: the survivor's columns (upper-case names),
-    ``_N_ROWS`` (raw rows sharing the key) and ``_REASON`` (what the
-    refinement does with the survivor).
+def key_survivors_with_counts(raw: DataFrame, spec: RidershipSpec = RIDERSHIP, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per raw dedup key: the key, the survivor's ordering columns,
+    its count and any ``carry`` columns (upper-case names), ``_N_ROWS`` (raw
+    rows sharing the key) and ``_REASON`` (what the refinement does with
+    the survivor).
 
     A single aggregation: each map task combines its rows per key before
     the shuffle, so a key holding a large share of the rows moves as one
     partial row per task.  The survivor is the greatest row under the
-    survivor order, the same row :func:`refine` keeps.
+    survivor order, the same row :func:`refine` keeps.  Only the columns
+    named are read from the input.
     """
     df = normalize_column_names(raw)
     keys = dedup_keys(df, spec)
-    order = [c for c in spec.survivor_order]
-    rest = [c for c in df.columns if c not in keys and c not in order]
+    order = list(spec.survivor_order)
+    rest = [c for c in [spec.count, *carry] if c not in keys and c not in order]
     types = {f.name: f.dataType for f in df.schema.fields}
     best = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_best")
     agg = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_N_ROWS"), best)
