@@ -16,7 +16,6 @@ from pyspark.sql.types import LongType
 
 from ridelake.functions.parsing import iso_date
 from ridelake.operators.cleaning import (
-    DROP_REASONS,
     dedup_keys,
     key_survivors_with_counts,
     normalize_column_names,

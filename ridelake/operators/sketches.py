@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
-from ridelake.spec import RIDERSHIP, RidershipSpec
 
 
 def approx_distinct(df: DataFrame, group: Sequence[str], col: str, lg_k: int = 12, name: str = "est") -> DataFrame:

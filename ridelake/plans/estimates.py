@@ -1,7 +1,7 @@
 """Approximate dashboards, review samples, vehicle-linked route clusters and
 load replays.
 
-Jobs whose results are estimates have no reference SQL; their tests compare
+Jobs whose results are estimates have no SQL statement; their tests compare
 them with exact answers within the stated error bounds.
 """
 

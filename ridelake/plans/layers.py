@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridelake.operators import modeling, quality
 from ridelake.operators.cleaning import refine

@@ -1,4 +1,4 @@
-"""Run a query's reference SQL on DuckDB and compare it with the Spark result."""
+"""Run the SQL statement of a job's result on DuckDB and compare it with the Spark result."""
 
 from __future__ import annotations
 
