@@ -9,7 +9,6 @@ it on DuckDB and compare.
 
 from __future__ import annotations
 
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -254,4 +253,4 @@ def refine_without_time_column(spark: SparkSession, tables_dir: str) -> DataFram
     """Refinement of a feed with no time-of-day column: one survivor per raw
     route and date."""
     raw = raw_rows(spark, tables_dir).drop("hora")
-    return refine(raw, replace(RIDERSHIP), RUN_TIME)
+    return refine(raw, RIDERSHIP, RUN_TIME)
