@@ -24,6 +24,8 @@ from ridelake.spec import RIDERSHIP, RidershipSpec
 log = logging.getLogger(__name__)
 
 BOM = "﻿"
+# Largest manifest (files) whose per-file tables are broadcast to the line scans.
+MAX_BROADCAST_FILES = 200_000
 # Header names a delivery must carry (any letter case).
 REQUIRED_HEADER = ("LINHA", "DATA", "QTDE_PASSAGEIROS")
 
@@ -74,6 +76,12 @@ def _split_literal(text: Column, sep: Column) -> Column:
     return F.split(text, F.concat(F.lit("\\Q"), sep, F.lit("\\E")), -1)
 
 
+def per_file(df: DataFrame, n_files: int) -> DataFrame:
+    """Mark a table with one row per delivered file for broadcast when the
+    manifest is small enough; the lines then never move to meet it."""
+    return F.broadcast(df) if n_files <= MAX_BROADCAST_FILES else df
+
+
 def header_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Line 1 of every file with its byte-order mark removed and its names
     split by the file's separator."""
@@ -105,6 +113,7 @@ def header_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
     required columns missing (in the order LINHA, DATA, QTDE_PASSAGEIROS),
     whether a time column exists and how many non-empty data lines follow."""
     h = header_lines(files, lines)
+    h = per_file(h, files.count())
     missing = F.filter(
         F.array(*[F.lit(n) for n in REQUIRED_HEADER]),
         lambda n: ~F.exists(F.col("columns"), lambda c: F.upper(c) == n),
@@ -133,7 +142,7 @@ def field_count(text: Column, sep: Column) -> Column:
 def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Data lines that are empty or whose field count differs from the header's."""
     h = header_lines(files, lines).select("file_id", "separator", F.size("columns").cast(IntegerType()).alias("expected"))
-    body = lines.where(F.col("line_no") > 1).join(h, "file_id")
+    body = lines.where(F.col("line_no") > 1).join(per_file(h, files.count()), "file_id")
     n = F.when(F.col("text") == "", F.lit(0)).otherwise(field_count(F.col("text"), F.col("separator")))
     out = body.select("file_id", "line_no", n.alias("n_fields"), "expected")
     problem = (
@@ -144,16 +153,17 @@ def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     return out.withColumn("problem", problem).where(F.col("problem").isNotNull())
 
 
-def _parse_plan(headers: DataFrame) -> tuple[list[str], int]:
-    """Distinct separators and the widest header among the given files.
+def _parse_plan(headers: DataFrame) -> tuple[list[str], int, int]:
+    """Distinct separators, the widest header and the number of files.
 
-    Both are tiny (one value per separator, one number) and fix the shape
-    of the parsing expression."""
+    All are tiny (one value per separator, two numbers); they fix the shape
+    of the parsing expression and whether the per-file table is broadcast."""
     row = headers.agg(
-        F.collect_set("separator").alias("seps"), F.max(F.size("columns")).alias("width")
+        F.collect_set("separator").alias("seps"), F.max(F.size("columns")).alias("width"),
+        F.count(F.lit(1)).alias("n"),
     ).first()
     seps = sorted(s for s in (row["seps"] or []) if s)
-    return seps, int(row["width"] or 0)
+    return seps, int(row["width"] or 0), int(row["n"])
 
 
 def parse_fields(text: Column, sep: Column, seps: list[str], width: int) -> Column:
@@ -214,12 +224,12 @@ def parse_deliveries(
         for r in rejected.collect():
             log.warning("delivery rejected: %s", r["reason"])
     good = headers.join(rejected.select("file_id"), "file_id", "left_anti")
-    seps, width = _parse_plan(good)
+    seps, width, n_files = _parse_plan(good)
     cols = list(spec.raw_text_columns)
     idx = good.select(
         "file_id", "url", "separator", *[_index_of(F.col("columns"), c).alias(f"_i_{c}") for c in cols]
     )
-    body = lines.where((F.col("line_no") > 1) & ~is_blank(F.col("text"))).join(idx, "file_id")
+    body = lines.where((F.col("line_no") > 1) & ~is_blank(F.col("text"))).join(per_file(idx, n_files), "file_id")
     if width == 0:
         fields = F.array().cast("array<string>")
     else:
