@@ -148,3 +148,51 @@ def test_quarantine_keeps_repeats_and_splits_large_copy_groups(spark):
     assert reasons.count(("E5", "duplicate")) == 2 and ("E5", "kept") not in reasons
     kept = refine(lower, RIDERSHIP, NOW).count()
     assert q.count() + kept == lower.count()
+
+
+def with_lineage(df):
+    return df.withColumns({"_ingestion_timestamp": F.lit(1), "_source_url": F.lit("u"), "_line_no": F.monotonically_increasing_id()})
+
+
+def test_dirty_rows_keep_two(spark):
+    rows = [("8001", "2023-10-01", "08:00", "15", "x"), ("8001", "2023-10-01", "08:00", "15", "x"),
+            (None, "2023-10-01", "09:00", "10", "y"), ("8002", "2023-10-01", "10:00", "-5", "z"),
+            ("8003", "2023-10-01", "11:00", "abc", "w"), ("8004", "2023-10-01", "12:00", "20", "ok")]
+    raw = with_lineage(spark.createDataFrame(rows, "LINHA string, DATA string, HORA string, QTDE_PASSAGEIROS string, Extra_Col string"))
+    silver = refine(raw, RIDERSHIP, NOW)
+    assert sorted(r.EXTRA_COL for r in silver.collect()) == ["OK", "X"]
+    rep = quality.quality_report(raw, RIDERSHIP).first()
+    assert rep.drop_pct == pytest.approx(400 / 6) and rep.alert
+
+
+def test_minimal_rows_keep_one(spark):
+    rows = [("L1", "10"), ("L1", "10"), (None, "10"), ("L2", "-5")]
+    raw = with_lineage(spark.createDataFrame(rows, "LINHA string, QTDE_PASSAGEIROS string").withColumns(
+        {"DATA": F.lit("2023-01-01"), "HORA": F.lit("10:00")}))
+    got = refine(raw, RIDERSHIP, NOW).collect()
+    assert [(r.LINHA, r.QTDE_PASSAGEIROS) for r in got] == [("L1", 10)]
+    assert got[0]._PROCESSED_AT is not None
+
+
+def test_fact_aggregation(spark):
+    rows = [("LINHA-001", date(2025, 9, 1), 45), ("LINHA-001", date(2025, 9, 1), 52),
+            ("LINHA-002", date(2025, 9, 1), 38), ("LINHA-001", date(2025, 9, 2), 60)]
+    silver = spark.createDataFrame(rows, "LINHA string, DATA date, QTDE_PASSAGEIROS int")
+    got = {(r.LINHA, r.DATA): r for r in modeling.daily_fact(silver, RIDERSHIP, NOW).collect()}
+    a = got[("LINHA-001", date(2025, 9, 1))]
+    assert (a.total_passageiros, a.total_viagens, a.media_passageiros_viagem, a.min_passageiros, a.max_passageiros) == (97, 2, 48.5, 45, 52)
+    assert got[("LINHA-002", date(2025, 9, 1))].media_passageiros_viagem == 38.0
+    assert got[("LINHA-001", date(2025, 9, 2))].total_passageiros == 60
+
+
+def test_no_time_column_dedups_per_route_and_day(spark):
+    rows = [("R1", "2024-01-01", "5"), ("R1", "2024-01-01", "6")]
+    raw = with_lineage(spark.createDataFrame(rows, "LINHA string, DATA string, QTDE_PASSAGEIROS string"))
+    assert refine(raw, RIDERSHIP, NOW).count() == 1
+
+
+def test_mixed_case_source_url_is_upper_cased_like_every_string(spark):
+    rows = [("R1", "2024-01-01", "08:00", "5")]
+    raw = spark.createDataFrame(rows, "LINHA string, DATA string, HORA string, QTDE_PASSAGEIROS string").withColumns(
+        {"_ingestion_timestamp": F.lit(1), "_source_url": F.lit("https://Feed.example/A.csv"), "_line_no": F.lit(1)})
+    assert refine(raw, RIDERSHIP, NOW).first()._SOURCE_URL == "HTTPS://FEED.EXAMPLE/A.CSV"
