@@ -122,12 +122,18 @@ def _dedup_buckets(window_us: int):
     return run
 
 
-def stream_dedup(raw: DataFrame, window: timedelta = DEDUP_WINDOW, n_buckets: int = 256) -> DataFrame:
+DEDUP_BUCKETS = 256
+
+
+def stream_dedup(raw: DataFrame, window: timedelta = DEDUP_WINDOW, n_buckets: int = DEDUP_BUCKETS) -> DataFrame:
     """Streamed raw rows without duplicates of a key kept within ``window``
     of load time; older state is forgotten through the watermark.
 
     Keys are grouped into ``n_buckets`` hash buckets, so the per-group cost
-    of the stateful operator is paid per bucket, not per key."""
+    of the stateful operator is paid per bucket, not per key.  A bucket's
+    state holds the keys seen within the window; size ``n_buckets`` to about
+    the number of keys loaded per window divided by 20 000, so each
+    bucket's state stays near a megabyte."""
     window_us = int(window.total_seconds() * 1_000_000)
     ts = "_ingestion_timestamp"
     with_us = (raw.withColumn("_ts_us", F.unix_micros(ts))
@@ -141,14 +147,16 @@ def stream_dedup(raw: DataFrame, window: timedelta = DEDUP_WINDOW, n_buckets: in
     return kept.drop("_ts_us", "_bucket")
 
 
-def stream_refine(raw: DataFrame, now: datetime, spec: RidershipSpec = RIDERSHIP) -> DataFrame:
+def stream_refine(raw: DataFrame, now: datetime, spec: RidershipSpec = RIDERSHIP,
+                  n_buckets: int = DEDUP_BUCKETS) -> DataFrame:
     """Streamed silver rows: windowed dedup, then the refinement's later steps."""
-    return validate_and_type(normalize_column_names(stream_dedup(raw)), spec, now)
+    return validate_and_type(normalize_column_names(stream_dedup(raw, n_buckets=n_buckets)), spec, now)
 
 
-def stream_to_silver(raw: DataFrame, out_path: str, checkpoint: str, now: datetime) -> None:
+def stream_to_silver(raw: DataFrame, out_path: str, checkpoint: str, now: datetime,
+                     n_buckets: int = DEDUP_BUCKETS) -> None:
     """Append streamed silver rows to the table at ``out_path``."""
-    q = (stream_refine(raw, now).writeStream.format("parquet").option("path", out_path)
+    q = (stream_refine(raw, now, n_buckets=n_buckets).writeStream.format("parquet").option("path", out_path)
          .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
     run_to_end(q)
 
