@@ -48,13 +48,16 @@ def lenient_int(c: Column | str, data_type: DataType | None = None) -> Column:
     return F.regexp_extract(col, _INT_TEXT, 1).try_cast(IntegerType())
 
 
-def iso_date(c: Column | str) -> Column:
+def iso_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
     """Date of text written exactly as ``yyyy-MM-dd`` and naming a real day.
 
     Anything else (``dd/MM/yyyy``, unpadded parts, a time part, padding,
-    ``2025-02-30``) gives NULL instead of failing the job.
+    ``2025-02-30``) gives NULL instead of failing the job.  Another
+    ``fmt`` is parsed leniently by Spark's date parser.
     """
     col = _col(c)
+    if fmt != "yyyy-MM-dd":
+        return F.try_to_date(col, fmt)
     return F.when(col.rlike(_ISO_DATE_TEXT), F.try_to_date(col, "yyyy-MM-dd"))
 
 
@@ -76,17 +79,17 @@ def hour_of_departure(c: Column | str) -> Column:
     the text starts with two digits and a colon, else NULL.  Hours 24 and
     25 are kept (trips after midnight)."""
     col = _col(c)
-    return F.when(col.rlike(r"^[0-9]{2}:"), F.substring(col, 1, 2).cast(IntegerType()))
+    return F.when(col.rlike(r"^[0-9]{2}:"), F.substring(col, 1, 2).try_cast(IntegerType()))
 
 
 def departure_seconds(c: Column | str) -> Column:
     """Seconds after midnight of ``HH:mm`` or ``HH:mm:ss``, else NULL."""
     col = _col(c)
     ok = col.rlike(_TIME_TEXT)
-    h = F.regexp_extract(col, _TIME_TEXT, 1).cast(IntegerType())
-    m = F.regexp_extract(col, _TIME_TEXT, 2).cast(IntegerType())
+    h = F.regexp_extract(col, _TIME_TEXT, 1).try_cast(IntegerType())
+    m = F.regexp_extract(col, _TIME_TEXT, 2).try_cast(IntegerType())
     s = F.regexp_extract(col, _TIME_TEXT, 4)
-    sec = F.when(s == "", F.lit(0)).otherwise(s.cast(IntegerType()))
+    sec = F.when(s == "", F.lit(0)).otherwise(s.try_cast(IntegerType()))
     return F.when(ok, h * 3600 + m * 60 + sec)
 
 

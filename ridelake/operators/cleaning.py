@@ -70,9 +70,9 @@ def drop_null_keys(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df if cond is None else df.where(cond)
 
 
-def parse_dates(df: DataFrame, cols: Iterable[str], suffix: str = "_DATE") -> DataFrame:
-    """Add ``<col><suffix>``: the date of ``yyyy-MM-dd`` text, else NULL."""
-    return df.withColumns({f"{c}{suffix}": iso_date(c) for c in cols})
+def parse_dates(df: DataFrame, cols: Iterable[str], fmt: str = "yyyy-MM-dd", suffix: str = "_DATE") -> DataFrame:
+    """Add ``<col><suffix>``: the date of text in format ``fmt``, else NULL."""
+    return df.withColumns({f"{c}{suffix}": iso_date(c, fmt) for c in cols})
 
 
 def cast_ints(df: DataFrame, cols: Iterable[str], suffix: str = "_INT") -> DataFrame:
@@ -115,7 +115,7 @@ def validate_and_type(survivors: DataFrame, spec: RidershipSpec = RIDERSHIP, now
     """Steps after deduplication: null checks, parsing, count filters,
     column swap, string normalisation and the processing stamp."""
     df = drop_null_keys(survivors, [spec.route, spec.date])
-    df = parse_dates(df, [spec.date])
+    df = parse_dates(df, [spec.date], spec.date_format)
     df = cast_ints(df, [spec.count])
     df = drop_unparsed(df, f"{spec.count}_INT")
     df = filter_min(df, f"{spec.count}_INT", spec.min_count)
