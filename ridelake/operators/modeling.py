@@ -85,6 +85,11 @@ def add_surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column] | Non
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+def add_calendar_parts(df: DataFrame, col: str) -> DataFrame:
+    """Append the seven calendar attributes of date column ``col``."""
+    return df.withColumns(calendar_parts(col))
+
+
 def route_dimension(silver: DataFrame, spec: RidershipSpec = RIDERSHIP, now: datetime | None = None) -> DataFrame:
     """One row per distinct normalised route, numbered 1..n by code point,
     with ``linha_codigo`` a copy of the code."""
@@ -100,8 +105,8 @@ def date_dimension(silver: DataFrame, spec: RidershipSpec = RIDERSHIP, now: date
     calendar attributes.  Dates with no trips are not filled in."""
     dates = distinct_values(silver, [spec.date])
     ided = add_surrogate_key(dates, "data_id", [F.col(spec.date).asc_nulls_last()])
-    parts = calendar_parts(spec.date)
-    return ided.select(spec.date, "data_id", *[c.alias(n) for n, c in parts.items()], audit_time(now).alias(spec.created_at))
+    dim = add_calendar_parts(ided, spec.date).withColumn(spec.created_at, audit_time(now))
+    return dim.select(spec.date, "data_id", *calendar_parts(spec.date).keys(), spec.created_at)
 
 
 def star_view(fact: DataFrame, dim_route: DataFrame, dim_date: DataFrame, spec: RidershipSpec = RIDERSHIP) -> DataFrame:
