@@ -167,9 +167,9 @@ def quarantine(raw: DataFrame, spec: RidershipSpec = RIDERSHIP, chunk_rows: int
 def expand_multiplicity(df: DataFrame, count_col: str, chunk_rows: int = 100_000) -> DataFrame:
     """Repeat each row ``count_col`` times.
 
-    Rows are split into chunks of at most ``chunk_rows`` repeats; chunks of
-    large rows are redistributed by a hash of the chunk before they are
-    exploded, so no single task materialises a huge group.
+    Rows are split into chunks of at most ``chunk_rows`` repeats and the
+    chunks are redistributed by a hash of row and chunk before they are
+    exploded, so no single task expands a huge group.
     """
     c = F.col(count_col)
     n_chunks = F.ceil(c / F.lit(chunk_rows)).cast("int")

@@ -53,10 +53,7 @@ def stream_ingest(lines: DataFrame, files: DataFrame, out_root: str, checkpoint:
             prior = done.where(F.col("load_id") != lid).select(F.col("url").alias("_u"))
             todo = files.join(prior, F.col("url") == F.col("_u"), "left_anti")
         todo = todo.join(batch.select("file_id").distinct(), "file_id", "left_semi")
-        rows = feeds.parse_deliveries(todo, batch, now)
-        urls = sorted(r[0] for r in rows.select("_source_url").distinct().collect())
-        if urls:
-            log.write_load(rows, urls, lid, now)
+        log.write_load(feeds.parse_deliveries(todo, batch, now), lid, now)
 
     q = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_to_end(q)

@@ -118,11 +118,15 @@ def test_ingest_is_atomic_and_exactly_once(spark, scratch):
     expected = raw.count() + feeds.ingest_pending(files, lines, raw, RUN_TIME, RIDERSHIP).count()
     # A run stopped after writing rows but before committing them leaves nothing visible.
     rows = feeds.ingest_pending(files, lines, raw, RUN_TIME, RIDERSHIP)
-    urls = sorted(r[0] for r in rows.select("_source_url").distinct().collect())
-    rows.write.mode("overwrite").parquet(f"{root}/appended/load_id={LoadLog.load_id(urls, RUN_TIME)}")
+    ok = feeds.fetch_outcomes(files, lines, raw).where("ok")
+    candidates = sorted(r.url for r in ok.select("url").collect())
+    stray = f"{root}/appended/load_id={LoadLog.load_id(candidates, RUN_TIME)}"
+    rows.limit(5).write.mode("overwrite").parquet(stray)
     assert LoadLog(spark, root).table(raw).count() == raw.count()
     first = lake.ingest_into(spark, raw, files, lines, root, RUN_TIME)
     assert first.count() == expected
+    # The rerun rewrote the stopped run's folder instead of adding a second copy.
+    assert spark.read.parquet(stray).count() == expected - raw.count()
     again = lake.ingest_into(spark, raw, files, lines, root, RUN_TIME)
     assert again.count() == expected
     later = lake.ingest_into(spark, raw, files, lines, root, PREVIOUS_RUN_TIME)
