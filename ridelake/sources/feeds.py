@@ -30,9 +30,13 @@ MAX_BROADCAST_FILES = 200_000
 REQUIRED_HEADER = ("LINHA", "DATA", "QTDE_PASSAGEIROS")
 
 
-def pending_deliveries(files: DataFrame, raw: DataFrame, spec: RidershipSpec = RIDERSHIP) -> DataFrame:
-    """Manifest rows whose URL never appears in the raw table."""
-    loaded = raw.select(F.col(spec.raw(spec.source_url)).alias("_loaded")).distinct()
+def pending_deliveries(files: DataFrame, raw: DataFrame | None = None, spec: RidershipSpec = RIDERSHIP,
+                       loaded_urls: DataFrame | None = None) -> DataFrame:
+    """Manifest rows whose URL never appears in the raw table (or, when
+    given, among ``loaded_urls``, a one-column ``url`` list)."""
+    if loaded_urls is None:
+        loaded_urls = raw.select(F.col(spec.raw(spec.source_url)).alias("url")).distinct()
+    loaded = loaded_urls.select(F.col("url").alias("_loaded"))
     return files.join(loaded, F.col("url") == F.col("_loaded"), "left_anti")
 
 
@@ -44,7 +48,8 @@ def line_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def fetch_outcomes(files: DataFrame, lines: DataFrame, raw: DataFrame, spec: RidershipSpec = RIDERSHIP) -> DataFrame:
+def fetch_outcomes(files: DataFrame, lines: DataFrame, raw: DataFrame | None, spec: RidershipSpec = RIDERSHIP,
+                   loaded_urls: DataFrame | None = None) -> DataFrame:
     """Outcome of fetching every pending delivery.
 
     The error is the manifest's fetch error when there is one, else
@@ -53,7 +58,7 @@ def fetch_outcomes(files: DataFrame, lines: DataFrame, raw: DataFrame, spec: Rid
     header-only file is fine here.  ``ok`` is true exactly when there is no
     error; the ingestion skips every delivery that is not ok.
     """
-    pend = pending_deliveries(files, raw, spec)
+    pend = pending_deliveries(files, raw, spec, loaded_urls)
     j = pend.join(line_totals(lines), "file_id", "left").select(
         "file_id",
         "url",
