@@ -140,3 +140,22 @@ def test_daily_run_is_repeatable(spark):
     assert first == second
     assert [r.table_name for r in first] == ["bronze", "dim_date", "dim_route", "fact", "silver"]
     assert {d.name for d in spark.catalog.listDatabases()} >= {"bronze", "silver", "gold"}
+
+
+def test_fact_changes_are_stored_before_replacing(spark, scratch):
+    tables = data_dir("sf0.001")
+    raw = raw_rows(spark, tables)
+    root = tempfile.mkdtemp(dir=scratch)
+    fact_path, feed_path = os.path.join(root, "fact"), os.path.join(root, "changes")
+    first = modeling.daily_fact(refine(raw.where(~F.col("_source_url").endswith("-v2.csv")), RIDERSHIP, PREVIOUS_RUN_TIME),
+                                RIDERSHIP, PREVIOUS_RUN_TIME)
+    lake.replace_fact_with_changes(spark, first, fact_path, feed_path, PREVIOUS_RUN_TIME)
+    assert not os.path.exists(feed_path)
+    second = modeling.daily_fact(refine(raw, RIDERSHIP, RUN_TIME), RIDERSHIP, RUN_TIME)
+    lake.replace_fact_with_changes(spark, second, fact_path, feed_path, RUN_TIME)
+    feed = spark.read.parquet(feed_path)
+    assert feed.count() > 0 and set(r[0] for r in feed.select("_change_type").distinct().collect()) <= {
+        "insert", "delete", "update_preimage", "update_postimage"}
+    cols = [c for c in lake.FACT_COLUMNS if c != "_aggregated_at"]
+    stored = lake.read_fact(spark, fact_path).select(*cols)
+    assert stored.exceptAll(second.select(*cols)).count() == 0 and second.select(*cols).exceptAll(stored).count() == 0
