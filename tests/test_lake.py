@@ -153,7 +153,8 @@ def test_fact_changes_are_stored_before_replacing(spark, scratch):
     assert not os.path.exists(feed_path)
     second = modeling.daily_fact(refine(raw, RIDERSHIP, RUN_TIME), RIDERSHIP, RUN_TIME)
     lake.replace_fact_with_changes(spark, second, fact_path, feed_path, RUN_TIME)
-    feed = spark.read.parquet(feed_path)
+    lake.replace_fact_with_changes(spark, second, fact_path, feed_path, RUN_TIME)
+    feed = spark.read.parquet(lake.change_run_dir(feed_path, RUN_TIME))
     assert feed.count() > 0 and set(r[0] for r in feed.select("_change_type").distinct().collect()) <= {
         "insert", "delete", "update_preimage", "update_postimage"}
     cols = [c for c in lake.FACT_COLUMNS if c != "_aggregated_at"]
