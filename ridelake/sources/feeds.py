@@ -104,6 +104,15 @@ def header_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def missing_required(columns: Column) -> Column:
+    """Required header names absent from ``columns`` (any case), in the order
+    LINHA, DATA, QTDE_PASSAGEIROS; all of them when there is no header."""
+    required = F.array(*[F.lit(n) for n in REQUIRED_HEADER])
+    found = F.filter(required, lambda n: ~F.exists(F.coalesce(columns, F.array().cast("array<string>")),
+                                                   lambda c: F.upper(c) == n))
+    return found
+
+
 def _index_of(columns: Column, name: str) -> Column:
     """1-based position of ``name`` among header names (any case), 0 if absent."""
     return F.array_position(F.transform(columns, lambda c: F.upper(c)), name.upper()).cast(IntegerType())
@@ -119,10 +128,7 @@ def header_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
     whether a time column exists and how many non-empty data lines follow."""
     h = header_lines(files, lines)
     h = per_file(h, files.count())
-    missing = F.filter(
-        F.array(*[F.lit(n) for n in REQUIRED_HEADER]),
-        lambda n: ~F.exists(F.col("columns"), lambda c: F.upper(c) == n),
-    )
+    missing = missing_required(F.col("columns"))
     data = lines.where(F.col("line_no") > 1).groupBy("file_id").agg(
         F.count(F.when(F.col("text") != "", 1)).cast(LongType()).alias("n_data_lines")
     )
@@ -192,10 +198,7 @@ def delivery_rejections(headers: DataFrame, lines: DataFrame) -> DataFrame:
     data = lines.where((F.col("line_no") > 1) & ~is_blank(F.col("text"))).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("_rows")
     )
-    missing = F.filter(
-        F.array(*[F.lit(n) for n in REQUIRED_HEADER]),
-        lambda n: ~F.exists(F.col("columns"), lambda c: F.upper(c) == n),
-    )
+    missing = missing_required(F.col("columns"))
     h = headers.join(data, "file_id", "left")
     reason = F.when(F.coalesce("_rows", F.lit(0)) == 0, F.concat(F.lit("no data row in "), F.col("url"))).when(
         F.size(missing) > 0, F.concat(F.lit("missing columns "), F.array_join(missing, ","), F.lit(" in "), F.col("url"))

@@ -106,3 +106,14 @@ def test_round_trip_of_delivered_lines(spark, scratch):
     a = scanned.select(*[F.col(c) for c in cols])
     b = parsed.select(*cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_header_without_separator_misses_every_required_column(spark):
+    from ridelake.sources import feeds
+
+    # Made-up manifest and lines: a fetched file whose separator is unknown.
+    files = spark.createDataFrame([(1, "u1", None, 200, None)], "file_id long, url string, separator string, http_status int, error string")
+    lines = spark.createDataFrame([(1, 1, "LINHA,DATA,QTDE_PASSAGEIROS"), (1, 2, "A,2024-01-01,3")], "file_id long, line_no long, text string")
+    audit = feeds.header_audit(files, lines).first()
+    assert audit.missing_required == ["LINHA", "DATA", "QTDE_PASSAGEIROS"]
+    assert feeds.parse_deliveries(files, lines, NOW).count() == 0
