@@ -160,3 +160,35 @@ def test_fact_changes_are_stored_before_replacing(spark, scratch):
     cols = [c for c in lake.FACT_COLUMNS if c != "_aggregated_at"]
     stored = lake.read_fact(spark, fact_path).select(*cols)
     assert stored.exceptAll(second.select(*cols)).count() == 0 and second.select(*cols).exceptAll(stored).count() == 0
+
+
+def test_incremental_daily_run_equals_full_rebuild(spark, scratch):
+    tables = data_dir("sf0.001")
+    raw = raw_rows(spark, tables)
+    files, lines = read_table(spark, tables, FEED_FILES), read_table(spark, tables, FEED_LINES)
+    new_urls = [r.url for r in feeds.fetch_outcomes(files, lines, raw).where("ok AND n_lines > 1").collect()]
+    assert new_urls
+    root = tempfile.mkdtemp(dir=scratch)
+    day1 = files.where(~F.col("url").isin(new_urls))
+    first = {r.table_name: r.n_rows for r in lake.run_incremental(spark, raw, day1, lines, root, PREVIOUS_RUN_TIME).collect()}
+    assert first["bronze"] == raw.count()
+    # The next day's delivery is committed to bronze, then the run stops before silver.
+    lake.ingest_into(spark, raw, files, lines, f"{root}/bronze/ridership_raw", RUN_TIME)
+    second = {r.table_name: r.n_rows for r in lake.run_incremental(spark, raw, files, lines, root, RUN_TIME).collect()}
+    new_rows = feeds.ingest_pending(files, lines, raw, RUN_TIME, RIDERSHIP)
+    full_silver = refine(raw.unionByName(new_rows), RIDERSHIP, RUN_TIME)
+    scols = [c for c in lake.SILVER_COLUMNS if c != "_PROCESSED_AT"]
+    got = spark.read.parquet(f"{root}/silver/ridership_clean_by_date").select(*scols)
+    assert got.exceptAll(full_silver.select(*scols)).count() == 0
+    assert full_silver.select(*scols).exceptAll(got).count() == 0
+    fcols = [c for c in lake.FACT_COLUMNS if c != "_aggregated_at"]
+    fact = lake.read_fact(spark, f"{root}/gold/fact_passageiros_by_date").select(*fcols)
+    full_fact = modeling.daily_fact(full_silver, RIDERSHIP, RUN_TIME).select(*fcols)
+    assert fact.exceptAll(full_fact).count() == 0 and full_fact.exceptAll(fact).count() == 0
+    assert second["bronze"] == raw.count() + new_rows.count()
+    assert second["silver"] == full_silver.count() and second["fact"] == full_fact.count()
+    routes = spark.read.parquet(f"{root}/gold/dim_linha_incremental")
+    assert routes.select("linha_id").distinct().count() == routes.count() >= full_silver.select("LINHA").distinct().count()
+    # A third run with nothing new changes nothing.
+    third = {r.table_name: r.n_rows for r in lake.run_incremental(spark, raw, files, lines, root, RUN_TIME).collect()}
+    assert third == second
