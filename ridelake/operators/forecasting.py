@@ -67,9 +67,10 @@ def seasonal_forecast(fact: DataFrame, horizon: int = 7, seasons: int = 4, spec:
     level = f.withColumn("_r", F.row_number().over(level_w)).where(F.col("_r") <= 28).groupBy(spec.route).agg(
         F.avg("total_passageiros").alias("_level"), F.count(F.lit(1)).alias("n_train")
     )
-    days = level.withColumn("_k", F.lit(1)).join(last.withColumn("_k", F.lit(1)), "_k").select(
+    end = last.scalar()
+    days = level.select(
         spec.route, "_level", "n_train",
-        F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))).alias("forecast_date"),
+        F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon))).alias("forecast_date"),
     ).withColumn("_dow", F.dayofweek("forecast_date"))
     j = days.join(by_dow, [spec.route, "_dow"], "left")
     pred = F.coalesce(F.col("_season_mean"), F.col("_level"))

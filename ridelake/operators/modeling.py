@@ -142,11 +142,11 @@ def gold_reconciliation(silver: DataFrame, fact: DataFrame, dim_route: DataFrame
     """Checks that gold agrees with silver: trip and passenger totals, that
     both dimensions cover every fact row and that surrogate ids are unique."""
     def check(name: str, expected: DataFrame, actual: DataFrame) -> DataFrame:
-        e = expected.agg(F.first("v").alias("expected"))
-        a = actual.agg(F.first("v").alias("actual"))
-        # Two one-row aggregates side by side, joined on a constant key.
-        return e.withColumn("_k", F.lit(1)).join(a.withColumn("_k", F.lit(1)), "_k").select(
-            F.lit(name).alias("check_name"), F.col("expected").cast(LongType()), F.col("actual").cast(LongType())
+        # Two one-row aggregates side by side: the second as a scalar subquery.
+        return expected.select(
+            F.lit(name).alias("check_name"),
+            F.col("v").cast(LongType()).alias("expected"),
+            actual.scalar().cast(LongType()).alias("actual"),
         )
 
     def n_rows(df: DataFrame) -> DataFrame:

@@ -89,8 +89,7 @@ def heavy_hitters(df: DataFrame, col: str, support: float = 0.05, error: float =
     items = parts.where(F.col("item").isNotNull()).withColumn("_g", F.pmod(F.xxhash64("item"), F.lit(fanin)))
     level1 = items.groupBy("_g").applyInPandas(_merge(k), "item string, count long")
     final = level1.withColumn("_g", F.lit(0)).groupBy("_g").applyInPandas(_merge(k), "item string, count long")
-    j = final.withColumn("_k", F.lit(1)).join(total.withColumn("_k", F.lit(1)), "_k")
-    return j.where(F.col("count") >= F.lit(support - error) * F.col("N")).select(
+    return final.where(F.col("count") >= F.lit(support - error) * total.scalar()).select(
         F.col("item").alias(col), F.col("count").cast(LongType()).alias("est_trips")
     )
 
