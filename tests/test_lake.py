@@ -192,3 +192,16 @@ def test_incremental_daily_run_equals_full_rebuild(spark, scratch):
     # A third run with nothing new changes nothing.
     third = {r.table_name: r.n_rows for r in lake.run_incremental(spark, raw, files, lines, root, RUN_TIME).collect()}
     assert third == second
+
+
+def test_replace_dates_keeps_undated_rows_when_rewriting_whole(spark, scratch):
+    from datetime import date
+
+    path = os.path.join(tempfile.mkdtemp(dir=scratch), "t")
+    rows = [(date(2025, 1, 1), 1), (date(2025, 1, 2), 2), (None, 3)]
+    spark.createDataFrame(rows, "DATA date, v int").write.partitionBy("DATA").parquet(path)
+    # 2025-01-02 loses its rows, so the table is rewritten whole.
+    lake._replace_dates(spark.createDataFrame([(date(2025, 1, 1), 10)], "DATA date, v int"), path,
+                        [date(2025, 1, 1), date(2025, 1, 2)])
+    got = sorted((r.v, r.DATA) for r in spark.read.parquet(path).collect())
+    assert got == [(3, None), (10, date(2025, 1, 1))]
