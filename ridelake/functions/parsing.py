@@ -85,12 +85,11 @@ def hour_of_departure(c: Column | str) -> Column:
 def departure_seconds(c: Column | str) -> Column:
     """Seconds after midnight of ``HH:mm`` or ``HH:mm:ss``, else NULL."""
     col = _col(c)
-    ok = col.rlike(_TIME_TEXT)
-    h = F.regexp_extract(col, _TIME_TEXT, 1).try_cast(IntegerType())
-    m = F.regexp_extract(col, _TIME_TEXT, 2).try_cast(IntegerType())
-    s = F.regexp_extract(col, _TIME_TEXT, 4)
-    sec = F.when(s == "", F.lit(0)).otherwise(s.try_cast(IntegerType()))
-    return F.when(ok, h * 3600 + m * 60 + sec)
+    # Once the shape is checked, the parts sit at fixed positions.
+    h = F.substring(col, 1, 2).try_cast(IntegerType())
+    m = F.substring(col, 4, 2).try_cast(IntegerType())
+    s = F.when(F.length(col) == 8, F.substring(col, 7, 2).try_cast(IntegerType())).otherwise(F.lit(0))
+    return F.when(col.rlike(_TIME_TEXT), h * 3600 + m * 60 + s)
 
 
 def superseding_url(c: Column | str) -> Column:
