@@ -101,3 +101,24 @@ def test_late_alerts_are_stateless_and_complete(spark, scratch):
     jobs.run_to_end(q)
     got = spark.read.parquet(f"{work}/out")
     assert got.where(F.col("lag_days") <= 45).count() == 0
+
+
+def test_hourly_windows_count_trips_by_departure_hour(spark, scratch):
+    from datetime import date
+
+    work = tempfile.mkdtemp(dir=scratch)
+    # Made-up silver rows: two trips in the 07:00 hour, one after midnight (25:10 is 01:10 next day).
+    rows = [("R1", date(2025, 3, 1), "07:05", 10), ("R1", date(2025, 3, 1), "07:55:30", 5),
+            ("R1", date(2025, 3, 1), "25:10", 2), ("R2", date(2025, 3, 1), "07:00", 1), ("R2", None, "08:00", 9),
+            ("R2", date(2025, 3, 1), "bad", 4)]
+    spark.createDataFrame(rows, "LINHA string, DATA date, HORA string, QTDE_PASSAGEIROS int").write.parquet(f"{work}/in")
+    stream = spark.readStream.schema(spark.read.parquet(f"{work}/in").schema).parquet(f"{work}/in")
+    out = jobs.hourly_windows(stream).select(F.col("window.start").alias("start"), "LINHA", "trips", "passengers")
+    q = out.writeStream.outputMode("complete").format("memory").queryName("hourly_test").trigger(availableNow=True).start()
+    jobs.run_to_end(q)
+    got = {(str(r.start), r.LINHA): (r.trips, r.passengers) for r in spark.table("hourly_test").collect()}
+    assert got == {
+        ("2025-03-01 07:00:00", "R1"): (2, 15),
+        ("2025-03-02 01:00:00", "R1"): (1, 2),
+        ("2025-03-01 07:00:00", "R2"): (1, 1),
+    }
