@@ -12,6 +12,7 @@ from tests.conftest import data_dir
 
 def test_anomaly_flags_a_spike(spark):
     start = date(2025, 1, 6)
+    # Made-up weekly totals with one spike.
     rows = [("R1", start + timedelta(days=7 * i), 100 + (i % 3)) for i in range(10)]
     rows.append(("R1", start + timedelta(days=70), 400))
     fact = spark.createDataFrame(rows, "LINHA string, DATA date, total_passageiros long")
