@@ -64,6 +64,7 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]
 
 
 def drop_null_keys(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Drop rows where any of ``cols`` is NULL."""
     cond = None
     for c in cols:
         cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
@@ -82,10 +83,12 @@ def cast_ints(df: DataFrame, cols: Iterable[str], suffix: str = "_INT") -> DataF
 
 
 def drop_unparsed(df: DataFrame, col: str) -> DataFrame:
+    """Drop rows whose parsed column ``col`` is NULL."""
     return df.where(F.col(col).isNotNull())
 
 
 def filter_min(df: DataFrame, col: str, minimum: int = 0) -> DataFrame:
+    """Keep rows with ``col`` at least ``minimum`` (zero stays by default)."""
     return df.where(F.col(col) >= F.lit(minimum))
 
 
@@ -108,6 +111,7 @@ def normalize_strings(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
 
 
 def add_audit_timestamp(df: DataFrame, name: str, now: datetime | None = None) -> DataFrame:
+    """Append audit column ``name`` holding the run clock."""
     return df.withColumn(name, audit_time(now))
 
 

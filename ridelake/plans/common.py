@@ -32,12 +32,15 @@ def lake_root(spark: SparkSession, tables_dir: str) -> str:
 
 
 def raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw trip table of the inputs in ``tables_dir``."""
     return read_table(spark, tables_dir, RAW_TABLE)
 
 
 def silver_rows(spark: SparkSession, tables_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Silver rows refined from the raw table, stamped ``now``."""
     return refine(raw_rows(spark, tables_dir), RIDERSHIP, now)
 
 
 def fact_rows(spark: SparkSession, tables_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Route-by-day fact of the silver rows, stamped ``now``."""
     return daily_fact(silver_rows(spark, tables_dir, now), RIDERSHIP, now)

@@ -29,6 +29,7 @@ def overwrite_table(df: DataFrame, name: str, path: str | None = None, fmt: str
 
 
 def overwrite_path(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Replace the table stored at ``path``."""
     df.write.mode("overwrite").format(fmt).save(path)
 
 
@@ -67,4 +68,5 @@ def write_clustered(
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read the Parquet table at ``path``."""
     return spark.read.parquet(path)

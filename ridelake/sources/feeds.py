@@ -119,6 +119,7 @@ def _index_of(columns: Column, name: str) -> Column:
 
 
 def is_blank(text: Column) -> Column:
+    """True for lines that are empty or only white space."""
     return text.rlike(r"^\s*$")
 
 
@@ -207,6 +208,7 @@ def delivery_rejections(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def fetched_files(files: DataFrame) -> DataFrame:
+    """Manifest rows of deliveries fetched without error (HTTP 200)."""
     return files.where((F.col("http_status") == 200) & F.col("error").isNull())
 
 
