@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.llm.texts import blocks, kind_of
+
 MARK = "▁"
-BLOCK_CHARS = 1 << 21
 _SPACED = re.compile(f"{MARK}({MARK}*[^{MARK}]+|{MARK}*)")
 
 
@@ -49,7 +50,7 @@ class ChunkTable:
     texts.  That bounds its memory and doesn't change any id.
     """
 
-    def __init__(self, model_file: str, max_chunks: int = 500_000, max_chars: int = 60):
+    def __init__(self, model_file: str, max_chunks: int = 300_000, max_chars: int = 60):
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_file=model_file)
@@ -73,8 +74,8 @@ class ChunkTable:
             yield from ((k, data[a:b]) for k, a, b in zip(some, cuts, cuts[1:]))
         yield from ((k, array("i", self.model.encode(k)).tobytes()) for k in keys if MARK in k)
 
-    def _block(self, texts: list[str]) -> list[bytes]:
-        """Chunks are keyed without their first marker, which every one has."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts as 32-bit numbers, each closed by the end id."""
         parts = [_chunks(t) for t in texts]
         ids = dict(self._segment(list(set(chain.from_iterable(parts)).difference(self.chunks))))
         room = max(0, self.max_chunks - len(self.chunks))
@@ -84,16 +85,8 @@ class ChunkTable:
             return [b"".join(map(self.chunks.__getitem__, p)) + self.end for p in parts]
         return [b"".join([self.chunks.get(k) or ids[k] for k in p]) + self.end for p in parts]
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Ids of whole texts as 32-bit numbers, each closed by the end id."""
-        block, size = [], 0
-        for t in texts:
-            block.append(t or "")
-            size += len(block[-1])
-            if size >= BLOCK_CHARS:
-                yield from self._block(block)
-                block, size = [], 0
-        yield from self._block(block)
+    def decode(self, ids: bytes) -> str:
+        return self.model.decode(np.frombuffer(ids, np.int32).tolist())
 
 
 def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id") -> DataFrame:
@@ -104,31 +97,28 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id") -> DataFram
     columns are not read.
     """
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(model_file)
-        for batch in batches:
-            coded = list(table.encode(batch.column(1).to_pylist()))
-            ends = np.cumsum([0, *map(len, coded)]) // 4
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32)))
-            yield pa.record_batch([batch.column(0), ids], [id_col, "ids"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, "text").mapInArrow(run, f"`{id_col}` {kind}, ids array<int>")
+    return _encoded(docs, model_file, id_col, decode=False)
 
 
 def encode_and_decode(docs: DataFrame, model_file: str, id_col: str = "doc_id") -> DataFrame:
     """``encode`` and, from the same ids, the library's decoding as ``decoded``."""
+    return _encoded(docs, model_file, id_col, decode=True)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from sentencepiece import SentencePieceProcessor
-
-        model = SentencePieceProcessor(model_file=model_file)
-        for batch in batches:
-            texts = [model.decode(x.values.to_numpy().tolist()) for x in batch.column(1)]
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())], [id_col, "ids", "decoded"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return encode(docs, model_file, id_col).mapInArrow(run, f"`{id_col}` {kind}, ids array<int>, decoded string")
+def _encoded(docs: DataFrame, model_file: str, id_col: str, decode: bool) -> DataFrame:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _table(model_file)
+        for batch in blocks(batches):
+            coded = table.encode([t or "" for t in batch.column(1).to_pylist()])
+            ends = np.cumsum([0, *map(len, coded)]) // 4
+            ids = pa.array(np.frombuffer(b"".join(coded), np.int32))
+            columns = {id_col: batch.column(0), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)}
+            if decode:
+                columns["decoded"] = pa.array([table.decode(x) for x in coded], pa.string())
+            yield pa.record_batch(columns)
+
+    out = f"`{id_col}` {kind_of(docs, id_col)}, ids array<int>" + ", decoded string" * decode
+    return docs.select(id_col, "text").mapInArrow(run, out)
 
 
 def piece_digests(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
