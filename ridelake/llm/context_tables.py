@@ -9,11 +9,11 @@ finished tables answer whole batches of positions at once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
 SLICE = 1 << 20
-_EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -21,17 +21,16 @@ class KeyIndex:
     """Row numbers of distinct 64-bit keys, by open addressing."""
 
     def __init__(self, keys: np.ndarray):
-        bits = max(4, int(len(keys) * 3).bit_length())
+        bits = max(4, int(len(keys) * 2).bit_length())
         self.shift = np.uint64(64 - bits)
-        self.keys = np.full((1 << bits) + len(keys) + 1, _EMPTY)
-        self.rows = np.full(len(self.keys), -1, np.int32)
+        self.keys = np.append(keys, np.uint64(0))  # the last one stands for no row
+        self.rows = np.full((1 << bits) + len(keys) + 1, -1, np.int32)
         slot, left = self._home(keys), np.arange(len(keys))
         while len(left):
             free = self.rows[slot] < 0
             self.rows[slot[free]] = left[free]
-            placed = self.rows[slot] == left
-            self.keys[slot[placed]] = keys[left[placed]]
-            slot, left = slot[~placed] + 1, left[~placed]
+            taken = self.rows[slot] != left
+            slot, left = slot[taken] + 1, left[taken]
 
     def _home(self, keys: np.ndarray) -> np.ndarray:
         return ((keys ^ (keys >> np.uint64(23))) * _MIX >> self.shift).astype(np.int64)
@@ -39,13 +38,12 @@ class KeyIndex:
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Row of each key, -1 where it is absent."""
         slot = self._home(keys)
-        there = self.keys[slot]
         rows = self.rows[slot]
-        left = np.flatnonzero((there != keys) & (rows >= 0))
+        left = np.flatnonzero((self.keys[rows] != keys) & (rows >= 0))
         while len(left):
             slot[left] += 1
             rows[left] = self.rows[slot[left]]
-            left = left[(self.keys[slot[left]] != keys[left]) & (rows[left] >= 0)]
+            left = left[(self.keys[rows[left]] != keys[left]) & (rows[left] >= 0)]
         return rows
 
 
@@ -114,8 +112,17 @@ class Level:
 
     def __init__(self, depth: int, keys: np.ndarray, values: np.ndarray, contexts: np.ndarray, escapes: np.ndarray):
         self.mask = np.uint64((1 << 8 * (depth + 1)) - 1)
-        self.grams, self.values = KeyIndex(keys), values.astype(np.float32)
-        self.contexts, self.escapes = KeyIndex(contexts), escapes.astype(np.float32)
+        self.keys, self.values = keys, values.astype(np.float32)
+        self.context_keys, self.escapes = contexts, escapes.astype(np.float32)
+
+    @cached_property
+    def grams(self) -> KeyIndex:
+        """Built where it is first used, so that a model travels without it."""
+        return KeyIndex(self.keys)
+
+    @cached_property
+    def contexts(self) -> KeyIndex:
+        return KeyIndex(self.context_keys)
 
 
 class ContextTables:

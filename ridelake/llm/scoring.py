@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,9 @@ END = b"\n"
 MIN_SHARE = 4e-6
 #: Nats that a context's own distribution must save over its parent's, in all.
 MIN_GAIN = 12.0
-HEAD_WORDS = 200_000
+#: Words with at least this share of all tokens are scored from a table that
+#: every task has; there are at most ``1 / HEAD_SHARE`` of them.
+HEAD_SHARE = 1e-6
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -102,12 +105,14 @@ def suffix_tree(grams: DataFrame) -> ContextTables:
     total = levels.where("depth = 0").agg(F.sum("n")).first()[0] or 0
     context = F.shiftrightunsigned("gram", 8).alias("context")
     frequent = levels.groupBy("depth", context).agg(F.sum("n").alias("seen")).where(F.col("seen") >= MIN_SHARE * total)
-    rows = levels.withColumn("context", context).join(frequent, ["depth", "context"]).select("depth", "gram", "n").toPandas()
+    rows = levels.withColumn("context", context).join(frequent, ["depth", "context"]).select("depth", "gram", "n").toArrow()
     out: list[Level] = []
     below_keys, below = np.empty(0, np.uint64), np.empty(0)
-    for depth, level in sorted(rows.groupby("depth")):
-        level = level.sort_values("gram")
-        keys, n = level["gram"].to_numpy(np.int64).view(np.uint64), level["n"].to_numpy(float)
+    for depth in range(ORDER + 1 if len(rows) else 0):
+        level = rows.filter(pc.field("depth") == depth)
+        keys, n = level["gram"].to_numpy().view(np.uint64), level["n"].to_numpy().astype(float)
+        order = np.argsort(keys)
+        keys, n = keys[order], n[order]
         contexts, at = np.unique(keys >> np.uint64(8), return_inverse=True)
         seen, kinds = np.bincount(at, n), np.bincount(at)
         if depth:
@@ -135,15 +140,16 @@ def score(spark: SparkSession, docs: DataFrame, training: DataFrame, id_col: str
     texts every token is unknown and every byte equally likely.  One row comes
     out per row in, also for repeated ids; other columns are not read.
 
-    Frequent words, ``HEAD_WORDS`` at most, are counted from a table that every
-    task has; the others join the full word counts.
+    Frequent words are scored within the tasks, the others join the full word
+    counts.
     """
     words = cut_lineage(count_words(training))
     texts = training.count()
     n, v = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n, v = n + texts, v + (texts > 0)
-    head = dict(words.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toPandas().itertuples(index=False))
-    model = spark.sparkContext.broadcast(({bytes(w): float(np.log10(c + 1)) for w, c in head.items()}, suffix_tree(count_contexts(training))))
+    head = words.where(F.col("n") >= HEAD_SHARE * n).select("word", F.log10(F.col("n") + 1).alias("log")).toArrow()
+    head = dict(zip(head["word"].to_pylist(), head["log"].to_pylist()))
+    model = spark.sparkContext.broadcast((head, suffix_tree(count_contexts(training))))
     end = float(np.log10(texts + 1))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
