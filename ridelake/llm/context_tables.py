@@ -13,7 +13,7 @@ from functools import cached_property
 
 import numpy as np
 
-SLICE = 1 << 20
+SLICE = 1 << 18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 

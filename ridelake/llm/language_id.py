@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.context_tables import ContextTables, Level, count_grams, marginals
+from ridelake.llm.texts import blocks, kind_of
 
 ORDER = 4
 UNDETERMINED = "und"
@@ -106,6 +107,20 @@ def has_letter(text: str | None) -> bool:
     return bool(text) and any(map(str.isalpha, text))
 
 
+def classify(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language, posterior probability and bits per byte of each text."""
+    good = np.array([bool(model.languages) and has_letter(t) for t in texts], bool)
+    if not good.any():
+        return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.full(len(texts), np.nan)
+    coded = [t.lower().encode() if ok else b"" for t, ok in zip(texts, good)]
+    logs = model.tables.text_log_probs(coded)
+    best = logs.argmax(axis=1)
+    top = logs[np.arange(len(logs)), best]
+    score = np.where(good, 1 / np.exp(logs - top[:, None]).sum(axis=1), 0)
+    bits = np.where(good, -top / np.log(2) / np.maximum([len(b) for b in coded], 1), np.nan)
+    return [model.languages[k] if ok else UNDETERMINED for k, ok in zip(best, good)], score, bits
+
+
 def identify(spark: SparkSession, docs: DataFrame, model: LanguageModel, id_col: str = "doc_id") -> DataFrame:
     """Language of each whole text: ``id_col``, ``lang_pred``, ``score``,
     ``bits_per_byte``.
@@ -120,30 +135,28 @@ def identify(spark: SparkSession, docs: DataFrame, model: LanguageModel, id_col:
     shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            good = np.array([bool(m.languages) and has_letter(t) for t in texts], bool)
-            coded = [t.lower().encode() if ok else b"" for t, ok in zip(texts, good)]
-            lang, score, bits = [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
-            if good.any():
-                logs = m.tables.text_log_probs(coded)
-                best = logs.argmax(axis=1)
-                top = logs[np.arange(len(logs)), best]
-                score = np.where(good, 1 / np.exp(logs - top[:, None]).sum(axis=1), 0)
-                bits = -top / np.log(2) / np.maximum([len(b) for b in coded], 1)
-                lang = [m.languages[k] if ok else UNDETERMINED for k, ok in zip(best, good)]
-            yield pa.record_batch(
-                [batch.column(0), pa.array(lang, pa.string()), pa.array(score), pa.array(bits, mask=~good)],
-                [id_col, "lang_pred", "score", "bits_per_byte"],
-            )
+        for batch in blocks(batches):
+            lang, score, bits = classify(shared.value, batch.column(1).to_pylist())
+            columns = [batch.column(0), pa.array(lang, pa.string()), pa.array(score), pa.array(bits, from_pandas=True)]
+            yield pa.record_batch(columns, [id_col, "lang_pred", "score", "bits_per_byte"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, "text").mapInArrow(
-        run, f"`{id_col}` {kind}, lang_pred string, score double, bits_per_byte double"
+        run, f"`{id_col}` {kind_of(docs, id_col)}, lang_pred string, score double, bits_per_byte double"
     )
 
 
+def keep_identified(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows, with all their columns, whose text is in some language."""
+    shared, at = spark.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, at):
+            lang, _, _ = classify(shared.value, batch.column(at).to_pylist())
+            yield batch.filter(pa.array([x != UNDETERMINED for x in lang]))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document.
 

@@ -50,7 +50,7 @@ class ChunkTable:
     texts.  That bounds its memory and doesn't change any id.
     """
 
-    def __init__(self, model_file: str, max_chunks: int = 300_000, max_chars: int = 60):
+    def __init__(self, model_file: str, max_chunks: int = 200_000, max_chars: int = 60):
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_file=model_file)
