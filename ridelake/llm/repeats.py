@@ -16,7 +16,6 @@ is found twice in the corpus.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ from ridelake.sinks.lineage import cut_lineage
 
 LENGTH = 100
 RUN = 40
-PLACE_BITS = 7
+PLACE_BITS = 24
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,9 +45,13 @@ def run_hashes(data: np.ndarray, size: int) -> np.ndarray:
 def anchors(data: np.ndarray) -> np.ndarray:
     """For each suffix with ``LENGTH`` bytes, the smallest hash of a run in them.
 
-    The low ``PLACE_BITS`` tell places with equal hashes apart."""
+    The low ``PLACE_BITS`` hold the place, counted down: among equal hashes the
+    rightmost is taken, so equal bytes elsewhere take the same one of theirs."""
+    most = 1 << (PLACE_BITS - 1)
+    if len(data) > most:
+        return np.concatenate([anchors(data[:most]), anchors(data[most - LENGTH + 1 :])])
     h = run_hashes(data, RUN) | np.uint64((1 << PLACE_BITS) - 1)
-    h ^= np.arange(len(h), dtype=np.uint64) & np.uint64((1 << PLACE_BITS) - 1)
+    h -= np.arange(len(h), dtype=np.uint64)
     span, size = 1, LENGTH - RUN + 1
     while span < size:
         step = min(span, size - span)
