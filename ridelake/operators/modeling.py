@@ -48,17 +48,15 @@ def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def add_ordered_id(df: DataFrame, name: str, order_by: Sequence[Column]) -> DataFrame:
     """Number rows 1..n in ``order_by`` order, without a single-partition sort.
 
-    The input is materialised once with a reliable checkpoint; from it the
-    rows are range-partitioned and sorted within partitions, and each row's
-    position in its partition plus the row count of all earlier partitions
-    gives its id.  Sampling for the range bounds and both uses of the
-    sorted rows read the checkpoint, so they see the same partitions and
-    the input's lineage runs once.  The order columns must be unique for
+    The rows are range-partitioned, sorted within partitions and materialised
+    with a reliable checkpoint; each row's position in its partition plus the
+    row count of all earlier partitions gives its id.  Positions and counts
+    both read the checkpoint, so they see the same partitions.  The order columns must be unique for
     ids to repeat across runs.  The per-partition counts have one row per
     partition, so broadcasting them is bounded by the partition count, not
     by the data.
     """
-    ordered = cut_lineage(df).repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    ordered = cut_lineage(df.repartitionByRange(*order_by).sortWithinPartitions(*order_by))
     with_pos = ordered.withColumn("_mid", F.monotonically_increasing_id())
     with_pos = with_pos.withColumn("_pid", F.shiftrightunsigned("_mid", 33)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))

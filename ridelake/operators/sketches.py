@@ -3,15 +3,14 @@ quantiles, heavy hitters, and row sampling."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 
-
 def approx_distinct(df: DataFrame, group: Sequence[str], col: str, lg_k: int = 12, name: str = "est") -> DataFrame:
     """Estimated distinct non-NULL values of ``col`` per group.
 
@@ -38,63 +37,25 @@ def approx_quantiles(df: DataFrame, group: Sequence[str], col: str, quantiles: d
     return out.select(*group, "n_trips", *[F.col("_q")[i].cast(IntegerType()).alias(n) for i, n in enumerate(quantiles)])
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Reduce a summary to at most ``k`` counters (Misra-Gries): subtract the
-    (k+1)-th largest count from all and drop the non-positive ones."""
-    if len(counts) <= k:
-        return counts
-    top = counts.sort_values(ascending=False)
-    cut = top.iloc[k]
-    kept = top.iloc[:k] - cut
-    return kept[kept > 0]
-
-
-def _summaries(col: str, k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        n = 0
-        for b in batches:
-            v = b[col].dropna()
-            n += len(b)
-            summary = _misra_gries(summary.add(v.value_counts(), fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"item": summary.index.astype(str), "count": summary.values.astype("int64"), "n": 0})
-        yield pd.DataFrame({"item": [None], "count": [0], "n": [n]})
-    return run
-
-
-def _merge(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        items = pdf[pdf["item"].notna()]
-        merged = _misra_gries(items.groupby("item")["count"].sum(), k)
-        return pd.DataFrame({"item": merged.index.astype(str), "count": merged.values.astype("int64")})
-    return run
-
-
-def heavy_hitters(df: DataFrame, col: str, support: float = 0.05, error: float = 0.01, fanin: int = 64) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, support: float = 0.05, error: float = 0.01) -> DataFrame:
     """Values holding at least ``support`` of the rows, with estimated counts.
 
-    Each task streams its Arrow batches through a Misra-Gries summary of
-    ``k = ceil(1/error)`` counters (a count is under-estimated by at most
-    ``error * N``), summaries are merged in ``fanin`` groups and then once
-    more, and values whose estimate reaches ``(support - error) * N`` are
-    reported: every value at ``support`` is found and none below
-    ``support - error`` is.  The pass over the rows holds at most one batch
-    plus ``k`` counters per task."""
-    import math
-
-    k = int(math.ceil(1.0 / error))
-    schema = "item string, count long, n long"
-    parts = df.select(F.col(col).cast("string").alias(col)).mapInPandas(_summaries(col, k), schema)
-    total = parts.agg(F.sum("n").alias("N"))
-    items = parts.where(F.col("item").isNotNull()).withColumn("_g", F.pmod(F.xxhash64("item"), F.lit(fanin)))
-    level1 = items.groupBy("_g").applyInPandas(_merge(k), "item string, count long")
-    final = level1.withColumn("_g", F.lit(0)).groupBy("_g").applyInPandas(_merge(k), "item string, count long")
-    return final.where(F.col("count") >= F.lit(support - error) * total.scalar()).select(
-        F.col("item").alias(col), F.col("count").cast(LongType()).alias("est_trips")
-    )
-
-
-def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row kept independently with ``fraction``
-    probability; the same seed and input give the same rows."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    One aggregation keeps a frequent-items sketch (``approx_top_k``) and the row
+    count.  The sketch tracks enough items for counts to be off by less than
+    ``error`` of the rows, so every value at ``support`` is reported and none
+    below ``support - error``."""
+    k, tracked = math.ceil(1 / (support - error)), max(1_000, math.ceil(100 / error))
+    top = df.select(F.col(col).alias("_v")).agg(F.expr(f"approx_top_k(_v, {k}, {tracked})").alias("_top"), F.count(F.lit(1)).alias("_n"))
+    items = top.select(F.explode("_top").alias("_i"), "_n").select("_i.item", F.col("_i.count").alias("est_trips"), "_n")
+    frequent = items.where(F.col("item").isNotNull() & (F.col("est_trips") >= (support - error) * F.col("_n")))
+    return frequent.select(F.col("item").alias(col), F.col("est_trips").cast(LongType()))
+
+
+def sample_rows(df: DataFrame, key: Sequence[str], fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Random sample: each row kept independently with ``fraction`` probability.
+
+    A row is drawn by a seeded hash of its ``key`` and its number among rows
+    with the same key, so a sample doesn't depend on how files are split."""
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy(F.xxhash64(*df.columns)))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *key, "_copy"), F.lit(1 << 40)) < int(fraction * (1 << 40))
+    return df.withColumn("_copy", copy).where(drawn).drop("_copy")

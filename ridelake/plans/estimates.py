@@ -69,8 +69,9 @@ def approx_heavy_hitter_routes(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def sample_raw_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One percent Bernoulli sample of raw rows for manual review."""
-    return sketches.sample_rows(raw_rows(spark, tables_dir), 0.01, SAMPLE_SEED)
+    """One percent random sample of raw rows for manual review."""
+    key = ["_source_url", "_line_no", "_ingestion_timestamp"]
+    return sketches.sample_rows(raw_rows(spark, tables_dir), key, 0.01, SAMPLE_SEED)
 
 
 def vehicle_route_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.plans.common import RUN_TIME, raw_rows
+from ridelake.plans.common import RUN_TIME, lake_root, raw_rows
+from ridelake.sinks.loads import LoadLog
 from ridelake.plans.layers import RUN_TIME_SQL
 from ridelake.sources import feeds
 from ridelake.sources.tables import FEED_FILES, FEED_LINES, read_table
@@ -111,11 +112,13 @@ def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_pending_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows with lineage parsed from every fetched delivery not yet ingested."""
-    return feeds.ingest_pending(
-        read_table(spark, tables_dir, FEED_FILES),
-        read_table(spark, tables_dir, FEED_LINES),
-        raw_rows(spark, tables_dir),
-        RUN_TIME,
-        RIDERSHIP,
+    """Parses every fetched delivery not yet ingested and appends its rows, with
+    lineage, to the raw table as one load; returns the appended rows."""
+    raw = raw_rows(spark, tables_dir)
+    rows = feeds.ingest_pending(
+        read_table(spark, tables_dir, FEED_FILES), read_table(spark, tables_dir, FEED_LINES), raw, RUN_TIME, RIDERSHIP
     )
+    loads = LoadLog(spark, f"{lake_root(spark, tables_dir)}/bronze/pending")
+    loads.append(rows, ["pending"], RUN_TIME)
+    appended = loads.appended_rows(raw)
+    return raw.limit(0) if appended is None else appended

@@ -9,15 +9,20 @@ it on DuckDB and compare.
 
 from __future__ import annotations
 
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ridelake.operators import modeling, quality
 from ridelake.operators.cleaning import refine
-from ridelake.plans.common import RUN_TIME, fact_rows, raw_rows, silver_rows
+from ridelake.plans.common import RUN_TIME, fact_rows, lake_root, raw_rows, silver_rows
 from ridelake.sinks.lineage import cut_lineage
+from ridelake.sinks.tables import write_clustered
 from ridelake.spec import RIDERSHIP
 
+log = logging.getLogger(__name__)
+
 RUN_TIME_SQL = "TIMESTAMPTZ '2025-07-08 02:00:00+00'"
 
 def survivors_cte(source: str = "ridership_raw", p: str = "") -> str:
@@ -177,8 +182,25 @@ WHERE linha IS NOT NULL AND data IS NOT NULL AND q_parsed IS NOT NULL AND q_pars
 
 
 def refine_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver trip rows refined from all raw rows (see :func:`refine`)."""
-    return silver_rows(spark, tables_dir)
+    """Refines all raw rows (see :func:`refine`), replaces the stored silver table
+    and returns it.  The write itself counts rows in and kept; a large share of
+    dropped rows is logged as a warning."""
+    seen, kept = Observation("silver_in"), Observation("silver_kept")
+    raw = raw_rows(spark, tables_dir).observe(seen, F.count(F.lit(1)).alias("n"))
+    clean = refine(raw, RIDERSHIP, RUN_TIME).observe(kept, F.count(F.lit(1)).alias("n"))
+    stored = _stored(clean, tables_dir, "silver")
+    rows_in, rows_kept = seen.get["n"], kept.get["n"]
+    dropped = 100 * (rows_in - rows_kept) / rows_in if rows_in else 0.0
+    level = logging.WARNING if dropped > RIDERSHIP.drop_alert_pct else logging.INFO
+    log.log(level, "silver: %s rows in, %s kept, %.2f%% dropped", rows_in, rows_kept, dropped)
+    return stored
+
+
+def _stored(df: DataFrame, tables_dir: str, name: str) -> DataFrame:
+    """Replaces the stored table ``name`` with ``df`` and returns it as stored."""
+    path = f"{lake_root(df.sparkSession, tables_dir)}/layers/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def silver_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,18 +209,22 @@ def silver_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_daily_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Route-by-day passenger fact built from silver."""
-    return fact_rows(spark, tables_dir)
+    """Builds the route-by-day passenger fact from silver, replaces the stored
+    table (a partition per service date, sorted by route) and returns it."""
+    fact = fact_rows(spark, tables_dir)
+    path = f"{lake_root(spark, tables_dir)}/layers/fact"
+    write_clustered(fact, path, [RIDERSHIP.date], [RIDERSHIP.route])
+    return spark.read.schema(fact.schema).parquet(path).select(*fact.columns)
 
 
 def build_route_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route dimension: distinct silver routes numbered by code point."""
-    return modeling.route_dimension(silver_rows(spark, tables_dir), RIDERSHIP, RUN_TIME)
+    return _stored(modeling.route_dimension(silver_rows(spark, tables_dir), RIDERSHIP, RUN_TIME), tables_dir, "dim_route")
 
 
 def build_date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar dimension of the service dates observed in silver."""
-    return modeling.date_dimension(silver_rows(spark, tables_dir), RIDERSHIP, RUN_TIME)
+    return _stored(modeling.date_dimension(silver_rows(spark, tables_dir), RIDERSHIP, RUN_TIME), tables_dir, "dim_date")
 
 
 def fact_star_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,7 +232,7 @@ def fact_star_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Silver feeds three tables, so it is materialised once (as the stored
     silver table would be) instead of being refined three times."""
-    silver = cut_lineage(silver_rows(spark, tables_dir))
+    silver = cut_lineage(silver_rows(spark, tables_dir).select(RIDERSHIP.route, RIDERSHIP.date, RIDERSHIP.count))
     fact = modeling.daily_fact(silver, RIDERSHIP, RUN_TIME)
     return modeling.star_view(
         fact,
@@ -218,7 +244,7 @@ def fact_star_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold-versus-silver checks: totals, dimension cover and id uniqueness."""
-    silver = cut_lineage(silver_rows(spark, tables_dir))
+    silver = cut_lineage(silver_rows(spark, tables_dir).select(RIDERSHIP.route, RIDERSHIP.date, RIDERSHIP.count))
     fact = modeling.daily_fact(silver, RIDERSHIP, RUN_TIME)
     return modeling.gold_reconciliation(
         silver,
@@ -236,7 +262,7 @@ def drop_reasons_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw row the refinement drops, with the reason."""
-    return quality.quarantine(raw_rows(spark, tables_dir), RIDERSHIP)
+    return _stored(quality.quarantine(raw_rows(spark, tables_dir), RIDERSHIP), tables_dir, "quarantine")
 
 
 def quality_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ rerun finds nothing new and returns the same rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -16,10 +18,12 @@ from ridelake.plans.common import RUN_TIME, lake_root
 from ridelake.plans.ingest import ingest_sql
 from ridelake.plans.layers import RUN_TIME_SQL
 from ridelake.sinks.loads import LoadLog
-from ridelake.sources.tables import FEED_FILES, RAW_TABLE, read_table
+from ridelake.sources.tables import FEED_ENDS, FEED_FILES, RAW_TABLE, read_table
 from ridelake.streaming import jobs
 from ridelake.streaming.sources import table_stream
 
+log = logging.getLogger(__name__)
+
 STREAM_INGEST_SQL = ingest_sql(pending_only=False)
 
 # Silver of the stream: a row is kept unless an earlier kept row of its raw key
@@ -87,7 +91,12 @@ def stream_ingest_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows of every fetched delivery, ingested from streamed file lines."""
     root = _root(spark, tables_dir, "ingest")
     lines = table_stream(spark, tables_dir, "feed_lines")
-    jobs.stream_ingest(lines, read_table(spark, tables_dir, FEED_FILES), root, f"{root}/_checkpoint", RUN_TIME)
+    files, ends = read_table(spark, tables_dir, FEED_FILES), read_table(spark, tables_dir, FEED_ENDS)
+    jobs.stream_ingest(lines, files, ends, root, f"{root}/_checkpoint", RUN_TIME)
+    waiting = jobs.incomplete_deliveries(files, ends, root)
+    waiting.write.mode("overwrite").parquet(f"{root}/incomplete")
+    if n := spark.read.parquet(f"{root}/incomplete").count():
+        log.warning("%s deliveries are incomplete, see %s/incomplete", n, root)
     base = read_table(spark, tables_dir, RAW_TABLE).limit(0)
     rows = LoadLog(spark, root).appended_rows(base)
     return base if rows is None else rows

@@ -7,11 +7,13 @@ route-filtered read skips most row groups.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.sinks.lineage import cut_lineage
+
 
 def ensure_namespaces(spark: SparkSession, names: Sequence[str], root: str | None = None) -> None:
     """Create the layer namespaces if they are missing."""
@@ -28,9 +30,28 @@ def overwrite_table(df: DataFrame, name: str, path: str | None = None, fmt: str
     w.saveAsTable(name)
 
 
-def overwrite_path(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the table stored at ``path``."""
-    df.write.mode("overwrite").format(fmt).save(path)
+def empty_partitions(spark: SparkSession, path: str, column: str, values: Iterable) -> None:
+    """Overwrite single partitions of the table at ``path`` with no rows, which
+    an overwrite of the partitions present in a result can't do."""
+    stored = spark.read.parquet(path)
+    nothing = stored.drop(column).limit(0)
+    for value in values:
+        name = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+        spark.createDataFrame([], nothing.schema).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={name}")
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, values: DataFrame, cluster_by: Sequence[str]) -> None:
+    """Replace the partitions listed in ``values`` (one column, ``column``) with
+    the rows of ``df``; listed partitions without rows there end up empty, and
+    other partitions keep their files."""
+    spark = df.sparkSession
+    rows = cut_lineage(df)
+    write_clustered(rows, path, [column], cluster_by, dynamic=True)
+    stored = spark.read.parquet(path).select(column).distinct()
+    present = rows.select(column).distinct()
+    gone = stored.join(values, stored[column].eqNullSafe(values[column]), "left_semi")
+    gone = gone.join(present, gone[column].eqNullSafe(present[column]), "left_anti")
+    empty_partitions(spark, path, column, [r[0] for r in gone.collect()])
 
 
 def write_clustered(
@@ -66,7 +87,3 @@ def write_clustered(
     else:
         w.save(path)
 
-
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read the Parquet table at ``path``."""
-    return spark.read.parquet(path)

@@ -229,7 +229,9 @@ def parse_deliveries(
     """
     ok_files = fetched_files(files)
     headers = header_lines(ok_files, lines)
-    rejected = delivery_rejections(headers, lines)
+    no_lines = ok_files.join(lines.select("file_id"), "file_id", "left_anti")
+    no_lines = no_lines.select("file_id", "url", F.concat(F.lit("no data row in "), F.col("url")).alias("reason"))
+    rejected = delivery_rejections(headers, lines).unionByName(no_lines)
     if report_rejections:
         for r in rejected.collect():
             log.warning("delivery rejected: %s", r["reason"])

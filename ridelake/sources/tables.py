@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 RAW_TABLE = "ridership_raw"
 FEED_FILES = "feed_files"
 FEED_LINES = "feed_lines"
+FEED_ENDS = "feed_ends"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -34,31 +34,54 @@ RAW_KEY = ["linha", "data", "hora"]
 # ------------------------------------------------------------------ ingestion
 
 
-def stream_ingest(lines: DataFrame, files: DataFrame, out_root: str, checkpoint: str, now: datetime) -> None:
+def complete_files(ends: DataFrame, lines: DataFrame) -> DataFrame:
+    """Files (``file_id``, ``last_line_no``) of which every line from 1 to the
+    last one has arrived."""
+    arrived = lines.join(ends, "file_id").where(F.col("line_no").between(1, F.col("last_line_no")))
+    counts = arrived.groupBy("file_id").agg(F.countDistinct("line_no").alias("_n"))
+    all_there = F.coalesce("_n", F.lit(0)) == F.col("last_line_no")
+    return ends.join(counts, "file_id", "left").where(all_there).select("file_id", "last_line_no")
+
+
+def stream_ingest(lines: DataFrame, files: DataFrame, ends: DataFrame, out_root: str, checkpoint: str, now: datetime) -> None:
     """Parse streamed delivery lines into raw rows, appending each delivery once.
 
-    Each micro-batch holds whole landed line files.  Its deliveries are
-    parsed like a batch ingestion and appended as one load whose id is
-    derived from the batch, then committed in the load log; a batch replayed
-    after a restart rewrites the same load, and deliveries already committed
-    by earlier batches are skipped."""
+    Lines land in a staging table under ``out_root``, one folder per
+    micro-batch, so a delivery may arrive over any number of batches and in
+    any order.  A batch that completes deliveries (see
+    :func:`complete_files`) parses them whole from the staged lines and
+    appends them as one load, which the load log commits.  A batch replayed
+    after a restart rewrites its own folder and its own load."""
     spark = lines.sparkSession
     log = LoadLog(spark, out_root)
+    staging = f"{out_root.rstrip('/')}/_staged_lines"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{staging}/batch={batch_id}")
+        touched = spark.read.parquet(f"{staging}/batch={batch_id}").select("file_id").distinct()
+        staged = spark.read.parquet(staging).drop("batch").join(touched, "file_id", "left_semi")
+        complete = complete_files(ends.join(touched, "file_id", "left_semi"), staged)
         lid = LoadLog.load_id([f"batch-{batch_id}"], now)
+        todo = files.join(complete, "file_id", "left_semi")
         done = log.committed()
-        todo = files
         if done is not None:
             prior = done.where(F.col("load_id") != lid).select(F.col("url").alias("_u"))
-            todo = files.join(prior, F.col("url") == F.col("_u"), "left_anti")
-        todo = todo.join(batch.select("file_id").distinct(), "file_id", "left_semi")
-        log.write_load(feeds.parse_deliveries(todo, batch, now), lid, now)
+            todo = todo.join(prior, F.col("url") == F.col("_u"), "left_anti")
+        whole = staged.join(complete, "file_id").where(F.col("line_no") <= F.col("last_line_no")).drop("last_line_no")
+        log.write_load(feeds.parse_deliveries(todo, whole.dropDuplicates(["file_id", "line_no"]), now), lid, now)
 
     q = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_to_end(q)
 
 
+def incomplete_deliveries(files: DataFrame, ends: DataFrame, out_root: str) -> DataFrame:
+    """Fetched files (``file_id``, ``url``) that :func:`stream_ingest` still waits
+    for: lines are missing, or the end-of-file marker is."""
+    staged = try_read(files.sparkSession, f"{out_root.rstrip('/')}/_staged_lines")
+    fetched = feeds.fetched_files(files).select("file_id", "url")
+    return fetched if staged is None else fetched.join(complete_files(ends, staged), "file_id", "left_anti")
+
+
 # ------------------------------------------------------------------ raw -> silver
 
 
@@ -227,11 +250,12 @@ def late_trip_alerts(raw: DataFrame, max_lag_days: int = 45) -> DataFrame:
     ).where(F.col("lag_days") > max_lag_days)
 
 
-def hourly_windows(silver: DataFrame, lateness: str = "2 days", spec: RidershipSpec = RIDERSHIP) -> DataFrame:
+def hourly_windows(silver: DataFrame, lateness: str = "100 days", spec: RidershipSpec = RIDERSHIP) -> DataFrame:
     """Trips and passengers per route in one-hour windows of departure time
     (service date plus departure time, after-midnight hours rolling over).
-    Trips arriving later than ``lateness`` behind the newest departure seen
-    are dropped by the watermark."""
+    Files hold a month each and operators deliver at different times, so
+    ``lateness`` spans three months; only trips further behind the newest
+    departure seen are dropped by the watermark."""
     secs = departure_seconds(spec.time)
     event = F.timestamp_seconds(F.unix_date(F.col(spec.date)).cast(LongType()) * 86400 + secs)
     rows = silver.withColumn("_event", event).where(F.col("_event").isNotNull()).withWatermark("_event", lateness)

@@ -205,3 +205,20 @@ def test_replace_dates_keeps_undated_rows_when_rewriting_whole(spark, scratch):
                         [date(2025, 1, 1), date(2025, 1, 2)])
     got = sorted((r.v, r.DATA) for r in spark.read.parquet(path).collect())
     assert got == [(3, None), (10, date(2025, 1, 1))]
+
+
+def test_a_date_that_loses_all_rows_ends_up_empty(spark, scratch):
+    import glob
+    import tempfile
+    from datetime import date
+
+    from ridelake.sinks.tables import replace_partitions
+
+    path = tempfile.mkdtemp(dir=scratch) + "/t"
+    days = [date(2025, 5, d) for d in (1, 2, 3)]
+    spark.createDataFrame([("A", d) for d in [*days, None]], "LINHA string, DATA date").write.partitionBy("DATA").parquet(path)
+    untouched = glob.glob(f"{path}/DATA=2025-05-01/*.parquet")
+    listed = spark.createDataFrame([(days[1],), (days[2],), (None,)], "DATA date")
+    replace_partitions(spark.createDataFrame([("B", days[1])], "LINHA string, DATA date"), path, "DATA", listed, ["LINHA"])
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [("A", days[0]), ("B", days[1])]
+    assert glob.glob(f"{path}/DATA=2025-05-01/*.parquet") == untouched

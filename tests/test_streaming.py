@@ -81,12 +81,12 @@ def test_line_stream_ingests_each_file_once(spark, scratch):
     landed = os.path.join(work, "in", "feed_lines.parquet")
     land(f"{tables}/feed_lines.parquet", landed, "file_id", ids[:1])
     root, cp = os.path.join(work, "raw"), os.path.join(work, "cp")
-    files = read_table(spark, tables, "feed_files")
-    jobs.stream_ingest(table_stream(spark, os.path.join(work, "in"), "feed_lines", 1), files, root, cp, RUN_TIME)
+    files, ends = read_table(spark, tables, "feed_files"), read_table(spark, tables, "feed_ends")
+    jobs.stream_ingest(table_stream(spark, os.path.join(work, "in"), "feed_lines", 1), files, ends, root, cp, RUN_TIME)
     land(f"{tables}/feed_lines.parquet", landed + "_more", "file_id", ids[1:])
     for f in sorted(os.listdir(landed + "_more")):
         os.rename(os.path.join(landed + "_more", f), os.path.join(landed, "more-" + f))
-    jobs.stream_ingest(table_stream(spark, os.path.join(work, "in"), "feed_lines", 1), files, root, cp, RUN_TIME)
+    jobs.stream_ingest(table_stream(spark, os.path.join(work, "in"), "feed_lines", 1), files, ends, root, cp, RUN_TIME)
     base = read_table(spark, tables, "ridership_raw").limit(0)
     rows = LoadLog(spark, root).appended_rows(base)
     assert_same(rows, tables, ingest_sql(pending_only=False))
@@ -122,3 +122,40 @@ def test_hourly_windows_count_trips_by_departure_hour(spark, scratch):
         ("2025-03-02 01:00:00", "R1"): (1, 2),
         ("2025-03-01 07:00:00", "R2"): (1, 1),
     }
+
+
+def test_a_file_that_arrives_in_parts_is_ingested_whole_and_once(spark, scratch):
+    work = tempfile.mkdtemp(dir=scratch)
+    # Made-up deliveries: one comes in two parts, its header last; one never ends.
+    files = spark.createDataFrame([(1, "u1", ",", 200, None), (2, "u2", ",", 200, None)],
+                                  "file_id long, url string, separator string, http_status int, error string")
+    ends = spark.createDataFrame([(1, 4), (2, 3)], "file_id long, last_line_no long")
+    parts = [[(1, 3, "R7,2025-06-02,4"), (1, 4, "R7,2025-06-02,4"), (2, 1, "linha,data,qtde_passageiros")],
+             [(1, 2, "R7,2025-06-01,9"), (1, 1, "linha,data,qtde_passageiros"), (1, 5, "R7,2025-06-03,1")]]
+    for part in parts:
+        spark.createDataFrame(part, "file_id long, line_no long, text string").write.mode("append").parquet(f"{work}/in")
+        lines = spark.readStream.schema("file_id long, line_no long, text string").parquet(f"{work}/in")
+        jobs.stream_ingest(lines, files, ends, f"{work}/raw", f"{work}/cp", RUN_TIME)
+    base = read_table(spark, data_dir("sf0.001"), "ridership_raw").limit(0)
+    rows = LoadLog(spark, f"{work}/raw").appended_rows(base)
+    assert sorted((r._source_url, r._line_no, r.qtde_passageiros) for r in rows.collect()) == [("u1", 2, "9"), ("u1", 3, "4"), ("u1", 4, "4")]
+    assert [r.url for r in jobs.incomplete_deliveries(files, ends, f"{work}/raw").collect()] == ["u2"]
+
+
+def test_hourly_windows_keep_a_second_operator_of_the_same_month(spark, scratch):
+    from datetime import date, timedelta
+
+    work = tempfile.mkdtemp(dir=scratch)
+    schema, got = "LINHA string, DATA date, HORA string, QTDE_PASSAGEIROS int", {}
+
+    def keep(batch, _):
+        got.update({(r.LINHA, str(r.start)): r.trips for r in batch.collect()})
+
+    for route in ("P1", "Q1"):
+        month = [(route, date(2025, 4, 1) + timedelta(days=k), "06:30", 3) for k in range(30)]
+        spark.createDataFrame(month, schema).coalesce(1).write.mode("append").parquet(f"{work}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{work}/in")
+        out = jobs.hourly_windows(stream).select(F.col("window.start").alias("start"), "LINHA", "trips")
+        jobs.run_to_end(out.writeStream.outputMode("update").foreachBatch(keep).option("checkpointLocation", f"{work}/cp")
+                        .trigger(availableNow=True).start())
+    assert len(got) == 60 and set(got.values()) == {1}
