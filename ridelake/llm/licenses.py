@@ -26,7 +26,7 @@ TEMPLATES = {
     "CC BY-NC": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC BY-SA": ["Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "GPL": [
-        "This work is licensed under the GNU General Public License, version 3",
+        "licensed under the GNU General Public License",
         "redistribute it and/or modify it under the terms of the GNU General Public License",
     ],
     "LGPL": ["licensed under the GNU Lesser General Public License", "under the terms of the GNU Lesser General Public License"],

@@ -119,9 +119,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ranges = cut_lineage(rows.repartitionByRange("lead", "doc_id", "start"))
 
     def marked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not len(table):
+        batches = [b for b in batches if len(b)]
+        if not batches:
             return
+        table = pa.Table.from_batches(batches)
         lead = b"".join(table["lead"].to_pylist())
         words = np.frombuffer(lead, np.uint8).reshape(-1, LENGTH)
         words = np.pad(words, ((0, 0), (0, -LENGTH % 8))).view(">u8").astype(np.uint64)
