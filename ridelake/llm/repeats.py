@@ -1,16 +1,16 @@
 """Removal of repeated passages by sorting suffixes.
 
 Every position of a text starts a suffix; two suffixes with the same first
-``LENGTH`` bytes are a repeated passage.  Spark samples splitters and deals the
-suffixes out by their leading bytes, each task sorts its range by multikey
-quicksort, and equal neighbours, also across the borders of ranges, are
-repeats of the first one.
-
-Sorting every suffix would move a hundred times the corpus.  Two steps leave
-out suffixes that can't be repeats or surely are: later copies of whole texts
-go first, and a suffix is sorted only if the anchor in its first bytes (the
-smallest hash among its short runs, the same one wherever these bytes occur)
-is found twice in the corpus.
+``LENGTH`` bytes are a repeated passage.  The first bytes of a suffix hold an
+anchor, the smallest hash among their short runs, which is the same one
+wherever these bytes occur.  Neighbouring suffixes mostly share it, so they
+travel together as one stretch of text, and only if the anchor is found twice.
+
+Spark samples splitters and deals the stretches out by the bytes at their
+anchors.  Each task takes its range in chunks and sorts the suffixes in them by
+multikey quicksort; equal neighbours are repeats of the first one.  Suffixes
+whose anchor may go on in another chunk or range are compared across these
+borders afterwards, only the first of each kind in a chunk.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +28,8 @@ from ridelake.sinks.lineage import cut_lineage
 LENGTH = 100
 RUN = 40
 PLACE_BITS = 24
+#: Stretches that a task sorts at a time.
+CHUNK = 5_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -42,32 +43,35 @@ def run_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def anchors(data: np.ndarray) -> np.ndarray:
-    """For each suffix with ``LENGTH`` bytes, the smallest hash of a run in them.
+def stretches(data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Neighbouring suffixes with one anchor: start of the first, number of
+    suffixes, place and hash of the anchor.
 
-    The low ``PLACE_BITS`` hold the place, counted down: among equal hashes the
-    rightmost is taken, so equal bytes elsewhere take the same one of theirs."""
-    most = 1 << (PLACE_BITS - 1)
+    An anchor is the smallest hash of a run in the first ``LENGTH`` bytes; among
+    equal hashes the rightmost counts, so equal bytes elsewhere take the same
+    one of theirs."""
+    most, low = 1 << (PLACE_BITS - 1), np.uint64((1 << PLACE_BITS) - 1)
     if len(data) > most:
-        return np.concatenate([anchors(data[:most]), anchors(data[most - LENGTH + 1 :])])
-    h = run_hashes(data, RUN) | np.uint64((1 << PLACE_BITS) - 1)
-    h -= np.arange(len(h), dtype=np.uint64)
+        step = most - LENGTH + 1
+        head, tail = stretches(data[:most]), stretches(data[step:])
+        return tuple(np.concatenate([a, b + step * (k in (0, 2))]) for k, (a, b) in enumerate(zip(head, tail)))
+    if len(data) < LENGTH:
+        return (np.empty(0, np.int64),) * 4
+    h = run_hashes(data, RUN) | low
+    h -= np.arange(len(h), dtype=np.uint64)  # the low bits hold the place, counted down
     span, size = 1, LENGTH - RUN + 1
     while span < size:
         step = min(span, size - span)
         h = np.minimum(h[:-step], h[step:])
         span += step
-    return h
-
-
-def hashes_by_place(found: np.ndarray) -> np.ndarray:
-    """Hashes of the places that anchor some suffix, once for each place."""
-    return (found[np.append(True, found[1:] != found[:-1])] >> np.uint64(PLACE_BITS)).view(np.int64)
+    starts = np.flatnonzero(np.append(True, h[1:] != h[:-1]))
+    h = h[starts]
+    return starts, np.diff(np.append(starts, len(data) - LENGTH + 1)), (low - (h & low)).astype(np.int64), (h >> np.uint64(PLACE_BITS)).astype(np.int64)
 
 
 def multikey_order(words: np.ndarray) -> np.ndarray:
-    """Order of byte strings given as rows of 64-bit words: rows are sorted by
-    one word, and only those still equal by the next one."""
+    """Stable order of byte strings given as rows of 64-bit words: rows are
+    sorted by one word, and only those still equal by the next one."""
     order, group = np.arange(len(words)), np.zeros(len(words), np.int64)
     open_ = np.arange(len(words))
     for column in range(words.shape[1]):
@@ -84,65 +88,88 @@ def multikey_order(words: np.ndarray) -> np.ndarray:
     return order
 
 
+def sorted_chunk(doc: np.ndarray, start: np.ndarray, place: np.ndarray, span: pa.Array) -> pa.RecordBatch:
+    """Repeats among stretches sorted by the bytes at their anchors, id and start.
+
+    Rows are ``doc_id``, ``start`` and ``n``, for ``n`` repeated suffixes in a
+    row, or have the ``lead`` of a suffix that is the first of its kind here but
+    may have an earlier one elsewhere, as its anchor is that of the first or
+    the last stretch."""
+    text = np.frombuffer(span.buffers()[2], np.uint8)
+    ends = np.frombuffer(span.buffers()[1], np.int32)[span.offset : span.offset + len(span) + 1].astype(np.int64)
+    base, count = ends[:-1], np.diff(ends) - LENGTH + 1
+    at_anchor = np.lib.stride_tricks.sliding_window_view(text, RUN)[base + place]
+    anchor = np.cumsum(np.append(False, (at_anchor[1:] != at_anchor[:-1]).any(axis=1)))
+    open_ = (anchor == 0) | (anchor == anchor[-1])
+    # Of equal stretches only the first is sorted; the others are repeats as a whole.
+    same = span.dictionary_encode().indices.to_numpy().astype(np.int64) * LENGTH + place
+    _, first, kind = np.unique(same, return_index=True, return_inverse=True)
+    copy = first[kind] != np.arange(len(same))
+    rows = np.flatnonzero(~copy & (open_ | (np.bincount(anchor[~copy], minlength=anchor[-1] + 1)[anchor] > 1)))
+    row = np.repeat(rows, count[rows])
+    step = np.arange(len(row)) - np.repeat(np.cumsum(count[rows]) - count[rows], count[rows])
+    lead = np.lib.stride_tricks.sliding_window_view(text, LENGTH)[base[row] + step]
+    words = np.pad(lead, ((0, 0), (0, -LENGTH % 8))).view(">u8").astype(np.uint64)
+    # Equal suffixes are equally far from their anchors.
+    words = np.column_stack([(anchor[row] * LENGTH + place[row] - step).astype(np.uint64), words])
+    order = multikey_order(words)
+    again = np.zeros(len(row), bool)
+    again[order[1:]] = (words[order[1:]] == words[order[:-1]]).all(axis=1)
+    found = np.flatnonzero(again)
+    cut = np.flatnonzero(np.append(True, (np.diff(found) != 1) | (np.diff(row[found]) != 0))[: len(found)])
+    runs, left = found[cut], np.flatnonzero(~again & open_[row])
+    docs = np.concatenate([doc[copy], doc[row[runs]], doc[row[left]]])
+    starts = np.concatenate([start[copy], start[row[runs]] + step[runs], start[row[left]] + step[left]])
+    sizes = np.concatenate([count[copy], np.diff(np.append(cut, len(found))), np.ones(len(left), np.int64)])
+    leads = [None] * (len(docs) - len(left)) + [x.tobytes() for x in lead[left]]
+    return pa.record_batch([docs, starts, sizes, pa.array(leads, pa.binary())], ["doc_id", "start", "n", "lead"])
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Where texts repeat earlier ones: ``doc_id``, ``starts`` (every byte
-    position whose next ``LENGTH`` bytes also start earlier), sorted.
+    """Where texts repeat earlier ones: ``doc_id`` and ``runs``, each the first
+    (``start``) of ``n`` neighbouring byte positions whose next ``LENGTH`` bytes
+    also start earlier.
 
     ``docs`` has unique ``doc_id`` and binary ``data``.  Earlier means a smaller
     id, or the same one and an earlier start.  Documents without repeats, empty
     and null ones too, have no row.
     """
 
-    def anchor_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            for doc, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if data and len(data) >= LENGTH:
-                    found = hashes_by_place(anchors(np.frombuffer(data, np.uint8)))
-                    yield pa.record_batch([pa.array([doc] * len(found), pa.int64()), found], ["doc_id", "anchor"])
+            found = [stretches(np.frombuffer(data or b"", np.uint8))[3] for data in batch.column(1).to_pylist()]
+            ids = np.repeat(batch.column(0).to_numpy(), [len(x) for x in found])
+            yield pa.record_batch([ids, np.concatenate(found)], ["doc_id", "anchor"])
 
-    found = docs.select("doc_id", "data").mapInArrow(anchor_rows, "doc_id long, anchor long")
+    found = docs.select("doc_id", "data").mapInArrow(anchors, "doc_id long, anchor long")
     twice = found.groupBy("anchor").count().where("count > 1").select("anchor")
     shared = found.join(twice, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
 
-    def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shared_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             for doc, data, keep in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                flat = np.frombuffer(data, np.uint8)
-                starts = np.flatnonzero(np.isin((anchors(flat) >> np.uint64(PLACE_BITS)).view(np.int64), keep.values.to_numpy()))
-                for some in np.array_split(starts, len(starts) // 50_000 + 1):
-                    lead = np.lib.stride_tricks.sliding_window_view(flat, LENGTH)[some]
-                    lead = pa.FixedSizeBinaryArray.from_buffers(pa.binary(LENGTH), len(some), [None, pa.py_buffer(lead.tobytes())])
-                    yield pa.record_batch([pa.array([doc] * len(some), pa.int64()), some.astype(np.int64), lead.cast(pa.binary())], ["doc_id", "start", "lead"])
-
-    rows = docs.select("doc_id", "data").join(shared, "doc_id").mapInArrow(suffixes, "doc_id long, start long, lead binary")
-    # Rows with equal bytes may fall into several ranges: the id and start are part of the order.
-    ranges = cut_lineage(rows.repartitionByRange("lead", "doc_id", "start"))
-
-    def marked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = [b for b in batches if len(b)]
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        lead = b"".join(table["lead"].to_pylist())
-        words = np.frombuffer(lead, np.uint8).reshape(-1, LENGTH)
-        words = np.pad(words, ((0, 0), (0, -LENGTH % 8))).view(">u8").astype(np.uint64)
-        doc, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
-        keys = np.column_stack([words, doc.astype(np.int64).view(np.uint64) ^ np.uint64(1 << 63), start.astype(np.uint64)])
-        order = multikey_order(keys)
-        words = words[order]
-        again = np.append(False, (words[1:] == words[:-1]).all(axis=1))
-        edge = [None] * len(order)
-        first, last = (lead[i * LENGTH : (i + 1) * LENGTH] for i in (order[0], order[-1]))
-        edge[0] = {"range": TaskContext.get().partitionId(), "first": first, "last": last}
-        kind = pa.struct([("range", pa.int32()), ("first", pa.binary()), ("last", pa.binary())])
-        yield pa.record_batch([doc[order], start[order], pa.array(again), pa.array(edge, kind)], ["doc_id", "start", "again", "edge"])
-
-    schema = "doc_id long, start long, again boolean, edge struct<range:int,first:binary,last:binary>"
-    found = cut_lineage(ranges.mapInArrow(marked, schema).where("again or edge is not null"))
-    edges = found.where("edge is not null").select("edge.*").orderBy("range").collect()  # one row per range
-    over = [b.range for a, b in zip(edges, edges[1:]) if a.last == b.first]
-    found = found.where(F.col("again") | F.coalesce(F.col("edge.range").isin(over), F.lit(False)))
-    return found.groupBy("doc_id").agg(F.array_sort(F.collect_list("start")).alias("starts"))
+                start, count, place, anchor = stretches(np.frombuffer(data, np.uint8))
+                for some in np.array_split(kept := np.flatnonzero(np.isin(anchor, keep.values.to_numpy())), len(kept) // CHUNK + 1):
+                    spans = [data[a : a + n + LENGTH - 1] for a, n in zip(start[some].tolist(), count[some].tolist())]
+                    place_ = (place - start)[some].astype(np.int32)
+                    yield pa.record_batch([np.full(len(some), doc), start[some], place_, pa.array(spans, pa.binary())], ["doc_id", "start", "place", "span"])
+
+    rows = docs.select("doc_id", "data").join(shared, "doc_id").mapInArrow(shared_stretches, "doc_id long, start long, place int, span binary")
+    # An anchor may fall into several ranges: the id and start are part of the order.
+    key = [F.substring("span", F.col("place") + 1, F.lit(RUN)), "doc_id", "start"]
+    ranges = rows.repartitionByRange(*key).sortWithinPartitions(*key)
+
+    def repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in (batch.slice(a, CHUNK) for a in range(0, len(batch), CHUNK)):
+                doc, start, place, span = some.columns
+                yield sorted_chunk(doc.to_numpy(), start.to_numpy(), place.to_numpy().astype(np.int64), span)
+
+    found = cut_lineage(ranges.mapInArrow(repeats, "doc_id long, start long, n long, lead binary"))
+    left = found.where("lead is not null")
+    first = left.groupBy("lead").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.*")
+    found = found.where("lead is null").unionByName(left.join(first, ["doc_id", "start"], "left_anti").select(*found.columns))
+    return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -155,9 +182,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     first = cut_lineage(texts.groupBy(F.sha2("data", 256).alias("digest")).agg(F.min("doc_id").alias("doc_id")))
     distinct = texts.join(first.select("doc_id"), "doc_id", "left_semi")
-    starts = repeated_passages(distinct).withColumn("copy", F.lit(False))
+    runs = repeated_passages(distinct).withColumn("copy", F.lit(False))
     copies = texts.select("doc_id").join(first.select("doc_id"), "doc_id", "left_anti")
-    starts = starts.unionByName(copies.select("doc_id", F.lit(None).cast("array<bigint>").alias("starts"), F.lit(True).alias("copy")))
+    runs = runs.unionByName(copies.select("doc_id", F.lit(None).cast(runs.schema["runs"].dataType).alias("runs"), F.lit(True).alias("copy")))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -167,16 +194,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 if copy and len(data) >= LENGTH:
                     gone[0], gone[-1] = 1, -1
                 elif at.is_valid:
-                    at = at.values.to_numpy()
-                    np.add.at(gone, at, 1)
-                    np.add.at(gone, at + LENGTH, -1)
+                    start, n = (x.to_numpy() for x in at.values.flatten())
+                    np.add.at(gone, start, 1)
+                    np.add.at(gone, start + n + LENGTH - 1, -1)
                 gone = np.cumsum(gone)[:-1] > 0
                 spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
                 out.append((len(data), int(gone.sum()), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()))
             yield pa.record_batch([batch.column(0), *map(pa.array, zip(*out))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return texts.join(starts, "doc_id", "left").select("doc_id", "data", "starts", "copy").mapInArrow(cut, schema)
+    return texts.join(runs, "doc_id", "left").select("doc_id", "data", "runs", "copy").mapInArrow(cut, schema)
 
 
 def repeat_report(spark, tables_dir: str) -> DataFrame:
