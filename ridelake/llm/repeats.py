@@ -19,7 +19,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.texts import blocks
@@ -30,22 +31,28 @@ RUN = 40
 PLACE_BITS = 24
 #: Stretches that a task sorts at a time.
 CHUNK = 5_000
+#: Bytes of text hashed at a time.
+BLOCK = 1 << 17
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def run_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of each run of ``size`` bytes, by doubling shorter runs."""
     h, span = (data.astype(np.uint64) + np.uint64(1)) * _BASE, 1
+    h ^= h >> np.uint64(32)
     while span < size:
         step = min(span, size - span)
-        h = (h[:-step] ^ (h[:-step] >> np.uint64(29))) * _BASE + (h[step:] ^ (h[step:] >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
-        span += step
-    return h ^ (h >> np.uint64(31))
+        longer = h[:-step] * np.uint64(pow(int(_BASE), step, 1 << 64))
+        longer += h[step:]
+        h, span = longer, span + step
+    h ^= h >> np.uint64(31)
+    return h * _BASE
 
 
-def stretches(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Neighbouring suffixes with one anchor: start of the first, number of
-    suffixes, place and hash of the anchor.
+def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Neighbouring suffixes with one anchor, in texts that follow one another
+    and end at ``ends``: start of the first suffix, number of suffixes, place
+    and hash of the anchor.
 
     An anchor is the smallest hash of a run in the first ``LENGTH`` bytes; among
     equal hashes the rightmost counts, so equal bytes elsewhere take the same
@@ -53,7 +60,7 @@ def stretches(data: np.ndarray) -> tuple[np.ndarray, ...]:
     most, low = 1 << (PLACE_BITS - 1), np.uint64((1 << PLACE_BITS) - 1)
     if len(data) > most:
         step = most - LENGTH + 1
-        head, tail = stretches(data[:most]), stretches(data[step:])
+        head, tail = stretches(data[:most], np.minimum(ends, most)), stretches(data[step:], np.maximum(ends - step, 0))
         return tuple(np.concatenate([a, b + step * (k in (0, 2))]) for k, (a, b) in enumerate(zip(head, tail)))
     if len(data) < LENGTH:
         return (np.empty(0, np.int64),) * 4
@@ -64,9 +71,23 @@ def stretches(data: np.ndarray) -> tuple[np.ndarray, ...]:
         step = min(span, size - span)
         h = np.minimum(h[:-step], h[step:])
         span += step
-    starts = np.flatnonzero(np.append(True, h[1:] != h[:-1]))
-    h = h[starts]
-    return starts, np.diff(np.append(starts, len(data) - LENGTH + 1)), (low - (h & low)).astype(np.int64), (h >> np.uint64(PLACE_BITS)).astype(np.int64)
+    whole = np.ones(len(data) + 1, bool)  # suffixes with LENGTH bytes in their text
+    for end in ends.tolist():
+        whole[max(end - LENGTH + 1, 0) : end] = False
+    sizes = np.diff(ends, prepend=0)
+    for k in np.flatnonzero(sizes < LENGTH).tolist():
+        whole[ends[k] - sizes[k] : ends[k]] = False
+    at = np.flatnonzero(whole[: len(h)])
+    h = h[at]
+    new = np.flatnonzero(np.append(True, (h[1:] != h[:-1]) | (np.diff(at) != 1))[: len(at)])
+    h = h[new]
+    return at[new], np.diff(np.append(new, len(at))), (low - (h & low)).astype(np.int64), (h >> np.uint64(PLACE_BITS)).astype(np.int64)
+
+
+def joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and where each text ends."""
+    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]], ends[1:] - ends[0]
 
 
 def multikey_order(words: np.ndarray) -> np.ndarray:
@@ -130,31 +151,40 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     (``start``) of ``n`` neighbouring byte positions whose next ``LENGTH`` bytes
     also start earlier.
 
-    ``docs`` has unique ``doc_id`` and binary ``data``.  Earlier means a smaller
-    id, or the same one and an earlier start.  Documents without repeats, empty
-    and null ones too, have no row.
+    ``docs`` has unique ``doc_id``, binary ``data`` and ``copy``; rows with a true
+    ``copy`` are passed over.  Earlier means a smaller id, or the same one and an
+    earlier start.  Documents without repeats and empty ones have no row.
     """
 
     def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
-            found = [stretches(np.frombuffer(data or b"", np.uint8))[3] for data in batch.column(1).to_pylist()]
-            ids = np.repeat(batch.column(0).to_numpy(), [len(x) for x in found])
-            yield pa.record_batch([ids, np.concatenate(found)], ["doc_id", "anchor"])
+        for batch in batches:
+            batch = batch.filter(pc.and_(pc.is_null(batch.column(2)), batch.column(0).is_valid()))
+            for block in blocks([batch], size=BLOCK):
+                data, ends = joined(block.column(1))
+                start, _, _, anchor = stretches(data, ends)
+                yield pa.record_batch([block.column(0).take(pa.array(np.searchsorted(ends, start, "right"))), anchor], ["doc_id", "anchor"])
 
-    found = docs.select("doc_id", "data").mapInArrow(anchors, "doc_id long, anchor long")
+    found = docs.select("doc_id", "data", "copy").mapInArrow(anchors, "doc_id long, anchor long")
     twice = found.groupBy("anchor").count().where("count > 1").select("anchor")
     shared = found.join(twice, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
 
     def shared_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
-            for doc, data, keep in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                start, count, place, anchor = stretches(np.frombuffer(data, np.uint8))
-                for some in np.array_split(kept := np.flatnonzero(np.isin(anchor, keep.values.to_numpy())), len(kept) // CHUNK + 1):
-                    spans = [data[a : a + n + LENGTH - 1] for a, n in zip(start[some].tolist(), count[some].tolist())]
-                    place_ = (place - start)[some].astype(np.int32)
-                    yield pa.record_batch([np.full(len(some), doc), start[some], place_, pa.array(spans, pa.binary())], ["doc_id", "start", "place", "span"])
-
-    rows = docs.select("doc_id", "data").join(shared, "doc_id").mapInArrow(shared_stretches, "doc_id long, start long, place int, span binary")
+        for batch in batches:
+            for block in blocks([batch.filter(batch.column(2).is_valid())], size=BLOCK):
+                data, ends = joined(block.column(1))
+                start, count, place, anchor = stretches(data, ends)
+                doc, keep = np.searchsorted(ends, start, "right"), block.column(2)
+                # An anchor that only another text of the block shares does no harm.
+                kept, text = np.flatnonzero(np.isin(anchor, keep.flatten().to_numpy())), data.tobytes()
+                for some in np.array_split(kept, len(kept) // CHUNK + 1):
+                    spans = [text[a : a + n + LENGTH - 1] for a, n in zip(start[some].tolist(), count[some].tolist())]
+                    own = start[some] - np.append(0, ends)[doc[some]]
+                    ids = block.column(0).take(pa.array(doc[some]))
+                    yield pa.record_batch([ids, own, (place - start)[some].astype(np.int32), pa.array(spans, pa.binary())], ["doc_id", "start", "place", "span"])
+
+    # Outer joins leave the shuffled texts as they are, so Spark uses them again.
+    rows = docs.join(shared, "doc_id", "left").select("doc_id", "data", "anchors")
+    rows = rows.mapInArrow(shared_stretches, "doc_id long, start long, place int, span binary")
     # An anchor may fall into several ranges: the id and start are part of the order.
     key = [F.substring("span", F.col("place") + 1, F.lit(RUN)), "doc_id", "start"]
     ranges = rows.repartitionByRange(*key).sortWithinPartitions(*key)
@@ -165,10 +195,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 doc, start, place, span = some.columns
                 yield sorted_chunk(doc.to_numpy(), start.to_numpy(), place.to_numpy().astype(np.int64), span)
 
-    found = cut_lineage(ranges.mapInArrow(repeats, "doc_id long, start long, n long, lead binary"))
-    left = found.where("lead is not null")
-    first = left.groupBy("lead").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.*")
-    found = found.where("lead is null").unionByName(left.join(first, ["doc_id", "start"], "left_anti").select(*found.columns))
+    found = ranges.mapInArrow(repeats, "doc_id long, start long, n long, lead binary")
+    # Of the suffixes left open, the first of each kind is no repeat.  Others have a key of their own.
+    kind = F.coalesce("lead", F.concat(F.hex("doc_id"), F.lit(":"), F.hex("start")).cast("binary"))
+    place = F.row_number().over(Window.partitionBy(kind).orderBy("doc_id", "start"))
+    found = found.withColumn("place", place).where("lead is null or place > 1")
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
 
 
@@ -181,10 +212,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     first = cut_lineage(texts.groupBy(F.sha2("data", 256).alias("digest")).agg(F.min("doc_id").alias("doc_id")))
-    distinct = texts.join(first.select("doc_id"), "doc_id", "left_semi")
-    runs = repeated_passages(distinct).withColumn("copy", F.lit(False))
-    copies = texts.select("doc_id").join(first.select("doc_id"), "doc_id", "left_anti")
-    runs = runs.unionByName(copies.select("doc_id", F.lit(None).cast(runs.schema["runs"].dataType).alias("runs"), F.lit(True).alias("copy")))
+    copies = cut_lineage(texts.select("doc_id").join(first.select("doc_id"), "doc_id", "left_anti").withColumn("copy", F.lit(True)))
+    texts = texts.join(copies, "doc_id", "left")
+    runs = repeated_passages(texts)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
