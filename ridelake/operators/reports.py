@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from ridelake.functions.calendar import calendar_parts
 from ridelake.functions.parsing import departure_seconds, hour_of_departure
+from ridelake.sinks.lineage import cut_lineage
 from ridelake.spec import RIDERSHIP, RidershipSpec
 
 WEEKDAY_COLUMNS = ("sun", "mon", "tue", "wed", "thu", "fri", "sat")
@@ -111,6 +112,29 @@ def hourly_profile(silver: DataFrame, spec: RidershipSpec = RIDERSHIP) -> DataFr
     return out.withColumn("mean_passengers", F.col("passengers") / F.col("trips"))
 
 
+def remark_impact(silver: DataFrame, remark: str = "OCORRENCIA", spec: RidershipSpec = RIDERSHIP) -> DataFrame:
+    """Passengers on trips with each remark against the usual number: the mean
+    of the route's trips without a remark in the same hour (NULL is an hour too).
+
+    Trips without a usual number count in ``trips`` and ``passengers`` only."""
+    text = F.when(F.col(remark) != "", F.col(remark)).alias(remark)
+    cells = silver.groupBy(text, F.col(spec.route), F.coalesce(hour_of_departure(spec.time), F.lit(-1)).alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(spec.count).cast(LongType()).alias("passengers")
+    )
+    cells = cut_lineage(cells)
+    usual = cells.where(F.col(remark).isNull()).select(spec.route, "hour", (F.col("passengers") / F.col("trips")).alias("usual"))
+    known = F.col("usual").isNotNull()
+    out = cells.where(F.col(remark).isNotNull()).join(usual, [spec.route, "hour"], "left").groupBy(remark).agg(
+        F.sum("trips").alias("trips"),
+        F.count_distinct(spec.route).alias("n_routes"),
+        F.sum("passengers").alias("passengers"),
+        F.sum(F.when(known, F.col("trips")).otherwise(0)).cast(LongType()).alias("compared_trips"),
+        F.sum(F.col("trips") * F.col("usual")).alias("expected_passengers"),
+        F.sum(F.when(known, F.col("passengers"))).alias("counted"),
+    )
+    return out.withColumn("ratio", _ratio(F.col("counted"), F.col("expected_passengers"))).drop("counted")
+
+
 def route_share_of_day(fact: DataFrame, spec: RidershipSpec = RIDERSHIP) -> DataFrame:
     """Each route's share of the day's passengers."""
     w = Window.partitionBy(spec.date)

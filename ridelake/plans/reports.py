@@ -71,6 +71,17 @@ FROM (SELECT *, row_number() OVER (PARTITION BY LINHA ORDER BY passengers DESC,
       FROM hourly WHERE hour IS NOT NULL)
 WHERE rn = 1"""
 
+REMARK_IMPACT_SQL = "WITH " + SILVER_CTE + r""",
+t AS (SELECT LINHA, OCORRENCIA, QTDE_PASSAGEIROS AS q,
+             CASE WHEN regexp_matches(HORA, '^[0-9]{2}:') THEN CAST(substr(HORA, 1, 2) AS INTEGER) END AS hour
+      FROM silver),
+usual AS (SELECT LINHA, hour, avg(q) AS usual FROM t WHERE OCORRENCIA IS NULL OR OCORRENCIA = '' GROUP BY ALL)
+SELECT OCORRENCIA, count(*) AS trips, count(DISTINCT t.LINHA) AS n_routes, CAST(sum(q) AS BIGINT) AS passengers,
+       count(usual) AS compared_trips, sum(usual) AS expected_passengers,
+       CASE WHEN sum(usual) <> 0 THEN sum(q) FILTER (WHERE usual IS NOT NULL) / sum(usual) END AS ratio
+FROM t LEFT JOIN usual u ON t.LINHA = u.LINHA AND t.hour IS NOT DISTINCT FROM u.hour
+WHERE OCORRENCIA <> '' GROUP BY OCORRENCIA"""
+
 ROUTE_SHARE_SQL = "WITH " + FACT_CTE + r""",
 s AS (SELECT LINHA, DATA, total_passageiros,
              CAST(sum(total_passageiros) OVER (PARTITION BY DATA) AS BIGINT) AS day_total
@@ -204,6 +215,11 @@ def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.hourly_profile(silver_rows(spark, tables_dir))
 
 
+def remark_ridership_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passengers on trips with each inspector's remark against the usual number."""
+    return reports.remark_impact(silver_rows(spark, tables_dir))
+
+
 def peak_hour_per_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The busiest departure hour of each route."""
     return reports.peak_hour_per_route(reports.hourly_profile(silver_rows(spark, tables_dir)))
