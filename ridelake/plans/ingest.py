@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelake.plans.common import RUN_TIME, lake_root, raw_rows
 from ridelake.sinks.loads import LoadLog
 from ridelake.plans.layers import RUN_TIME_SQL
-from ridelake.sources import feeds
+from ridelake.sources import csv_files, feeds
 from ridelake.sources.tables import FEED_FILES, FEED_LINES, read_table
 from ridelake.spec import RIDERSHIP
 
@@ -122,3 +122,12 @@ def ingest_pending_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     loads.append(rows, ["pending"], RUN_TIME)
     appended = loads.appended_rows(raw)
     return raw.limit(0) if appended is None else appended
+
+
+def ingest_landed_files(spark: SparkSession, folder: str, files: DataFrame, raw: DataFrame, table_root: str) -> DataFrame:
+    """Appends the rows of the CSV files in ``folder`` (listed in ``files``) to the
+    raw table kept under ``table_root`` as one load; returns the appended rows."""
+    loads = LoadLog(spark, table_root)
+    loads.append(csv_files.ingest_folder(spark, folder, files, RUN_TIME, RIDERSHIP), ["landed"], RUN_TIME)
+    appended = loads.appended_rows(raw)
+    return raw.limit(0) if appended is None else appended

@@ -118,3 +118,20 @@ def test_header_without_separator_misses_every_required_column(spark):
     audit = feeds.header_audit(files, lines).first()
     assert audit.missing_required == ["LINHA", "DATA", "QTDE_PASSAGEIROS"]
     assert feeds.parse_deliveries(files, lines, NOW).count() == 0
+
+
+def test_line_numbers_do_not_depend_on_splits(spark, scratch):
+    # Made-up lines, some blank; small blocks cut each file many times.
+    d = tempfile.mkdtemp(dir=scratch)
+    texts = {f"{k}.csv": ["" if i % 7 == 3 else f"line {i} of {k}" for i in range(300 + 50 * k)] for k in range(3)}
+    for name, lines in texts.items():
+        write(os.path.join(d, name), "".join(t + "\n" for t in lines))
+    want = {(name, i + 1, t) for name, lines in texts.items() for i, t in enumerate(lines)}
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("700b", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            rows = [tuple(r) for r in csv_files.numbered_lines(spark, d).collect()]
+            assert len(rows) == len(want) and set(rows) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
