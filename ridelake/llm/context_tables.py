@@ -111,7 +111,7 @@ class Level:
     """
 
     def __init__(self, depth: int, keys: np.ndarray, values: np.ndarray, contexts: np.ndarray, escapes: np.ndarray):
-        self.mask = np.uint64((1 << 8 * (depth + 1)) - 1)
+        self.depth, self.mask = depth, np.uint64((1 << 8 * (depth + 1)) - 1)
         self.keys, self.values = keys, values.astype(np.float32)
         self.context_keys, self.escapes = contexts, escapes.astype(np.float32)
 

@@ -17,23 +17,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.context_tables import ContextTables, Level, count_grams
+from ridelake.llm.context_tables import ContextTables, Level, count_grams, marginals, packed
 from ridelake.llm.texts import blocks, kind_of
 from ridelake.sinks.lineage import cut_lineage
 
 ORDER = 5
 END = b"\n"
-#: A context has to make up this share of all bytes, so at most
-#: ``1 / MIN_SHARE`` contexts of each length stay, however large the corpus.
-MIN_SHARE = 4e-6
+#: Starts the keys of grams among the words; no word has a space.
+MARK = b"  "
+#: Bytes that must follow a context in training, however large the corpus is.
+MIN_SEEN = 4
 #: Nats that a context's own distribution must save over its parent's, in all.
 MIN_GAIN = 12.0
 #: Words with at least this share of all tokens are scored from a table that
 #: every task has; there are at most ``1 / HEAD_SHARE`` of them.
 HEAD_SHARE = 1e-6
+#: Every task has the most frequent contexts, with up to this many grams in all;
+#: texts meet the others in a join.
+TABLE_GRAMS = 3_000_000
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -89,45 +93,107 @@ def count_contexts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def suffix_tree(grams: DataFrame) -> ContextTables:
-    """Fits the tree to the corpus's context counts.
-
-    Spark adds the counts up for every context length and keeps frequent
-    contexts; what reaches its driver is bounded by ``MIN_SHARE``."""
-    masks = [(1 << 8 * (d + 1)) - 1 for d in range(ORDER + 1)]
-    depths = F.array(*(F.struct(F.lit(d).alias("depth"), F.lit(m).cast("long").alias("mask")) for d, m in enumerate(masks)))
-    levels = (
-        grams.select("n", "gram", F.explode(depths).alias("d"))
-        .groupBy(F.col("d.depth").alias("depth"), F.col("gram").bitwiseAND(F.col("d.mask")).alias("gram"))
-        .agg(F.sum("n").alias("n"))
-    )
-    levels = cut_lineage(levels)
-    total = levels.where("depth = 0").agg(F.sum("n")).first()[0] or 0
-    context = F.shiftrightunsigned("gram", 8).alias("context")
-    frequent = levels.groupBy("depth", context).agg(F.sum("n").alias("seen")).where(F.col("seen") >= MIN_SHARE * total)
-    rows = levels.withColumn("context", context).join(frequent, ["depth", "context"]).select("depth", "gram", "n").toArrow()
-    out: list[Level] = []
-    below_keys, below = np.empty(0, np.uint64), np.empty(0)
-    for depth in range(ORDER + 1 if len(rows) else 0):
-        level = rows.filter(pc.field("depth") == depth)
-        keys, n = level["gram"].to_numpy().view(np.uint64), level["n"].to_numpy().astype(float)
-        order = np.argsort(keys)
-        keys, n = keys[order], n[order]
-        contexts, at = np.unique(keys >> np.uint64(8), return_inverse=True)
-        seen, kinds = np.bincount(at, n), np.bincount(at)
-        if depth:
+def fit(grams: np.ndarray, n: np.ndarray, depths: Iterable[int], below: tuple[np.ndarray, np.ndarray] | None = None) -> Iterator[dict[str, np.ndarray]]:
+    """Fits the contexts of each length, given all grams that end in them.
+
+    ``below`` has the sorted grams and log probabilities of the length before.
+    Yields a row per gram: its log probability (``value``) and the one by the
+    shorter context (``shorter``), and of its context how many bytes follow it
+    (``seen``) and what an unseen byte costs (``escape``)."""
+    for depth in depths:
+        keys, counts = marginals(grams, n[:, None], depth)
+        _, at = np.unique(keys >> np.uint64(8), return_inverse=True)
+        often = (np.bincount(at, counts[:, 0])[at] >= MIN_SEEN) | (depth == 0)
+        keys, counts = keys[often], counts[often, 0]
+        _, at = np.unique(keys >> np.uint64(8), return_inverse=True)
+        seen, kinds = np.bincount(at, counts), np.bincount(at)
+        if below:
             # A frequent context's suffix is frequent too, and so has each of its bytes.
-            shorter = below[np.searchsorted(below_keys, keys & np.uint64(masks[depth - 1]))]
+            shorter = below[1][np.searchsorted(below[0], keys & np.uint64((1 << 8 * depth) - 1))]
         else:
             shorter = np.full(len(keys), -np.log(256))
         # Unseen bytes share what the context's number of different bytes suggests.
-        own = np.log((n + kinds[at] * np.exp(shorter)) / (seen + kinds)[at])
-        gain = np.bincount(at, n * (own - shorter))
-        stays = (gain >= MIN_GAIN) | (depth == 0)
-        values = np.where(stays[at], own, shorter)
-        out.insert(0, Level(depth, keys, values[:, None], contexts, np.where(stays, np.log(kinds / (seen + kinds)), 0)[:, None]))
-        below_keys, below = keys, values
-    return ContextTables(ORDER, 1, out)
+        own = np.log((counts + kinds[at] * np.exp(shorter)) / (seen + kinds)[at])
+        stays = (np.bincount(at, counts * (own - shorter)) >= MIN_GAIN) | (depth == 0)
+        value, escape = np.where(stays[at], own, shorter), np.where(stays, np.log(kinds / (seen + kinds)), 0)[at]
+        yield {"depth": np.full(len(keys), depth), "gram": keys.view(np.int64), "seen": seen[at].astype(np.int64), "value": value, "shorter": shorter, "escape": escape}
+        below = keys, value
+
+
+def suffix_tree(spark: SparkSession, grams: DataFrame) -> tuple[ContextTables, DataFrame, bool]:
+    """Fits the tree to the corpus's context counts.
+
+    Contexts with the same last two bytes are fitted together in one task.
+    Returns the tables of the most frequent contexts; a table of what all others
+    change (``word``, a key as by ``beyond``, and ``log``, to be added to a log10
+    score for each time that the key occurs); and whether there are any others."""
+    grams = cut_lineage(grams)
+    pairs = F.col("gram").bitwiseAND(F.lit(0xFFFF).cast("long"))
+    short = grams.groupBy(pairs.alias("gram")).agg(F.sum("n").alias("n")).toArrow()  # at most 65,536 rows
+    top = [*fit(short["gram"].to_numpy().view(np.uint64), short["n"].to_numpy(), (0, 1))]
+    below = spark.sparkContext.broadcast((top[1]["gram"].view(np.uint64), top[1]["value"]))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = pa.Table.from_batches(batches, pa.schema([("gram", pa.int64()), ("n", pa.int64())]))
+        for level in fit(held["gram"].to_numpy().view(np.uint64), held["n"].to_numpy(), range(2, ORDER + 1), below.value):
+            yield pa.record_batch(level)
+
+    ends = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF).cast("long"))
+    schema = "depth long, gram long, seen long, value double, shorter double, escape double"
+    nodes = cut_lineage(grams.select("gram", "n").repartition(ends).mapInArrow(run, schema))
+    sizes = nodes.groupBy(F.floor(F.log2("seen")).alias("power")).count().orderBy(F.desc("power")).collect()
+    least, room = 1 << 62, TABLE_GRAMS
+    for row in sizes:
+        room -= row["count"]
+        if room < 0:
+            break
+        least = 1 << row.power
+    frequent = nodes.where(F.col("seen") >= least).select("depth", "gram", "value", "escape").toArrow()
+    levels = []
+    for depth in range(ORDER, -1, -1):
+        rows = pa.table(top[depth]) if depth < 2 else frequent.filter(pc.field("depth") == depth)
+        keys = rows["gram"].to_numpy().view(np.uint64)
+        contexts, first = np.unique(keys >> np.uint64(8), return_index=True)
+        levels.append(Level(depth, keys, rows["value"].to_numpy()[:, None], contexts, rows["escape"].to_numpy()[first][:, None]))
+    others = nodes.where(F.col("seen") < least)
+
+    def named(kind: int, gram: Column) -> Column:
+        number = F.col("depth") * F.lit(1 << 56) + F.lit(kind << 55) + gram
+        return F.concat(F.lit(MARK), F.unhex(F.lpad(F.hex(number), 16, "0"))).alias("word")
+
+    # A known gram pays its context's escape as well, so its own part makes up for that.
+    own = others.select(named(0, F.col("gram")), (F.col("value") - F.col("shorter") - F.col("escape")).alias("log"))
+    escapes = others.select(named(1, F.shiftright("gram", 8)), F.col("escape").alias("log")).distinct()
+    changes = own.unionByName(escapes).where("log != 0").withColumn("log", F.col("log") / float(np.log(10)))
+    return ContextTables(ORDER, 1, levels), changes, room < 0
+
+
+def beyond(tree: ContextTables, texts: list[bytes]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Grams and contexts of texts that the tables lack: which text has them,
+    their keys and how often they occur."""
+    owners, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for grams, starts, texts_of in packed(texts, ORDER):
+        owner = np.repeat(texts_of, np.diff(np.append(starts, len(grams))))
+        for level in tree.levels:
+            # A context that the tables have has all its suffixes there too.
+            absent = level.contexts.find((grams & level.mask) >> np.uint64(8)) < 0
+            grams, owner = grams[absent], owner[absent]
+            if level.depth < 2 or not len(grams):
+                break
+            short = grams & level.mask
+            depth = np.uint64(level.depth << 56)
+            keys += [depth + short, depth + np.uint64(1 << 55) + (short >> np.uint64(8))]
+            owners += [owner, owner]
+    owners, keys = np.concatenate(owners), np.concatenate(keys)
+    order = np.lexsort((keys, owners))
+    owners, keys = owners[order], keys[order]
+    new = np.flatnonzero(np.append(True, (np.diff(owners) != 0) | (keys[1:] != keys[:-1]))) if len(keys) else np.empty(0, np.int64)
+    times = np.diff(np.append(new, len(keys)))
+    raw = np.empty((len(new), len(MARK) + 8), np.uint8)
+    raw[:, : len(MARK)] = np.frombuffer(MARK, np.uint8)
+    raw[:, len(MARK) :] = keys[new].astype(">u8").view(np.uint8).reshape(-1, 8)
+    words = pa.Array.from_buffers(pa.binary(raw.shape[1]), len(new), [None, pa.py_buffer(raw.tobytes())])
+    return owners[new], words.cast(pa.binary()), times
 
 
 def score(spark: SparkSession, docs: DataFrame, training: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -140,8 +206,8 @@ def score(spark: SparkSession, docs: DataFrame, training: DataFrame, id_col: str
     texts every token is unknown and every byte equally likely.  One row comes
     out per row in, also for repeated ids; other columns are not read.
 
-    Frequent words are scored within the tasks, the others join the full word
-    counts.
+    Frequent words and contexts are scored within the tasks, the others join
+    the full word counts and the rest of the tree.
     """
     words = cut_lineage(count_words(training))
     texts = training.count()
@@ -149,7 +215,11 @@ def score(spark: SparkSession, docs: DataFrame, training: DataFrame, id_col: str
     n, v = n + texts, v + (texts > 0)
     head = words.where(F.col("n") >= HEAD_SHARE * n).select("word", F.log10(F.col("n") + 1).alias("log")).toArrow()
     head = dict(zip(head["word"].to_pylist(), head["log"].to_pylist()))
-    model = spark.sparkContext.broadcast((head, suffix_tree(count_contexts(training))))
+    tables, changes, more_contexts = suffix_tree(spark, count_contexts(training))
+    model = spark.sparkContext.broadcast((head, tables))
+    lookup = words.withColumn("log", F.lit(None).cast("double"))
+    if more_contexts:
+        lookup = lookup.unionByName(changes.withColumn("n", F.lit(None).cast("long")))
     end = float(np.log10(texts + 1))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +227,8 @@ def score(spark: SparkSession, docs: DataFrame, training: DataFrame, id_col: str
         row = TaskContext.get().partitionId() << 40
         for batch in blocks(batches):
             split = [tokens(t) for t in batch.column(1).cast(pa.binary()).to_pylist()]
-            scores = tree.text_log_probs([_sequence(w) for w in split])[:, 0] / np.log(10)
+            texts_of = [_sequence(w) for w in split]
+            scores = tree.text_log_probs(texts_of)[:, 0] / np.log(10)
             base, known, rare = [], [], []
             for w in split:
                 found = [*map(logs.get, w)]
@@ -173,6 +244,11 @@ def score(spark: SparkSession, docs: DataFrame, training: DataFrame, id_col: str
             # A text's own row has a word that no text can have, so that these rows spread over the join too.
             own = [b" %d" % r for r in rows]
             more = np.repeat(np.arange(len(split)), [len(r) for r in rare])
+            keys = pa.array(own + [x for r in rare for x in r], pa.binary())
+            times = np.array([0] * len(split) + [c for r in rare for c in r.values()], np.int64)
+            if more_contexts:
+                owners, grams, often = beyond(tree, texts_of)
+                more, keys, times = np.concatenate([more, owners]), pa.concat_arrays([keys, grams]), np.concatenate([times, often])
             pad = pa.nulls(len(more), pa.float64())
             size = pa.array([len(w) + 1 for w in split], pa.int64())
             ids = batch.column(0)
@@ -180,8 +256,8 @@ def score(spark: SparkSession, docs: DataFrame, training: DataFrame, id_col: str
                 {
                     "row": np.concatenate([rows, rows[more]]),
                     "id": pa.concat_arrays([ids, pa.nulls(len(more), ids.type)]),
-                    "word": pa.array(own + [x for r in rare for x in r], pa.binary()),
-                    "times": pa.array([0] * len(split) + [c for r in rare for c in r.values()], pa.int64()),
+                    "word": keys,
+                    "times": times,
                     "n_tokens": pa.concat_arrays([size, pa.nulls(len(more), pa.int64())]),
                     "known": pa.concat_arrays([pa.array(known, pa.int64()), pa.nulls(len(more), pa.int64())]),
                     "base": pa.concat_arrays([pa.array(base, pa.float64()), pad]),
@@ -190,14 +266,14 @@ def score(spark: SparkSession, docs: DataFrame, training: DataFrame, id_col: str
             )
 
     schema = f"row long, id {kind_of(docs, id_col)}, word binary, times long, n_tokens long, known long, base double, score double"
-    parts = docs.select(id_col, "text").mapInArrow(run, schema).join(words, "word", "left")
+    parts = docs.select(id_col, "text").mapInArrow(run, schema).join(lookup, "word", "left")
     rare = F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)
     sums = parts.groupBy("row").agg(
         F.max("id").alias(id_col),
         F.max("n_tokens").alias("n_tokens"),
         (F.max("known") + F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0))).alias("n_known"),
         (F.max("base") + F.sum(rare)).alias("known_logs"),
-        F.max("score").alias("score"),
+        (F.max("score") + F.sum(F.col("times") * F.coalesce("log", F.lit(0.0)))).alias("score"),
     )
     base = F.col("known_logs") - F.col("n_tokens") * float(np.log10(n + v + 1))
     return sums.select(id_col, "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
