@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 #: Both are powers of two: each step below doubles the span that a value covers.
 GRAM = 4
-WINDOW = 16
+WINDOW = 4
 #: A kept value has its hash in the high bits and its position, counted down,
 #: in the low ones, so the smallest value is the rightmost of the smallest hashes.
 POSITION_BITS = 24
