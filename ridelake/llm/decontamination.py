@@ -8,6 +8,7 @@ a document, and the words around it are compared one by one.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +17,25 @@ from pyspark.sql import functions as F
 from ridelake.llm.texts import join_small
 from ridelake.sinks.lineage import cut_lineage
 
-#: Words that count (1) and words that are ignored (0).
-MASKS = ("1110111", "11011011")
 WINDOW = 13
 AGREEMENT = 0.8
+#: Words that count (1) and words that are ignored (0), by the number of words
+#: compared.  However the words that may differ are placed, one mask fits between.
+MASKS = {
+    1: ("1",),
+    2: ("11",),
+    3: ("111",),
+    4: ("1111",),
+    5: ("1111", "11101", "11011", "10111"),
+    6: ("1111", "11011"),
+    7: ("11111", "111101", "110111"),
+    8: ("111111", "1111011", "1101111"),
+    9: ("1111011", "1101111"),
+    10: ("111011", "1101011", "1110011"),
+    11: ("1111011", "110001111", "1101100011"),
+    12: ("11101011", "11010111", "1110010011"),
+    13: ("11101011", "110100111"),
+}
 
 
 def word_hashes(text: Column | str) -> Column:
@@ -27,17 +43,16 @@ def word_hashes(text: Column | str) -> Column:
     return F.transform(F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), ""), lambda w: F.xxhash64(w))
 
 
-def seeds(df: DataFrame, key: str) -> DataFrame:
+def seeds(df: DataFrame, key: str, masks: Iterable[str]) -> DataFrame:
     """One row (``key``, ``at``, ``seed``) for each mask and position of a text's ``words``."""
 
-    def under(number: int, mask: str) -> Column:
+    def under(mask: str) -> Column:
         ones = [k for k, bit in enumerate(mask) if bit == "1"]
         starts = F.sequence(F.lit(0), F.size("words") - len(mask))
-        hashed = F.transform(starts, lambda i: F.xxhash64(F.lit(number), *(F.get("words", i + k) for k in ones)))
+        hashed = F.transform(starts, lambda i: F.xxhash64(F.lit(int(mask, 2)), *(F.get("words", i + k) for k in ones)))
         return F.when(F.size("words") >= len(mask), hashed)
 
-    rows = [df.select(key, F.posexplode(under(n, m)).alias("at", "seed")) for n, m in enumerate(MASKS)]
-    return reduce(DataFrame.unionByName, rows)
+    return reduce(DataFrame.unionByName, [df.select(key, F.posexplode(under(m)).alias("at", "seed")) for m in masks])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -48,15 +63,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     An item counts as found if at least ``AGREEMENT`` of some ``WINDOW``
     consecutive words agree in place (of all its words, if it has fewer).
-    Items with fewer words than the shortest mask can't be found.  Null and
-    empty texts hold nothing and are found nowhere.  The best alignment of a
+    Null and empty texts hold nothing and are found nowhere.  The best alignment of a
     document and an item is returned, the first among equals; repeated rows
     don't repeat it.
     """
     items = benchmark.select("item_id", word_hashes("text").alias("words")).where(F.size("words") > 0)
-    probes = cut_lineage(seeds(items, "item_id").withColumnRenamed("at", "item_at").distinct())
+    compared = F.least(F.size("words"), F.lit(WINDOW))
+    lengths = [r.n for r in items.select(compared.alias("n")).distinct().collect()] or [WINDOW]
+    probes = reduce(DataFrame.unionByName, [seeds(items.where(compared == n), "item_id", MASKS[n]) for n in lengths])
+    probes = cut_lineage(probes.withColumnRenamed("at", "item_at").distinct())
     words = docs.select("doc_id", word_hashes("text").alias("words"))
-    hits = join_small(seeds(words, "doc_id"), probes, ["seed"])
+    hits = join_small(seeds(words, "doc_id", sorted({m for n in lengths for m in MASKS[n]})), probes, ["seed"])
     hits = cut_lineage(hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word")).distinct())
     beside = join_small(docs.select("doc_id", "text"), hits, ["doc_id"])
     beside = beside.withColumn("words", word_hashes("text")).drop("text")
