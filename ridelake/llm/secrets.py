@@ -12,6 +12,7 @@ import random
 import re
 import string
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,14 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: What the Markov models judge: long strings that mix letters and digits.
-MIXED = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+#: What the Markov models learn from and judge.
 IDENTIFIER = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
+#: Plain words and numbers, also several with marks between them.
+ORDINARY = re.compile(r"[+/_=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/_=-]+|$))+")
+#: Odds of about 160,000 to 1, as a log-likelihood ratio.
+LEAST_RATIO = 12.0
+#: At most this share of held-out ordinary words may be taken for random.
+MISTAKEN = 1e-5
 KINDS = ("assign", "access", "hex", "random")
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
@@ -66,13 +72,23 @@ def random_strings(count: int = 4_000, seed: int = 7) -> list[str]:
     return ["".join(draw.choices(alphabets[k % len(alphabets)], k=draw.randint(20, 64))) for k in range(count)]
 
 
-def train(docs: DataFrame, documents: int = 3_000) -> np.ndarray:
-    """Log-likelihood ratio (random against ordinary) of each character pair.
+class Model(NamedTuple):
+    """``ratios`` holds the log-likelihood ratio (random against ordinary) of each
+    character pair; a string whose ratios reach ``threshold`` in all is random."""
+
+    ratios: np.ndarray
+    threshold: float
+
+
+def train(docs: DataFrame, documents: int = 4_000) -> Model:
+    """Fits the character models and sets the threshold.
 
     Ordinary samples are identifiers and words of about ``documents`` whole
     texts, chosen by a hash, outside the spans of the fixed patterns; what the
     patterns find there joins the generated random strings.  Pairs never seen
     count once.  An empty table leaves the generated strings as only evidence.
+    A quarter of the texts is held out; the threshold lies above their ordinary
+    words, but for a share of ``MISTAKEN``, and is at least ``LEAST_RATIO``.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,59 +105,77 @@ def train(docs: DataFrame, documents: int = 3_000) -> np.ndarray:
     texts = docs.where(F.col("text").isNotNull()).select("text")
     share = min(1.0, documents / max(1, docs.count()))
     some = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    counted = some.mapInArrow(count, "label string, pair long, n long").groupBy("label", "pair").agg(F.sum("n").alias("n"))
+    held_out = F.crc32(F.col("text").cast("binary")) % 4 == 0
+    counted = some.where(~held_out).mapInArrow(count, "label string, pair long, n long").groupBy("label", "pair").agg(F.sum("n").alias("n"))
     tables = {"plain": np.ones((128, 128)), "secret": transitions(random_strings()).reshape(128, 128) + 1.0}
     for row in counted.collect():  # at most two rows for each pair of ASCII characters
         tables[row.label][divmod(row.pair, 128)] += row.n
     logs = {k: np.log(t / t.sum(axis=1, keepdims=True)) for k, t in tables.items()}
-    return logs["secret"] - logs["plain"]
+    ratios = logs["secret"] - logs["plain"]
+
+    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, 0):
+            words = [m[0] for text in batch.column(0).to_pylist() for m in _outside(text, pattern_spans(text), IDENTIFIER)]
+            values, n = np.unique(np.ceil(word_ratios([w for w in words if ORDINARY.fullmatch(w)], ratios)), return_counts=True)
+            yield pa.record_batch([values, n], ["ratio", "n"])
+
+    judged = some.where(held_out).mapInArrow(judge, "ratio double, n long").groupBy("ratio").agg(F.sum("n").alias("n"))
+    rows = sorted(judged.where(F.col("ratio") >= LEAST_RATIO).collect(), reverse=True)
+    spare = MISTAKEN * (judged.agg(F.sum("n")).first()[0] or 0)
+    for row in rows:
+        spare -= row.n
+        if spare < 0:
+            return Model(ratios, row.ratio + 1)
+    return Model(ratios, LEAST_RATIO)
 
 
-def looks_random(word: str, ratios: np.ndarray, threshold: float) -> bool:
-    codes = np.frombuffer(f"\0{word}\0".encode("ascii"), np.uint8)
-    return float(ratios[codes[:-1], codes[1:]].sum()) >= threshold
+def word_ratios(words: list[str], ratios: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratio of each word."""
+    if not words:
+        return np.empty(0)
+    codes = np.frombuffer(("\0" + "\0".join(words) + "\0").encode("ascii"), np.uint8)
+    return np.add.reduceat(ratios[codes[:-1], codes[1:]], np.flatnonzero(codes[:-1] == 0))
 
 
-def all_spans(text: str | None, ratios: np.ndarray, threshold: float) -> list[tuple[int, int, int]]:
+def all_spans(text: str | None, model: Model) -> list[tuple[int, int, int]]:
     """Every secret of a text as (start, kind's number, end), in that order."""
     if not text:
         return []
     spans = pattern_spans(text)
-    more = [(m.start(), 3, m.end()) for m in _outside(text, spans, MIXED) if looks_random(m[0], ratios, threshold)]
-    return sorted(spans + more)
+    words = [*_outside(text, spans, IDENTIFIER)]
+    random_ones = np.flatnonzero(word_ratios([m[0] for m in words], model.ratios) >= model.threshold)
+    return sorted(spans + [(words[k].start(), 3, words[k].end()) for k in random_ones])
 
 
-def find_secrets(spark: SparkSession, docs: DataFrame, ratios: np.ndarray, threshold: float = 12.0, id_col: str = "doc_id") -> DataFrame:
+def find_secrets(spark: SparkSession, docs: DataFrame, model: Model, id_col: str = "doc_id") -> DataFrame:
     """Secrets of each whole text: ``id_col`` and ``spans`` (kind, start, end).
 
     Positions count code points, the end is exclusive.  Spans are ordered by
     start, then by kind as in ``KINDS``; fixed patterns may overlap each other,
-    a ``random`` span overlaps nothing.  ``threshold`` is the log-likelihood
-    ratio from which a string counts as random: 12 asks for odds of about
-    160,000 to 1.  A null or empty text has no spans.  One row comes out per
-    row in; other columns are not read.
+    a ``random`` span overlaps nothing.  A null or empty text has no spans.  One
+    row comes out per row in; other columns are not read.
     """
-    shared = spark.sparkContext.broadcast(ratios)
+    shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         for batch in blocks(batches):
-            found = (all_spans(t, shared.value, threshold) for t in batch.column(1).to_pylist())
+            found = (all_spans(t, shared.value) for t in batch.column(1).to_pylist())
             rows = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans] for spans in found]
             yield pa.record_batch([batch.column(0), pa.array(rows, kind)], [id_col, "spans"])
 
     return docs.select(id_col, "text").mapInArrow(run, f"`{id_col}` {kind_of(docs, id_col)}, spans {SPANS}")
 
 
-def redact(spark: SparkSession, docs: DataFrame, ratios: np.ndarray, threshold: float = 12.0) -> DataFrame:
+def redact(spark: SparkSession, docs: DataFrame, model: Model) -> DataFrame:
     """The same rows and columns with each secret in ``text`` replaced by
     ``<secret>``; overlapping secrets become one mark."""
-    shared = spark.sparkContext.broadcast(ratios)
+    shared = spark.sparkContext.broadcast(model)
     at = docs.columns.index("text")
 
     def clean(text: str | None) -> str | None:
         out, done = [], 0
-        for a, _, b in all_spans(text, shared.value, threshold):
+        for a, _, b in all_spans(text, shared.value):
             if a >= done:
                 out += [text[done:a], "<secret>"]
             done = max(done, b)
