@@ -1,16 +1,18 @@
 """Licence notices in documents.
 
-A logistic regression over word pairs, trained on the templates below and on
+A logistic regression over word pairs, trained on the wordings below and on
 ordinary sentences, tells which family of licences a paragraph belongs to, or
 none.  A prediction counts when the paragraph also holds most of one of the
-family's templates.
+family's wordings.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,9 +33,33 @@ TEMPLATES = {
     ],
     "LGPL": ["licensed under the GNU Lesser General Public License", "under the terms of the GNU Lesser General Public License"],
     "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     "MPL": ["subject to the terms of the Mozilla Public License, v. 2.0"],
     "Public domain": ["dedicated to the public domain", "free and unencumbered software released into the public domain"],
 }
+#: Names that notices call a licence by.
+NAMES = {
+    "AGPL": ["the GNU Affero General Public License", "the GNU AGPL", "the AGPL"],
+    "Apache": ["the Apache License", "the Apache 2.0 License", "Apache 2.0"],
+    "Artistic": ["the Artistic License"],
+    "BSD": ["the BSD License", "a BSD style license", "the BSD 2 Clause", "the BSD 3 Clause", "the 2 Clause BSD License", "the 3 Clause BSD License"],
+    "Boost": ["the Boost Software License"],
+    "CC BY": ["CC BY", "a Creative Commons Attribution License", "the Creative Commons Attribution License"],
+    "CC BY-NC": ["CC BY-NC", "a Creative Commons Attribution-NonCommercial", "the Creative Commons Attribution-NonCommercial"],
+    "CC BY-ND": ["CC BY-ND", "a Creative Commons Attribution-NoDerivatives", "the Creative Commons Attribution-NoDerivatives"],
+    "CC BY-SA": ["CC BY-SA", "a Creative Commons Attribution-ShareAlike", "the Creative Commons Attribution-ShareAlike"],
+    "CDDL": ["the Common Development and Distribution License"],
+    "EPL": ["the Eclipse Public License"],
+    "EUPL": ["the European Union Public Licence"],
+    "GPL": ["the GNU General Public License", "the GNU GPL", "the GPL"],
+    "ISC": ["the ISC License"],
+    "LGPL": ["the GNU Lesser General Public License", "the GNU LGPL", "the LGPL"],
+    "MIT": ["the MIT License", "an MIT License"],
+    "MPL": ["the Mozilla Public License"],
+    "OFL": ["the SIL Open Font License"],
+    "Public domain": ["CC0", "the Unlicense"],
+    "zlib": ["the zlib License"],
+}
 #: Sentences about licences, terms and permissions that grant nothing.
 ORDINARY = [
     "All rights reserved",
@@ -49,6 +75,10 @@ ORDINARY = [
     "A copy of this letter is sent to the office",
 ]
 UNKNOWN = "none"
+WORDINGS = {
+    family: TEMPLATES.get(family, []) + [f"under {start}{name}" for name in NAMES.get(family, []) for start in ("", "the terms of ")]
+    for family in sorted({*TEMPLATES, *NAMES})
+}
 CONTAINED = 0.8
 
 
@@ -58,22 +88,22 @@ def word_pairs(text: Column | str) -> Column:
     return F.array_distinct(F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))))
 
 
-def train(spark: SparkSession) -> tuple[list[str], list[float], DataFrame]:
-    """Fits the classifier; returns its families, their intercepts, and the
-    weights: one row for each word pair of the templates, with a weight per
-    family and whether each template has the pair.
+def train(spark: SparkSession) -> tuple[list[str], list[float], DataFrame, DataFrame]:
+    """Fits the classifier; returns its families, their intercepts, the numbers
+    of the wordings' word pairs, and one row with each pair's ``weights`` (one
+    per family) and each wording's pairs (``wordings``).
 
-    Examples are the templates, whole and with words missing at either end,
-    and ordinary sentences.  Pairs outside the templates have no weight, so an
+    Examples are the wordings, whole and with words missing at either end,
+    and ordinary sentences.  Pairs outside the wordings have no weight, so an
     unrelated paragraph is judged by the intercepts alone."""
-    families = [UNKNOWN, *TEMPLATES]
+    families = [UNKNOWN, *WORDINGS]
     examples = [(0, text) for text in ORDINARY]
-    for label, texts in enumerate(TEMPLATES.values(), 1):
+    for label, texts in enumerate(WORDINGS.values(), 1):
         for words in map(str.split, texts):
             spare = len(words) // 5
             examples += [(label, " ".join(words[a : len(words) - b])) for a in range(spare + 1) for b in range(spare + 1)]
     rows = spark.createDataFrame(examples, "label int, text string").select("label", word_pairs("text").alias("pairs")).collect()
-    whole = [(f, t) for f, texts in TEMPLATES.items() for t in texts]
+    whole = [(f, t) for f, texts in WORDINGS.items() for t in texts]
     made = spark.createDataFrame([(k, t) for k, (_, t) in enumerate(whole)], "k int, text string")
     parts = {r.k: {p for p in r.pairs if p is not None} for r in made.select("k", word_pairs("text").alias("pairs")).collect()}
     vocabulary = {p: i for i, p in enumerate(sorted(set().union(*parts.values())))}
@@ -81,47 +111,72 @@ def train(spark: SparkSession) -> tuple[list[str], list[float], DataFrame]:
     def vector(pairs: list[int]):
         return Vectors.sparse(len(vocabulary), {vocabulary[p]: 1.0 for p in pairs if p in vocabulary})
 
-    schema = T.StructType([T.StructField("label", T.DoubleType()), T.StructField("features", VectorUDT())])
+    schema = T.StructType([T.StructField("label", T.DoubleType()), T.StructField("features", VectorUDT()), T.StructField("weight", T.DoubleType())])
     # Most paragraphs grant nothing: as many empty examples as there are others.
     data = [(float(r.label), vector(r.pairs)) for r in rows] + [(0.0, vector([]))] * len(rows)
-    model = LogisticRegression(family="multinomial", regParam=0.002, standardization=False, maxIter=60).fit(spark.createDataFrame(data, schema))
+    # Families with few wordings count as much as those with many.
+    counts = Counter(label for label, _ in data)
+    data = [(label, x, (len(WORDINGS) if label == 0 else 1) / counts[label]) for label, x in data]
+    model = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.0002, standardization=False, maxIter=60).fit(spark.createDataFrame(data, schema))
     table = model.coefficientMatrix.toArray().T.tolist()
-    weights = [(p, table[i], [int(p in parts[k]) for k in range(len(whole))]) for p, i in vocabulary.items()]
-    return families, model.interceptVector.toArray().tolist(), spark.createDataFrame(
-        weights, "pair long, weights array<double>, templates array<int>"
+    wordings = [[vocabulary[p] for p in parts[k]] for k in range(len(whole))]
+    numbers = spark.createDataFrame([*vocabulary.items()], "pair long, number int")
+    one_row = spark.createDataFrame([(table, wordings)], "weights array<array<double>>, wordings array<array<int>>")
+    return families, model.interceptVector.toArray().tolist(), numbers, one_row
+
+
+def paragraph_lines(text: str) -> Column:
+    """The lines with words of a text: number (``line``), the last line without
+    words before it (``block``), and its words with the first of the next line."""
+    lines = F.split(text, "\n")
+    empty = F.filter(F.transform(lines, lambda x, i: F.when(~x.rlike(r"[\p{L}\p{N}]"), i)), lambda i: i.isNotNull())
+    return F.transform(
+        lines,
+        lambda x, i: F.struct(
+            i.alias("line"),
+            F.coalesce(F.array_max(F.filter(empty, lambda e: e < i)), F.lit(-1)).alias("block"),
+            F.concat_ws(" ", x, F.regexp_extract(F.coalesce(F.get(lines, i + 1), F.lit("")), r"[\p{L}\p{N}]+", 0)).alias("words"),
+        ),
     )
 
 
 def find_licenses(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Licence notices: ``id_col``, ``paragraph`` (line number from 0),
-    ``family``, ``probability`` and ``contained`` (share of the closest
-    template's word pairs that the paragraph has).
-
-    A paragraph counts if a family is more likely than not and if it holds
-    ``CONTAINED`` of one of that family's templates.  Null and empty texts have
-    no notices.  Rows with equal ids and texts give one notice each time only
-    if their ids differ; other columns are not read.
+    """Licence notices: ``id_col``, ``paragraph`` (number of the line, from 0, where
+    the notice starts), ``family``, ``probability`` and ``contained`` (share of the
+    closest wording's word pairs that are there).
+
+    Single lines and whole paragraphs, which end at a line without words, are
+    judged; a paragraph adds the families that none of its lines shows alone.
+    One counts if a family is more likely than not and if it holds ``CONTAINED``
+    of one of that family's wordings.  Null and empty texts have no notices.
+    Rows with equal ids and texts give one notice each time only if their ids
+    differ; other columns are not read.
     """
-    families, intercepts, weights = train(spark)
-    sizes = weights.select(F.size("templates")).first()[0]
-    owners = [f for f, texts in TEMPLATES.items() for _ in texts]
-    lines = docs.select(id_col, F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    pairs = lines.select(id_col, "paragraph", F.explode(word_pairs("line")).alias("pair")).where("pair is not null")
-    # The weights have a row for each word pair of the fixed templates.
-    seen = pairs.join(F.broadcast(weights), "pair").dropDuplicates([id_col, "paragraph", "pair"])
-    totals = weights.agg(*(F.sum(F.col("templates")[k]) for k in range(sizes))).first()
-    sums = seen.groupBy(id_col, "paragraph").agg(
-        F.array(*(F.sum(F.col("weights")[k]) + b for k, b in enumerate(intercepts))).alias("logits"),
-        F.array(*(F.sum(F.col("templates")[k]) / float(totals[k]) for k in range(sizes))).alias("shares"),
+    families, intercepts, numbers, model = train(spark)
+    owners = [f for f, texts in WORDINGS.items() for _ in texts]
+    lines = docs.select(id_col, F.explode(paragraph_lines("text")).alias("l"))
+    pairs = lines.select(id_col, "l.block", "l.line", F.explode(word_pairs("l.words")).alias("pair")).where("pair is not null")
+    # One row for each word pair of the fixed wordings.
+    seen = pairs.join(F.broadcast(numbers), "pair")
+    units = seen.withColumn("unit", F.explode(F.array("line", F.lit(-1)))).groupBy(id_col, "block", "unit")
+    # Every wording has two pairs at least, and both are needed then.
+    units = units.agg(F.collect_set("number").alias("has"), F.min("line").alias("paragraph")).where(F.size("has") > 1)
+    start = F.array(*map(F.lit, intercepts))
+    judged = units.crossJoin(F.broadcast(model)).select(
+        id_col, "block", "unit", "paragraph",
+        F.aggregate("has", start, lambda sums, i: F.zip_with(sums, F.get("weights", i), lambda a, b: a + b)).alias("logits"),
+        F.transform("wordings", lambda w: F.size(F.array_intersect(w, "has")) / F.size(w)).alias("shares"),
     )
     top = F.array_max("logits")
     odds = F.aggregate(F.transform("logits", lambda x: F.exp(x - top)), F.lit(0.0), lambda a, b: a + b)
     names, of = F.array(*map(F.lit, families)), F.array(*map(F.lit, owners))
-    found = sums.withColumn("family", F.get(names, (F.array_position("logits", top) - 1).cast("int"))).withColumn("probability", 1 / odds)
+    found = judged.withColumn("family", F.get(names, (F.array_position("logits", top) - 1).cast("int"))).withColumn("probability", 1 / odds)
     own = F.zip_with("shares", of, lambda share, owner: F.when(owner == F.col("family"), share).otherwise(0.0))
     found = found.withColumn("contained", F.array_max(own))
     good = (F.col("family") != UNKNOWN) & (F.col("probability") > 0.5) & (F.col("contained") >= CONTAINED)
-    return found.where(good).select(id_col, "paragraph", "family", "probability", "contained")
+    alone = F.max(F.col("unit") >= 0).over(Window.partitionBy(id_col, "block", "family"))
+    found = found.where(good).withColumn("alone", alone).where((F.col("unit") >= 0) == F.col("alone"))
+    return found.select(id_col, "paragraph", "family", "probability", "contained")
 
 
 def license_report(spark: SparkSession, tables_dir: str) -> DataFrame:
