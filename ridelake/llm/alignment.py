@@ -16,9 +16,11 @@ so that a step is one array operation for all of them.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,10 @@ from ridelake.llm.pieces import MARK, ChunkTable
 from ridelake.llm.texts import blocks, kind_of, stored
 
 
+#: Tokens that a task holds in arrays at a time.
+BLOCK_TOKENS = 1 << 20
+
+
 def byte_letters() -> dict[str, int]:
     """The letter that byte-level vocabularies write for each byte: printable
     characters stand for themselves, all others for those from 256 on."""
@@ -37,16 +43,45 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-class TokenizerPair:
-    """Both tokenizers, with the bytes of all their tokens."""
+class WordTable:
+    """Ids of a byte-level vocabulary for distinct words, segmented on first use.
 
-    def __init__(self, byte_file: str, piece_file: str):
+    Such a vocabulary never joins a space with what is before it if something
+    else than white space follows.  So a text's ids are those of its words,
+    each with the space before it.  The table keeps the first ``max_words``
+    distinct words of up to ``max_chars`` characters; others are segmented
+    once per block of texts.  That bounds its memory and changes no id.
+    """
+
+    split = re.compile(r" (?=\S)").split
+
+    def __init__(self, byte_file: str, max_words: int = 200_000, max_chars: int = 60):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_file(byte_file)
-        self.a.encode_special_tokens = True  # their names within a text are plain text
-        letters, vocabulary = byte_letters(), self.a.get_vocab(with_added_tokens=False)
+        self.model = Tokenizer.from_file(byte_file)
+        self.model.encode_special_tokens = True  # their names within a text are plain text
+        self.max_words, self.max_chars = max_words, max_chars
+        self.words: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts as 32-bit numbers, each text after a space."""
+        parts = [self.split(t) for t in texts]
+        new = list(set(chain.from_iterable(parts)).difference(self.words))
+        found = self.model.encode_batch_fast([f" {w}" for w in new], add_special_tokens=False)
+        ids = {w: np.array(x.ids, np.int32).tobytes() for w, x in zip(new, found)}
+        room = max(0, self.max_words - len(self.words))
+        for w in list(islice((w for w in ids if len(w) <= self.max_chars), room)):
+            self.words[w] = ids.pop(w)
+        return [b"".join([self.words.get(w) or ids[w] for w in p]) for p in parts]
+
+
+class TokenizerPair:
+    """Both tokenizers, with the bytes of all their tokens."""
+
+    def __init__(self, byte_file: str, piece_file: str):
+        self.a = WordTable(byte_file)
+        letters, vocabulary = byte_letters(), self.a.model.get_vocab(with_added_tokens=False)
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, at in vocabulary.items():
             self.a_bytes[at] = bytes(letters[x] for x in token)
@@ -59,13 +94,12 @@ class TokenizerPair:
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of A and B for each text, both of the text after a space; none
         where the tokens' bytes aren't exactly those of the text."""
-        a = self.a.encode_batch_fast([f" {t or ''}" for t in texts], add_special_tokens=False)
-        for text, x, y in zip(texts, a, self.b.encode([t or "" for t in texts])):
-            x, y = x.ids, np.frombuffer(y, np.int32)[:-1]  # without the end id
+        filled = [t or "" for t in texts]
+        for text, x, y in zip(filled, self.a.encode(filled), self.b.encode(filled)):
+            x, y = np.frombuffer(x, np.int32), np.frombuffer(y, np.int32)[:-1]  # without the end id
             data = f" {text}".encode()
-            whole = text and b"".join(map(self.a_bytes.__getitem__, x)) == data
-            if whole and b"".join(map(self.b_bytes.__getitem__, y.tolist())) == data:
-                yield np.array(x, np.int32), y
+            if text and all(b"".join(map(t.__getitem__, ids.tolist())) == data for t, ids in ((self.a_bytes, x), (self.b_bytes, y))):
+                yield x, y
             else:
                 yield np.zeros(0, np.int32), np.zeros(0, np.int32)
 
@@ -122,6 +156,14 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_i
     return docs.select(id_col, "text").mapInArrow(run, f"`{id_col}` {kind_of(docs, id_col)}, {arrays}")
 
 
+def _parts(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The rows in blocks with about ``BLOCK_TOKENS`` entries in a list column."""
+    for batch in batches:
+        block = batch.column(column).offsets.to_numpy()[:-1] // BLOCK_TOKENS
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(batch)]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
 def links(aligned: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """For each row of ``align``: numbers of tokens (``n_a``, ``n_b``), the
     ids that end together, one of A and one of B for each group (``a_last``,
@@ -129,20 +171,20 @@ def links(aligned: DataFrame, id_col: str = "doc_id") -> DataFrame:
     groups' ids of A and of B.  Without tokens the digest is empty."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signs, written = 1 << 20, {}
-        for batch in batches:
+        written: list[str] = []
+        for batch in _parts(batches, 1):
             a, b, a_sizes, b_sizes = (batch.column(k).flatten().to_numpy() for k in range(1, 5))
             a_end, b_end = np.cumsum(a_sizes), np.cumsum(b_sizes)
             # Every id with the sign that follows it: "," within a side, "|" after A, ";" after B.
-            a_code, b_code = a.astype(np.int64), b.astype(np.int64)
-            a_code[a_end - 1] += signs
-            b_code[b_end - 1] += 2 * signs
-            codes = np.empty(len(a) + len(b), np.int64)
+            most = 1 + max(a.max(initial=0), b.max(initial=0), len(written) // 3 - 1)
+            if 3 * most > len(written):
+                written = [f"{k}{sign}" for sign in ",|;" for k in range(most)]
+            a_code, b_code = a.copy(), b.copy()
+            a_code[a_end - 1] += most
+            b_code[b_end - 1] += 2 * most
+            codes = np.empty(len(a) + len(b), np.int32)
             codes[np.arange(len(a)) + np.repeat(b_end - b_sizes, a_sizes)] = a_code
             codes[np.arange(len(b)) + np.repeat(a_end, b_sizes)] = b_code
-            for code in np.unique(codes).tolist():
-                if code not in written:
-                    written[code] = f"{code % signs}{',|;'[code // signs]}"
             n = [np.diff(batch.column(k).offsets.to_numpy()) for k in (1, 2, 3)]
             ends = np.cumsum([0, *(n[0] + n[1])])
             texts = ("".join(map(written.__getitem__, codes[x:y].tolist()))[:-1] for x, y in zip(ends, ends[1:]))
@@ -170,7 +212,7 @@ def count_links(linked: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     can't outgrow the bytes of both vocabularies, however large the corpus."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches, 0):
             yield pa.record_batch([*map(pa.array, np.unique(_pairs(batch, 0), return_counts=True))], ["pair", "n"])
 
     counts = linked.select("a_last", "b_last").mapInArrow(run, "pair long, n long")
@@ -190,7 +232,7 @@ def with_link_counts(spark: SparkSession, linked: DataFrame) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = shared.value
-        for batch in batches:
+        for batch in _parts(batches, len(kept)):
             ends = batch.column(len(kept)).offsets.to_numpy()
             at = np.searchsorted(pairs, _pairs(batch, len(kept)))
             sums = (np.concatenate([[0], np.cumsum(x[at])]) for x in (best.astype(np.int64), n))
