@@ -15,12 +15,12 @@ so that a step is one array operation for all of them.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from ridelake.llm.pieces import MARK, ChunkTable
 from ridelake.llm.texts import blocks, kind_of, stored
 
-
 #: Tokens that a task holds in arrays at a time.
 BLOCK_TOKENS = 1 << 20
 
@@ -43,49 +42,58 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-class WordTable:
-    """Ids of a byte-level vocabulary for distinct words, segmented on first use.
+class ByteTokenizer:
+    """The byte-level vocabulary of a ``tokenizers`` file, run by tiktoken.
 
-    Such a vocabulary never joins a space with what is before it if something
-    else than white space follows.  So a text's ids are those of its words,
-    each with the space before it.  The table keeps the first ``max_words``
-    distinct words of up to ``max_chars`` characters; others are segmented
-    once per block of texts.  That bounds its memory and changes no id.
+    tiktoken merges by rank, which is the same if the file lists its merges by
+    rising id.  It is several times faster and needs less memory.  Its pattern
+    fails on very long white space, so texts with that go to ``tokenizers``.
     """
 
-    split = re.compile(r" (?=\S)").split
-
-    def __init__(self, byte_file: str, max_words: int = 200_000, max_chars: int = 60):
+    #: How such vocabularies cut a text into words before merging bytes.
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    longest_gap = 100_000
+
+    def __init__(self, byte_file: str):
+        from tiktoken import Encoding
+
+        with open(byte_file, encoding="utf-8") as f:
+            rules = json.load(f)
+        letters, names = byte_letters(), rules["model"]["vocab"]
+        for token in rules["added_tokens"]:
+            names.pop(token["content"], None)  # within a text, such names are plain text
+        self.ranks = {bytes(map(letters.__getitem__, token)): at for token, at in names.items()}
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in rules["model"]["merges"])
+        merged = [names[x + y] for x, y in pairs]
+        if merged != sorted(merged) or any(bytes([b]) not in self.ranks for b in range(256)):
+            raise ValueError(f"{byte_file}: not a byte-level vocabulary with merges by rising id")
+        self.byte_file = byte_file
+        self.model = Encoding("bytes", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})
+        self.gap = re.compile(rf"\s{{{self.longest_gap}}}")
+
+    def encode(self, text: str) -> np.ndarray:
+        if len(text) > self.longest_gap and self.gap.search(text):
+            return self._encode_gaps(text)
+        return self.model.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
+
+    def _encode_gaps(self, text: str) -> np.ndarray:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
-        self.model = Tokenizer.from_file(byte_file)
-        self.model.encode_special_tokens = True  # their names within a text are plain text
-        self.max_words, self.max_chars = max_words, max_chars
-        self.words: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of whole texts as 32-bit numbers, each text after a space."""
-        parts = [self.split(t) for t in texts]
-        new = list(set(chain.from_iterable(parts)).difference(self.words))
-        found = self.model.encode_batch_fast([f" {w}" for w in new], add_special_tokens=False)
-        ids = {w: np.array(x.ids, np.int32).tobytes() for w, x in zip(new, found)}
-        room = max(0, self.max_words - len(self.words))
-        for w in list(islice((w for w in ids if len(w) <= self.max_chars), room)):
-            self.words[w] = ids.pop(w)
-        return [b"".join([self.words.get(w) or ids[w] for w in p]) for p in parts]
+        model = Tokenizer.from_file(self.byte_file)
+        model.encode_special_tokens = True
+        return np.array(model.encode(text, add_special_tokens=False).ids, np.int32)
 
 
 class TokenizerPair:
     """Both tokenizers, with the bytes of all their tokens."""
 
     def __init__(self, byte_file: str, piece_file: str):
-        self.a = WordTable(byte_file)
-        letters, vocabulary = byte_letters(), self.a.model.get_vocab(with_added_tokens=False)
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, at in vocabulary.items():
-            self.a_bytes[at] = bytes(letters[x] for x in token)
-        self.b = ChunkTable(piece_file)
+        self.a = ByteTokenizer(byte_file)
+        self.a_bytes = [b""] * (max(self.a.ranks.values()) + 1)
+        for token, at in self.a.ranks.items():
+            self.a_bytes[at] = token
+        self.b = ChunkTable(piece_file, max_chunks=100_000)
         model = self.b.model
         names = [(model.is_byte(i), model.id_to_piece(i)) for i in range(model.get_piece_size())]
         self.b_bytes = [bytes([int(x[1:-1], 16)]) if byte else x.replace(MARK, " ").encode() for byte, x in names]
@@ -93,13 +101,12 @@ class TokenizerPair:
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of A and B for each text, both of the text after a space; none
-        where the tokens' bytes aren't exactly those of the text."""
+        where B's bytes aren't exactly those of the text (A's always are)."""
         filled = [t or "" for t in texts]
-        for text, x, y in zip(filled, self.a.encode(filled), self.b.encode(filled)):
-            x, y = np.frombuffer(x, np.int32), np.frombuffer(y, np.int32)[:-1]  # without the end id
-            data = f" {text}".encode()
-            if text and all(b"".join(map(t.__getitem__, ids.tolist())) == data for t, ids in ((self.a_bytes, x), (self.b_bytes, y))):
-                yield x, y
+        for text, ids in zip(filled, self.b.encode(filled)):
+            ids = np.frombuffer(ids, np.int32)[:-1]  # without the end id
+            if text and b"".join(map(self.b_bytes.__getitem__, ids.tolist())) == f" {text}".encode():
+                yield self.a.encode(f" {text}"), ids
             else:
                 yield np.zeros(0, np.int32), np.zeros(0, np.int32)
 
@@ -128,6 +135,46 @@ def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(values.astype(np.int32)))
 
 
+def _aligned(batches: Iterable[pa.RecordBatch], byte_file: str, piece_file: str) -> Iterator[pa.RecordBatch]:
+    """Id, ``a_ids``, ``b_ids``, ``a_sizes`` and ``b_sizes`` for batches of id and text."""
+    pair = _pair(byte_file, piece_file)
+    for batch in blocks(batches):
+        sides = list(zip(*pair.encode(batch.column(1).to_pylist())))
+        a, b = map(np.concatenate, sides)
+        a_ends = np.cumsum(pair.a_sizes[a])
+        sizes = group_sizes(a_ends, np.cumsum(pair.b_sizes[b]))
+        # Texts end where groups do: count the groups that end within each.
+        tokens = np.cumsum([0, *map(len, sides[0])])
+        groups = np.diff(np.searchsorted(np.cumsum(sizes[0]), tokens, "right"))
+        columns = [_lists([len(x) for x in side], ids) for side, ids in zip(sides, (a, b))]
+        columns += [_lists(groups, x) for x in sizes]
+        yield pa.record_batch([batch.column(0), *columns], ["id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+
+
+def _linked(aligned: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What ``links`` returns, for batches of ``_aligned``."""
+    written: list[str] = []
+    for batch in aligned:
+        a, b, a_sizes, b_sizes = (batch.column(k).flatten().to_numpy() for k in range(1, 5))
+        a_end, b_end = np.cumsum(a_sizes), np.cumsum(b_sizes)
+        # Every id with the sign that follows it: "," within a side, "|" after A, ";" after B.
+        most = 1 + max(a.max(initial=0), b.max(initial=0), len(written) // 3 - 1)
+        if 3 * most > len(written):
+            written = [f"{k}{sign}" for sign in ",|;" for k in range(most)]
+        a_code, b_code = a.copy(), b.copy()
+        a_code[a_end - 1] += most
+        b_code[b_end - 1] += 2 * most
+        codes = np.empty(len(a) + len(b), np.int32)
+        codes[np.arange(len(a)) + np.repeat(b_end - b_sizes, a_sizes)] = a_code
+        codes[np.arange(len(b)) + np.repeat(a_end, b_sizes)] = b_code
+        n = [np.diff(batch.column(k).offsets.to_numpy()) for k in (1, 2, 3)]
+        ends = np.cumsum([0, *(n[0] + n[1])])
+        texts = ("".join(map(written.__getitem__, codes[x:y].tolist()))[:-1] for x, y in zip(ends, ends[1:]))
+        digests = [sha256(t.encode()).hexdigest() if t else "" for t in texts]
+        columns = [pa.array(n[0], pa.int64()), pa.array(n[1], pa.int64()), _lists(n[2], a[a_end - 1]), _lists(n[2], b[b_end - 1])]
+        yield pa.record_batch([batch.column(0), *columns, pa.array(digests, pa.string())], ["id", "n_a", "n_b", "a_last", "b_last", "groups_sha256"])
+
+
 def align(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_id") -> DataFrame:
     """Token groups of each whole text, as arrays of int: ``a_ids`` and
     ``b_ids`` in order, and each group's number of tokens in ``a_sizes`` and
@@ -137,23 +184,20 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_i
     a tokenizer can't give back byte by byte.  One row comes out per row in;
     other columns aren't read.
     """
+    arrays = ", ".join(f"{x} array<int>" for x in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
+    rows = docs.select(id_col, "text").mapInArrow(lambda x: _aligned(x, byte_file, piece_file), f"id {kind_of(docs, id_col)}, {arrays}")
+    return rows.withColumnRenamed("id", id_col)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = _pair(byte_file, piece_file)
-        for batch in blocks(batches):
-            sides = list(zip(*pair.encode(batch.column(1).to_pylist())))
-            a, b = map(np.concatenate, sides)
-            a_ends = np.cumsum(pair.a_sizes[a])
-            sizes = group_sizes(a_ends, np.cumsum(pair.b_sizes[b]))
-            # Texts end where groups do: count the groups that end within each.
-            tokens = np.cumsum([0, *map(len, sides[0])])
-            groups = np.diff(np.searchsorted(np.cumsum(sizes[0]), tokens, "right"))
-            columns = [_lists([len(x) for x in side], ids) for side, ids in zip(sides, (a, b))]
-            columns += [_lists(groups, x) for x in sizes]
-            yield pa.record_batch([batch.column(0), *columns], [id_col, "a_ids", "b_ids", "a_sizes", "b_sizes"])
 
-    arrays = ", ".join(f"{x} array<int>" for x in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
-    return docs.select(id_col, "text").mapInArrow(run, f"`{id_col}` {kind_of(docs, id_col)}, {arrays}")
+def links(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_id") -> DataFrame:
+    """For each text, from the groups that ``align`` gives: numbers of tokens
+    (``n_a``, ``n_b``), the ids that end together, one of A and one of B for
+    each group (``a_last``, ``b_last``), and ``groups_sha256``, a digest of
+    ``a1,a2|b1;a3|b2,b3``: the groups' ids of A and of B.  Without tokens the
+    digest is empty."""
+    columns = "n_a long, n_b long, a_last array<int>, b_last array<int>, groups_sha256 string"
+    rows = docs.select(id_col, "text").mapInArrow(lambda x: _linked(_aligned(x, byte_file, piece_file)), f"id {kind_of(docs, id_col)}, {columns}")
+    return rows.withColumnRenamed("id", id_col)
 
 
 def _parts(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
@@ -164,40 +208,6 @@ def _parts(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.Record
         yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
-def links(aligned: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """For each row of ``align``: numbers of tokens (``n_a``, ``n_b``), the
-    ids that end together, one of A and one of B for each group (``a_last``,
-    ``b_last``), and ``groups_sha256``, a digest of ``a1,a2|b1;a3|b2,b3``: the
-    groups' ids of A and of B.  Without tokens the digest is empty."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written: list[str] = []
-        for batch in _parts(batches, 1):
-            a, b, a_sizes, b_sizes = (batch.column(k).flatten().to_numpy() for k in range(1, 5))
-            a_end, b_end = np.cumsum(a_sizes), np.cumsum(b_sizes)
-            # Every id with the sign that follows it: "," within a side, "|" after A, ";" after B.
-            most = 1 + max(a.max(initial=0), b.max(initial=0), len(written) // 3 - 1)
-            if 3 * most > len(written):
-                written = [f"{k}{sign}" for sign in ",|;" for k in range(most)]
-            a_code, b_code = a.copy(), b.copy()
-            a_code[a_end - 1] += most
-            b_code[b_end - 1] += 2 * most
-            codes = np.empty(len(a) + len(b), np.int32)
-            codes[np.arange(len(a)) + np.repeat(b_end - b_sizes, a_sizes)] = a_code
-            codes[np.arange(len(b)) + np.repeat(a_end, b_sizes)] = b_code
-            n = [np.diff(batch.column(k).offsets.to_numpy()) for k in (1, 2, 3)]
-            ends = np.cumsum([0, *(n[0] + n[1])])
-            texts = ("".join(map(written.__getitem__, codes[x:y].tolist()))[:-1] for x, y in zip(ends, ends[1:]))
-            digests = [sha256(t.encode()).hexdigest() if t else "" for t in texts]
-            yield pa.record_batch(
-                [batch.column(0), pa.array(n[0], pa.int64()), pa.array(n[1], pa.int64()), _lists(n[2], a[a_end - 1]), _lists(n[2], b[b_end - 1]), pa.array(digests, pa.string())],
-                [id_col, "n_a", "n_b", "a_last", "b_last", "groups_sha256"],
-            )
-
-    columns = "n_a long, n_b long, a_last array<int>, b_last array<int>, groups_sha256 string"
-    return aligned.select(id_col, "a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(run, f"`{id_col}` {kind_of(aligned, id_col)}, {columns}")
-
-
 def _pairs(batch: pa.RecordBatch, first: int) -> np.ndarray:
     a, b = (batch.column(k).flatten().to_numpy().astype(np.int64) for k in (first, first + 1))
     return b << 32 | a
@@ -251,8 +261,8 @@ def alignment_report(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     the environment variable TOKENIZER_DIR names."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    aligned = align(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
-    linked = stored(links(aligned), "alignment")
+    linked = links(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    linked = stored(linked, "alignment")
     return with_link_counts(spark, linked).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )

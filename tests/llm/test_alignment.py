@@ -45,7 +45,7 @@ def test_links_equal_a_walk_over_common_ends(spark, texts):
     highest = defaultdict(int)
     for (_, b), n in counts.items():
         highest[b] = max(highest[b], n)
-    linked = alignment.links(alignment.align(table(spark, texts), *FILES))
+    linked = alignment.links(table(spark, texts), *FILES)
     got = {r.doc_id: r for r in alignment.with_link_counts(spark, linked).collect()}
     for k, text in enumerate(groups):
         links = [(a[-1], b[-1]) for a, b in text]
@@ -65,6 +65,25 @@ def test_tokens_give_back_the_text(spark):
         assert b"".join(pair.a_bytes[x] for x in a) == b"".join(pair.b_bytes[x] for x in b) == whole
 
 
+def test_byte_tokenizer_equals_its_file(texts):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(FILES[0])
+    plain.encode_special_tokens = True
+    own = alignment.ByteTokenizer(FILES[0])
+    every = "".join(f"a{x}b {x}1{x}  " for x in map(chr, range(0x3100)) if x.isprintable() or x.isspace())
+    tokens = [t.decode(errors="ignore") for t in own.ranks]
+    for text in [*filter(None, texts), every, *tokens, " " * 120_000 + "a"]:
+        assert own.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_groups_hold_all_tokens(spark, texts):
+    for row in alignment.align(table(spark, texts), *FILES).collect():
+        groups = plain_groups(texts[row.doc_id])
+        assert (row.a_ids, row.b_ids) == tuple([i for g in groups for i in g[side]] for side in (0, 1))
+        assert (row.a_sizes, row.b_sizes) == tuple([len(g[side]) for g in groups] for side in (0, 1))
+
+
 def test_long_chains_of_overlapping_tokens():
     # One side ends at all even places, the other at odd ones: a single group.
     even, odd = np.arange(2, 2001, 2), np.array([*range(1, 2000, 2), 2000])
@@ -72,5 +91,5 @@ def test_long_chains_of_overlapping_tokens():
 
 
 def test_no_documents(spark):
-    linked = alignment.links(alignment.align(table(spark, []), *FILES))
+    linked = alignment.links(table(spark, []), *FILES)
     assert alignment.with_link_counts(spark, linked).count() == 0
