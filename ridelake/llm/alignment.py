@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from ridelake.llm.pieces import MARK, ChunkTable
 from ridelake.llm.texts import blocks, kind_of, stored
 
-#: Tokens that a task holds in arrays at a time.
-BLOCK_TOKENS = 1 << 20
+#: Tokens that a task holds in arrays at a time, and bytes of text.
+BLOCK_TOKENS, BLOCK_BYTES = 1 << 20, 1 << 18
 
 
 def byte_letters() -> dict[str, int]:
@@ -138,7 +138,7 @@ def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.ListArray:
 def _aligned(batches: Iterable[pa.RecordBatch], byte_file: str, piece_file: str) -> Iterator[pa.RecordBatch]:
     """Id, ``a_ids``, ``b_ids``, ``a_sizes`` and ``b_sizes`` for batches of id and text."""
     pair = _pair(byte_file, piece_file)
-    for batch in blocks(batches):
+    for batch in blocks(batches, size=BLOCK_BYTES):
         sides = list(zip(*pair.encode(batch.column(1).to_pylist())))
         a, b = map(np.concatenate, sides)
         a_ends = np.cumsum(pair.a_sizes[a])
