@@ -1,147 +1,20 @@
-"""Fetching delivered CSV files and scanning them into raw tables.
+"""Scanning landing folders of delivered CSV files into raw rows.
 
-Downloads run on executors: a table of URLs is spread over tasks and each
-task streams its files to shared storage, so the driver never holds a
-file's body.  Files are then scanned with Spark's CSV reader, one scan per
-header layout, and combined by column name.
+Files are read as numbered lines, so that a row keeps its place in its file
+however the file is split for reading, and parsed by header name.
 """
 
 from __future__ import annotations
 
-import hashlib
-import io
-import urllib.error
-import urllib.request
-from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ridelake.functions.parsing import utc_date
-from ridelake.operators.cleaning import audit_time
 from ridelake.sinks.lineage import cut_lineage
 from ridelake.sources.feeds import parse_deliveries
 from ridelake.spec import RIDERSHIP, RidershipSpec
 
-FETCH_SCHEMA = StructType(
-    [
-        StructField("url", StringType()),
-        StructField("path", StringType()),
-        StructField("n_bytes", LongType()),
-        StructField("error", StringType()),
-    ]
-)
-
-
-def landing_name(url: str) -> str:
-    """File name of a delivery in the landing folder: a hash of its URL, so a
-    retried or recomputed task writes the same file."""
-    return hashlib.sha1(url.encode()).hexdigest() + ".csv"
-
-
-def _fetch_partition(landing_dir: str, timeout: float, opener: Callable | None):
-    import pyarrow.fs as pafs
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, root = pafs.FileSystem.from_uri(landing_dir)
-        fs.create_dir(root, recursive=True)
-        open_url = opener or (lambda u, t: urllib.request.urlopen(u, timeout=t))
-        for b in batches:
-            out = []
-            for url in b["url"]:
-                final = f"{root.rstrip('/')}/{landing_name(url)}"
-                tmp = final + ".part"
-                try:
-                    n = 0
-                    with open_url(url, timeout) as resp, fs.open_output_stream(tmp) as sink:
-                        while True:
-                            chunk = resp.read(1 << 20)
-                            if not chunk:
-                                break
-                            sink.write(chunk)
-                            n += len(chunk)
-                    fs.move(tmp, final)
-                    err = None if n > 0 else "empty body"
-                    out.append((url, final, n, err))
-                except (urllib.error.URLError, OSError, ValueError) as e:
-                    out.append((url, None, None, f"{type(e).__name__}: {e}"))
-            yield pd.DataFrame(out, columns=["url", "path", "n_bytes", "error"])
-
-    return run
-
-
-def fetch_sources(manifest: DataFrame, landing_dir: str, timeout: float = 120.0,
-                  opener: Callable | None = None) -> DataFrame:
-    """Download every ``url`` of ``manifest`` into ``landing_dir`` (a folder
-    on storage all executors share) and report ``(url, path, n_bytes,
-    error)``.  Each file is written under a temporary name and renamed into
-    place, so a repeated task never leaves a partial file behind."""
-    urls = manifest.select("url").distinct()
-    return urls.mapInPandas(_fetch_partition(landing_dir, timeout, opener), FETCH_SCHEMA)
-
-
-def raise_on_errors(fetched: DataFrame) -> None:
-    """Fail the ingestion when any delivery could not be fetched."""
-    bad = fetched.where(F.col("error").isNotNull()).limit(20).collect()
-    if bad:
-        raise RuntimeError("fetch failed: " + "; ".join(f"{r['url']}: {r['error']}" for r in bad))
-
-
-def scan_csv_raw(spark: SparkSession, paths: Sequence[str], sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
-    """Read CSV files with a header, every column as text.
-
-    Headers are checked against the first file's (``enforceSchema`` off),
-    so files whose columns differ in order fail instead of silently
-    swapping values; scan each header layout on its own."""
-    return spark.read.csv(
-        list(paths), header=True, inferSchema=False, enforceSchema=False, sep=sep, encoding=encoding,
-        quote='"', escape='"', mode="PERMISSIVE",
-    )
-
-
-def require_non_empty(df: DataFrame, what: str) -> DataFrame:
-    """Raise ``ValueError`` when ``df`` has no rows (an empty or header-only file)."""
-    if df.isEmpty():
-        raise ValueError(f"no data rows in {what}")
-    return df
-
-
-def add_lineage(df: DataFrame, source: str | Column | None = None, now: datetime | None = None,
-                spec: RidershipSpec = RIDERSHIP) -> DataFrame:
-    """Append the ingestion timestamp, the source and the ingestion date (UTC).
-
-    Without ``source`` each row is labelled with the file it was read from."""
-    src = F.col("_metadata.file_path") if source is None else (F.lit(source) if isinstance(source, str) else source)
-    ts = audit_time(now)
-    return df.withColumns(
-        {
-            spec.raw(spec.ingested_at): ts,
-            spec.raw(spec.source_url): src,
-            spec.raw(spec.ingestion_date): utc_date(ts),
-        }
-    )
-
-
-def union_evolving(*dfs: DataFrame) -> DataFrame:
-    """Union by column name, keeping repeats; a column missing from one side
-    is NULL there."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out
-
-
-def header_of(path: str, encoding: str = "utf-8") -> str:
-    """First line of a landed file (read on the driver: one line per file)."""
-    import pyarrow.fs as pafs
-
-    fs, p = pafs.FileSystem.from_uri(path)
-    with io.BufferedReader(fs.open_input_file(p)) as f:
-        return f.readline().decode(encoding, errors="replace").rstrip("\r\n").lstrip("\ufeff")
-
 
 def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of all files in ``folder``: ``name`` of the file, ``line_no`` from 1, ``text``.
@@ -173,37 +46,3 @@ def ingest_folder(spark: SparkSession, folder: str, files: DataFrame, now: datet
                           F.lit(None).cast("string").alias("error"))
     lines = cut_lineage(numbered_lines(spark, folder).withColumnRenamed("name", "file_id"))
     return parse_deliveries(listed, lines, now, spec)
-
-
-def ingest_raw(spark: SparkSession, fetched: DataFrame, separators: dict[str, str] | None = None,
-               now: datetime | None = None, encoding: str = "UTF-8") -> DataFrame:
-    """Landed CSV files -> raw rows with lineage, aligned by column name.
-
-    ``fetched`` is the result of :func:`fetch_sources`; any fetch error
-    fails the run.  Files are grouped by header layout and separator
-    (``separators`` maps URL to separator, default ``,``), each group is
-    scanned on its own and the groups are combined by name.  A file without
-    data rows raises ``ValueError`` naming it."""
-    fetched = cut_lineage(fetched)  # each file is downloaded once
-    raise_on_errors(fetched)
-    files = [(r["url"], r["path"]) for r in fetched.select("url", "path").collect()]
-    groups: dict[tuple[str, str], list[tuple[str, str]]] = {}
-    for url, path in files:
-        sep = (separators or {}).get(url, ",")
-        groups.setdefault((header_of(path, encoding), sep), []).append((url, path))
-    parts = []
-    for (_, sep), members in sorted(groups.items()):
-        names = spark.createDataFrame([(u, p.rstrip("/").rsplit("/", 1)[-1]) for u, p in members],
-                                      "_src_url string, _name string")
-        df = scan_csv_raw(spark, [p for _, p in members], sep=sep, encoding=encoding)
-        df = df.withColumn("_name", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1))
-        with_rows = {r["_name"] for r in df.groupBy("_name").count().collect()}
-        for u, p in members:
-            if p.rstrip("/").rsplit("/", 1)[-1] not in with_rows:
-                raise ValueError(f"no data rows in {u}")
-        # One row per landed file of this layout: bounded by the manifest, not the data.
-        df = df.join(F.broadcast(names), "_name").drop("_name")
-        parts.append(add_lineage(df, F.col("_src_url"), now).drop("_src_url"))
-    if not parts:
-        raise ValueError("no files to ingest")
-    return union_evolving(*parts)

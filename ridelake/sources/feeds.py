@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,18 @@ MAX_BROADCAST_FILES = 200_000
 REQUIRED_HEADER = ("LINHA", "DATA", "QTDE_PASSAGEIROS")
 
 
+def add_lineage(df: DataFrame, source: Column, now: datetime | None = None, spec: RidershipSpec = RIDERSHIP) -> DataFrame:
+    """Append the ingestion timestamp, the source and the ingestion date (UTC)."""
+    ts = audit_time(now)
+    return df.withColumns({spec.raw(spec.ingested_at): ts, spec.raw(spec.source_url): source, spec.raw(spec.ingestion_date): utc_date(ts)})
+
+
+def union_evolving(*dfs: DataFrame) -> DataFrame:
+    """Union by column name, keeping repeats; a column missing from one side
+    is NULL there."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
+
+
 def pending_deliveries(files: DataFrame, raw: DataFrame | None = None, spec: RidershipSpec = RIDERSHIP,
                        loaded_urls: DataFrame | None = None) -> DataFrame:
     """Manifest rows whose URL never appears in the raw table (or, when
@@ -247,14 +260,10 @@ def parse_deliveries(
     else:
         fields = parse_fields(F.col("text"), F.col("separator"), seps, width)
     parsed = body.withColumn("_f", fields)
-    ts = audit_time(now)
-    return parsed.select(
-        *[F.when(F.col(f"_i_{c}") > 0, F.try_element_at("_f", F.col(f"_i_{c}"))).alias(c) for c in cols],
-        ts.alias(spec.raw(spec.ingested_at)),
-        F.col("url").alias(spec.raw(spec.source_url)),
-        utc_date(ts).alias(spec.raw(spec.ingestion_date)),
-        F.col("line_no").cast(LongType()).alias(spec.raw(spec.line_no)),
-    )
+    values = [F.when(F.col(f"_i_{c}") > 0, F.try_element_at("_f", F.col(f"_i_{c}"))).alias(c) for c in cols]
+    line = spec.raw(spec.line_no)
+    rows = add_lineage(parsed.select(*values, F.col("url").alias("_url"), F.col("line_no").cast(LongType()).alias("_n")), F.col("_url"), now, spec)
+    return rows.withColumn(line, F.col("_n")).drop("_url", "_n")
 
 
 def ingest_pending(

@@ -13,8 +13,3 @@ FEED_ENDS = "feed_ends"
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a whole catalog table."""
-    return spark.table(name)

@@ -24,6 +24,7 @@ from ridelake.operators.modeling import group_stats
 from ridelake.sinks.lineage import cut_lineage
 from ridelake.sinks.loads import LoadLog, try_read
 from ridelake.sources import feeds
+from ridelake.sources.deliveries import load_fetched, stream_deliveries
 from ridelake.spec import RIDERSHIP, RidershipSpec
 from ridelake.streaming.sources import run_to_end
 
@@ -82,6 +83,29 @@ def incomplete_deliveries(files: DataFrame, ends: DataFrame, out_root: str) -> D
     return fetched if staged is None else fetched.join(complete_files(ends, staged), "file_id", "left_anti")
 
 
+def stream_urls(sources: DataFrame, manifest: str, out_root: str, checkpoint: str, now: datetime) -> None:
+    """Fetch the files that ``manifest`` announces and append each as raw rows once.
+
+    ``sources`` tells each file's ``separator`` by ``url``.  One micro-batch is
+    one load; when a restart replays a batch whose load is committed, nothing
+    is fetched again.  A file that failed is fetched again once it is announced
+    again."""
+    spark = sources.sparkSession
+    loads = LoadLog(spark, out_root)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        load_id, wanted, done = f"batch-{batch_id}", sources, loads.committed()
+        if done is not None:
+            if not done.where(F.col("load_id") == load_id).isEmpty():
+                return
+            wanted = sources.join(done.select("url"), "url", "left_anti")
+        load_fetched(wanted, cut_lineage(batch), loads, load_id, now)
+
+    q = (stream_deliveries(spark, manifest).writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    run_to_end(q)
+
+
 # ------------------------------------------------------------------ raw -> silver
 
 

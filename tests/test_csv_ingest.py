@@ -1,117 +1,111 @@
-"""Fetching and scanning delivered CSV files, with local file URLs (no server)."""
+"""Fetching deliveries from local file URLs (no server) and scanning them."""
 
+import logging
 import os
 import tempfile
-import urllib.error
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
-from ridelake.sources import csv_files
+from ridelake.sinks.loads import LoadLog
+from ridelake.sources import csv_files, deliveries, feeds
 from ridelake.sources.tables import read_table
+from ridelake.streaming.jobs import stream_urls
 from tests.conftest import data_dir
 
 NOW = datetime(2025, 7, 8, 2, 0, tzinfo=timezone.utc)
 
 
 def write(path: str, text: str) -> str:
-    with open(path, "w", encoding="utf-8") as f:
+    with open(path, "w", encoding="utf-8", newline="") as f:
         f.write(text)
     return "file://" + path
 
 
-def test_fetch_lands_files_and_reports_errors(spark, scratch):
-    # The CSV payloads in this module are made up for the tests.
-    d = tempfile.mkdtemp(dir=scratch)
-    ok = write(os.path.join(d, "a.csv"), "linha;data;lotacao\nB52;2025-04-30;18\n")
-    empty = write(os.path.join(d, "empty.csv"), "")
-    missing = "file://" + os.path.join(d, "missing.csv")
-    manifest = spark.createDataFrame([(ok,), (empty,), (missing,)], "url string")
-    got = {r.url: r for r in csv_files.fetch_sources(manifest, os.path.join(d, "landing")).collect()}
-    assert got[ok].error is None and got[ok].n_bytes == len("linha;data;lotacao\nB52;2025-04-30;18\n")
-    assert os.path.basename(got[ok].path) == csv_files.landing_name(ok)
-    assert got[empty].error == "empty body"
-    assert got[missing].error is not None and got[missing].path is None
-    with pytest.raises(RuntimeError):
-        csv_files.raise_on_errors(csv_files.fetch_sources(manifest, os.path.join(d, "landing")))
-
-
-def test_fetch_with_a_stub_opener_propagates_http_errors(spark, scratch):
-    def opener(url, timeout):
-        raise urllib.error.HTTPError(url, 404, "Not Found", None, None)
-
-    manifest = spark.createDataFrame([("https://feed.invalid/x.csv",)], "url string")
-    rows = csv_files.fetch_sources(manifest, os.path.join(tempfile.mkdtemp(dir=scratch), "l"), opener=opener).collect()
-    assert "404" in rows[0].error
-
-
-def test_ingest_aligns_layouts_by_name(spark, scratch):
-    d = tempfile.mkdtemp(dir=scratch)
-    a = write(os.path.join(d, "a.csv"), "linha,data,qtde_passageiros\nL1,2024-01-01,10\n")
-    b = write(os.path.join(d, "b.csv"), "qtde_passageiros;linha;data;hora\n\"7\";L2;2024-01-02;08:00\n")
-    c = write(os.path.join(d, "c.csv"), "﻿linha,data,qtde_passageiros\nL3,2024-01-03,\"1,5\"\n")
-    manifest = spark.createDataFrame([(a,), (b,), (c,)], "url string")
-    fetched = csv_files.fetch_sources(manifest, os.path.join(d, "landing"))
-    raw = csv_files.ingest_raw(spark, fetched, separators={b: ";"}, now=NOW)
-    got = sorted((r.linha, r.data, r.qtde_passageiros, r.hora, r._source_url) for r in raw.collect())
-    assert got == [("L1", "2024-01-01", "10", None, a), ("L2", "2024-01-02", "7", "08:00", b),
-                   ("L3", "2024-01-03", "1,5", None, c)]
-    assert raw.select(F.col("_ingestion_date")).distinct().first()[0].isoformat() == "2025-07-08"
-
-
-def test_header_only_file_is_rejected_by_name(spark, scratch):
-    d = tempfile.mkdtemp(dir=scratch)
-    h = write(os.path.join(d, "h.csv"), "linha,data,qtde_passageiros\n")
-    fetched = csv_files.fetch_sources(spark.createDataFrame([(h,)], "url string"), os.path.join(d, "landing"))
-    with pytest.raises(ValueError, match="h.csv"):
-        csv_files.ingest_raw(spark, fetched, now=NOW)
-
-
-def test_scan_refuses_reordered_headers(spark, scratch):
-    d = tempfile.mkdtemp(dir=scratch)
-    write(os.path.join(d, "x.csv"), "a,b\n1,2\n")
-    write(os.path.join(d, "y.csv"), "b,a\n3,4\n")
-    with pytest.raises(Exception):
-        csv_files.scan_csv_raw(spark, [os.path.join(d, "x.csv"), os.path.join(d, "y.csv")]).collect()
+@pytest.fixture
+def published(spark, scratch, monkeypatch):
+    """Made-up deliveries: layouts that differ, an empty file, a header alone,
+    one without a required column and one that isn't there."""
+    monkeypatch.setattr(deliveries, "CHUNK_BYTES", 7)
+    folder = tempfile.mkdtemp(dir=scratch)
+    texts = {
+        "a": "linha,data,qtde_passageiros\nK1,2024-01-01,10\n\nK1,2024-01-01,10",
+        "b": "QTDE_PASSAGEIROS;Linha;data;hora\n\"7\";K2;2024-01-02;08:00\n",
+        "c": "\ufefflinha,data,qtde_passageiros\nK3 é,2024-01-03,\"1,5\"\n",
+        "empty": "", "header": "linha,data,qtde_passageiros\n", "short": "linha,data\nK4,2024-01-04\n",
+    }
+    rows = [(n, write(f"{folder}/{n}.csv", t), ";" if n == "b" else ",") for n, t in texts.items()]
+    rows.append(("gone", f"file://{folder}/gone.csv", ","))
+    return folder, spark.createDataFrame(rows, "url string, location string, separator string")
+
+
+WANT = [("a", 2, "K1", "10", None), ("a", 4, "K1", "10", None), ("b", 2, "K2", "7", "08:00"), ("c", 2, "K3 é", "1,5", None)]
+
+
+def values(rows):
+    return sorted((r._source_url, r._line_no, r.linha, r.qtde_passageiros, r.hora) for r in rows.collect())
+
+
+def test_urls_are_ingested_by_column_name(spark, published, caplog):
+    folder, sources = published
+    raw = read_table(spark, data_dir("sf0.001"), "ridership_raw").limit(0)
+    with caplog.at_level(logging.WARNING):
+        rows = deliveries.ingest_urls(spark, sources, raw, f"{folder}/raw", NOW)
+    assert values(rows) == WANT and rows.columns == raw.columns
+    assert {str(r._ingestion_date) for r in rows.collect()} == {"2025-07-08"}
+    for said in ("not fetched: gone", "no data row in empty", "no data row in header", "missing columns QTDE_PASSAGEIROS in short"):
+        assert said in caplog.text
+    assert [r.url for r in spark.read.parquet(f"{folder}/raw/_fetch_errors").collect()] == ["gone"]
+
+
+def test_later_runs_fetch_only_what_is_missing(spark, published):
+    folder, sources = published
+    raw = read_table(spark, data_dir("sf0.001"), "ridership_raw").limit(0)
+    deliveries.ingest_urls(spark, sources, raw, f"{folder}/raw", NOW)
+    # What is stored changes at its source, and the missing file appears.
+    write(f"{folder}/a.csv", "linha,data,qtde_passageiros\nK9,2024-01-01,99\n")
+    write(f"{folder}/gone.csv", "linha,data,qtde_passageiros\nK5,2024-01-05,5\n")
+    for _ in range(2):
+        rows = deliveries.ingest_urls(spark, sources, raw, f"{folder}/raw", NOW)
+        assert values(rows) == [*WANT, ("gone", 2, "K5", "5", None)]
+
+
+def test_a_run_stopped_before_its_commit_is_done_again(spark, published, monkeypatch):
+    folder, sources = published
+    raw = read_table(spark, data_dir("sf0.001"), "ridership_raw").limit(0)
+
+    def stop(self, rows, load_id, now):
+        rows.write.parquet(f"{self.rows_dir}/load_id={load_id}")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(LoadLog, "write_load", stop)
+        deliveries.ingest_urls(spark, sources, raw, f"{folder}/raw", NOW)
+    assert values(deliveries.ingest_urls(spark, sources, raw, f"{folder}/raw", NOW)) == WANT
+
+
+def test_announced_files_stream_in_once(spark, published):
+    folder, sources = published
+    raw = read_table(spark, data_dir("sf0.001"), "ridership_raw").limit(0)
+    for name, urls in (("01", ["a", "gone"]), ("02", ["a", "b", "c", "empty"]), ("03", [])):
+        deliveries.announce(sources.where(sources.url.isin(urls)), f"{folder}/manifest", name)
+        stream_urls(sources, f"{folder}/manifest", f"{folder}/raw", f"{folder}/checkpoint", NOW)
+    assert values(LoadLog(spark, f"{folder}/raw").appended_rows(raw)) == WANT
+    # A stream that lost its checkpoint takes the same batches again and fetches no stored one.
+    for name in "abc":
+        write(f"{folder}/{name}.csv", "linha,data,qtde_passageiros\nK9,2024-01-01,99\n")
+    stream_urls(sources, f"{folder}/manifest", f"{folder}/raw", f"{folder}/checkpoint2", NOW)
+    assert values(LoadLog(spark, f"{folder}/raw").appended_rows(raw)) == WANT
 
 
 def test_union_evolving_fills_missing_columns(spark):
     march = spark.createDataFrame([("B52", "18")], "linha string, lotacao string")
     april = spark.createDataFrame([("diesel", "B60")], "motor string, linha string")
-    rows = csv_files.union_evolving(march, april).select("linha", "lotacao", "motor").collect()
+    rows = feeds.union_evolving(march, april).select("linha", "lotacao", "motor").collect()
     assert {tuple(r) for r in rows} == {("B52", "18", None), ("B60", None, "diesel")}
 
 
-def test_require_non_empty(spark):
-    with pytest.raises(ValueError):
-        csv_files.require_non_empty(spark.range(0), "nothing")
-
-
-def test_round_trip_of_delivered_lines(spark, scratch):
-    """Lines of a delivery written back as a file and scanned give the same
-    fields as parsing the lines in place."""
-    from ridelake.sources import feeds
-
-    tables = data_dir("sf0.001")
-    files, lines = read_table(spark, tables, "feed_files"), read_table(spark, tables, "feed_lines")
-    fid, sep = [(r.file_id, r.separator) for r in files.where("http_status = 200 AND separator IS NOT NULL").collect()
-                if lines.where(F.col("file_id") == r.file_id).count() > 1][0]
-    text = "\n".join(r.text for r in lines.where(F.col("file_id") == fid).orderBy("line_no").collect()) + "\n"
-    d = tempfile.mkdtemp(dir=scratch)
-    url = write(os.path.join(d, "delivery.csv"), text)
-    fetched = csv_files.fetch_sources(spark.createDataFrame([(url,)], "url string"), os.path.join(d, "landing"))
-    scanned = csv_files.ingest_raw(spark, fetched, separators={url: sep}, now=NOW)
-    parsed = feeds.parse_deliveries(files.where(F.col("file_id") == fid), lines, NOW)
-    cols = ["linha", "data", "hora", "qtde_passageiros"]
-    a = scanned.select(*[F.col(c) for c in cols])
-    b = parsed.select(*cols)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
 def test_header_without_separator_misses_every_required_column(spark):
-    from ridelake.sources import feeds
-
     # Made-up manifest and lines: a fetched file whose separator is unknown.
     files = spark.createDataFrame([(1, "u1", None, 200, None)], "file_id long, url string, separator string, http_status int, error string")
     lines = spark.createDataFrame([(1, 1, "LINHA,DATA,QTDE_PASSAGEIROS"), (1, 2, "A,2024-01-01,3")], "file_id long, line_no long, text string")
