@@ -17,8 +17,8 @@ from ridelake.spec import RIDERSHIP, RidershipSpec
 FACT_MEASURES = ("total_passageiros", "total_viagens", "media_passageiros_viagem", "min_passageiros", "max_passageiros")
 
 
-def group_stats(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
-    """Sum, row count, mean, min and max of ``measure`` per key.
+def group_stats(df: DataFrame, keys: Sequence[str], measure: str, *more: Column) -> DataFrame:
+    """Sum, row count, mean, min and max of ``measure`` per key, and ``more`` aggregates.
 
     One clean row is one trip, so the row count is the number of trips.
     Aggregation is partial on the map side, so hot keys are combined
@@ -31,6 +31,7 @@ def group_stats(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
         F.avg(m).alias("media_passageiros_viagem"),
         F.min(m).alias("min_passageiros"),
         F.max(m).alias("max_passageiros"),
+        *more,
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.operators.changes import current_raw_rows
@@ -49,30 +49,42 @@ def trip_fact(raw: DataFrame, spec: RidershipSpec = RIDERSHIP, now: datetime | N
     return add_audit_timestamp(out, spec.aggregated_at, now)
 
 
-def infer_depots(silver: DataFrame, spec: RidershipSpec = RIDERSHIP) -> DataFrame:
-    """The depot and operator of each vehicle in each month.
-
-    Routes that share a vehicle within an operator's folder and month, or are
-    linked by a chain of such pairs, form a depot, named by its smallest route.
-    A vehicle's operator is the folder with most of its trips, the smallest
-    one among equals; ``folder_ok`` is false if it also ran elsewhere than for
-    its operator over all months.
-    """
+def served_routes(silver: DataFrame, spec: RidershipSpec = RIDERSHIP) -> DataFrame:
+    """Trips (``n``) by vehicle, month, folder of the delivery and route; rows
+    without a date, vehicle or route are left out."""
     known = F.col(spec.date).isNotNull() & (F.col(spec.vehicle) != "") & (F.col(spec.route) != "")
-    served = silver.where(known).groupBy(
-        spec.vehicle,
-        F.trunc(spec.date, "month").alias("month"),
-        F.regexp_extract(spec.source_url, r"([^/]*)/[^/]*$", 1).alias("folder"),
-        spec.route,
+    return silver.where(known).groupBy(
+        spec.vehicle, F.trunc(spec.date, "month").alias("month"), delivery_folder(F.col(spec.source_url)).alias("folder"), spec.route
     ).agg(F.count(F.lit(1)).alias("n"))
-    served = cut_lineage(served)
+
+
+def delivery_folder(url: Column) -> Column:
+    """The path segment before the file name: the operator that delivered."""
+    return F.regexp_extract(url, r"([^/]*)/[^/]*$", 1)
+
+
+def route_depots(served: DataFrame, spec: RidershipSpec = RIDERSHIP) -> DataFrame:
+    """Depot of each route by ``folder`` and ``month``, and how many routes it has.
+
+    Routes that share a vehicle within a folder and month, or are linked by a
+    chain of such pairs, form a depot, named by its smallest route."""
     edges = served.select(F.struct("folder", "month", spec.vehicle).alias("by"), F.struct("folder", "month", spec.route).alias("node"))
     depots = min_label_components(edges, "node", "by")
     sizes = depots.groupBy("component").agg(F.count(F.lit(1)).alias("depot_routes"))
-    depots = depots.join(sizes, "component").select(
-        F.col("node.folder").alias("operator"), F.col("node.month").alias("month"), F.col(f"node.{spec.route}").alias("_route"),
-        F.col(f"component.{spec.route}").alias("depot"), "depot_routes",
+    return depots.join(sizes, "component").select(
+        "node.folder", "node.month", f"node.{spec.route}", F.col(f"component.{spec.route}").alias("depot"), "depot_routes"
     )
+
+
+def infer_depots(silver: DataFrame, spec: RidershipSpec = RIDERSHIP) -> DataFrame:
+    """The depot (see :func:`route_depots`) and operator of each vehicle in each month.
+
+    A vehicle's operator is the folder with most of its trips, the smallest
+    one among equals; ``folder_ok`` is false if it also ran elsewhere than for
+    its operator over all months.
+    """
+    served = cut_lineage(served_routes(silver, spec))
+    depots = route_depots(served, spec).withColumnsRenamed({"folder": "operator", spec.route: "_route"})
     in_folder = served.groupBy(spec.vehicle, "month", "folder").agg(F.sum("n").alias("n"), F.min(spec.route).alias("_route"))
     home = in_folder.groupBy(spec.vehicle, "folder").agg(F.sum("n").alias("n"))
     home = home.groupBy(spec.vehicle).agg(F.min(F.struct(-F.col("n"), "folder")).alias("_h"))
@@ -87,3 +99,32 @@ def infer_depots(silver: DataFrame, spec: RidershipSpec = RIDERSHIP) -> DataFram
         spec.vehicle, "month", "operator", "depot", "depot_routes", "trips", "home_operator", "foreign_trips",
         (F.col("foreign_trips") == 0).alias("folder_ok"),
     )
+
+
+def peak_vehicles(trips: DataFrame, max_gap_min: int = 90, spec: RidershipSpec = RIDERSHIP) -> DataFrame:
+    """Most vehicles that each operator had in service in one minute of a day.
+
+    A vehicle's departures less than ``max_gap_min`` minutes apart, or just as
+    many, are one shift, and it is in service from a shift's first departure to
+    its last.  Starts and ends of shifts are added up by minute before a running
+    sum follows them, so a day has as many rows as minutes, however many buses."""
+    known = F.col(spec.date).isNotNull() & F.col("departure_min").isNotNull() & (F.col(spec.vehicle) != "")
+    day = ["operator", spec.date]
+    times = trips.where(known).groupBy(
+        delivery_folder(F.col(spec.source_url)).alias("operator"), spec.date, spec.vehicle, "departure_min"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    of_vehicle = Window.partitionBy(*day, spec.vehicle).orderBy("departure_min")
+    pause = F.col("departure_min") - F.lag("departure_min").over(of_vehicle)
+    times = times.withColumn("_new", F.coalesce((pause > max_gap_min).cast("int"), F.lit(0)))
+    shifts = times.withColumn("_shift", F.sum("_new").over(of_vehicle)).groupBy(*day, spec.vehicle, "_shift").agg(
+        F.min("departure_min").alias("_from"), F.max("departure_min").alias("_to"), F.sum("n").alias("n")
+    )
+    start = F.struct(F.col("_from").alias("at"), F.lit(1).alias("change"), (F.col("_shift") == 0).cast("int").alias("vehicles"), "n")
+    end = F.struct((F.col("_to") + 1).alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("vehicles"), F.lit(0).cast("long").alias("n"))
+    minutes = shifts.select(*day, F.inline(F.array(start, end))).groupBy(*day, "at").agg(
+        *[F.sum(c).alias(c) for c in ("change", "vehicles", "n")]
+    )
+    minutes = minutes.withColumn("busy", F.sum("change").over(Window.partitionBy(*day).orderBy("at")))
+    return minutes.groupBy(*day).agg(
+        F.max(F.struct("busy", -F.col("at"))).alias("_peak"), F.sum("vehicles").alias("n_vehicles"), F.sum("n").alias("n_trips")
+    ).select(*day, F.col("_peak.busy").alias("peak_vehicles"), (-F.col("_peak.col2")).alias("peak_min"), "n_vehicles", "n_trips")

@@ -40,7 +40,7 @@ SELECT LINHA, DATA, departure_min, VEICULO, SENTIDO, QTDE_PASSAGEIROS, n_records
        """ + RUN_TIME_SQL + r""" AS _aggregated_at
 FROM ranked WHERE rn = 1"""
 
-VEHICLE_DEPOTS_SQL = "WITH RECURSIVE " + SILVER_CTE + r""",
+DEPOTS_CTE = r"""
 served AS (
   SELECT VEICULO AS v, CAST(date_trunc('month', DATA) AS DATE) AS month,
          regexp_extract(_SOURCE_URL, '([^/]*)/[^/]*$', 1) AS folder, LINHA AS r, count(*) AS n
@@ -51,7 +51,9 @@ starts AS (SELECT folder, month, a FROM pairs GROUP BY ALL HAVING min(b) = a),
 reach AS (
   SELECT folder, month, a, a AS b FROM starts
   UNION SELECT folder, month, x.a, p.b FROM reach x JOIN pairs p USING (folder, month) WHERE x.b = p.a),
-named AS (SELECT folder, month, b AS r, min(a) AS depot FROM reach GROUP BY ALL),
+named AS (SELECT folder, month, b AS r, min(a) AS depot FROM reach GROUP BY ALL)"""
+
+VEHICLE_DEPOTS_SQL = "WITH RECURSIVE " + SILVER_CTE + "," + DEPOTS_CTE + r""",
 depots AS (SELECT *, count(*) OVER (PARTITION BY folder, month, depot) AS depot_routes FROM named),
 in_folder AS (SELECT v, month, folder, min(r) AS r, sum(n) AS n FROM served GROUP BY ALL),
 home AS (SELECT v, folder AS home FROM (SELECT v, folder, sum(n) AS n FROM served GROUP BY ALL)
@@ -65,6 +67,20 @@ SELECT v AS VEICULO, month, folder AS operator, depot, depot_routes, CAST(trips
 FROM ranked JOIN depots USING (folder, month, r) WHERE rn = 1"""
 
 
+PEAK_VEHICLES_SQL = "WITH trips AS (" + TRIP_FACT_SQL + r"""),
+t AS (SELECT regexp_extract(_SOURCE_URL, '([^/]*)/[^/]*$', 1) AS operator, DATA, VEICULO, departure_min AS m
+      FROM trips WHERE DATA IS NOT NULL AND departure_min IS NOT NULL AND VEICULO <> ''),
+cut AS (SELECT *, CASE WHEN m - lag(m) OVER (PARTITION BY operator, DATA, VEICULO ORDER BY m) > 90 THEN 1 ELSE 0 END AS pause FROM t),
+numbered AS (SELECT *, sum(pause) OVER (PARTITION BY operator, DATA, VEICULO ORDER BY m) AS shift FROM cut),
+shifts AS (SELECT operator, DATA, VEICULO, shift, min(m) AS a, max(m) AS b FROM numbered GROUP BY ALL),
+busy AS (SELECT operator, DATA, minute, count(*) AS n
+         FROM (SELECT operator, DATA, unnest(range(a, b + 1)) AS minute FROM shifts) GROUP BY ALL),
+peak AS (SELECT * FROM busy QUALIFY row_number() OVER (PARTITION BY operator, DATA ORDER BY n DESC, minute) = 1),
+totals AS (SELECT operator, DATA, count(DISTINCT VEICULO) AS n_vehicles, count(*) AS n_trips FROM t GROUP BY ALL)
+SELECT operator, DATA, n AS peak_vehicles, CAST(minute AS INTEGER) AS peak_min, n_vehicles, n_trips
+FROM peak JOIN totals USING (operator, DATA)"""
+
+
 def build_trip_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replaces the stored trip fact (a partition per service date, sorted by
     route) and returns it: one row per actual trip, without double counts."""
@@ -80,3 +96,8 @@ def vehicle_depot_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Depot and operator of each vehicle and month, to check operator folders
     against vehicle numbers."""
     return trips.infer_depots(silver_rows(spark, tables_dir))
+
+
+def peak_vehicles_in_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most vehicles each operator had in service at once on each day, and when."""
+    return trips.peak_vehicles(trips.trip_fact(raw_rows(spark, tables_dir)))

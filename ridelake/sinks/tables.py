@@ -87,3 +87,35 @@ def write_clustered(
     else:
         w.save(path)
 
+
+
+def even_bounds(df: DataFrame, column: str, parts: int) -> list:
+    """Up to ``parts - 1`` values that cut the rows into even ranges of ``column``."""
+    ranges = df.where(F.col(column).isNotNull()).select(column).repartitionByRange(parts, column)
+    lows = ranges.groupBy(F.spark_partition_id()).agg(F.min(column).alias("low")).collect()
+    return sorted({r.low for r in lows})[1:]
+
+
+def write_grid(df: DataFrame, path: str, grid: Sequence[str], within: str, max_rows_per_file: int) -> None:
+    """Store one copy of ``df`` that serves lookups in several columns.
+
+    The ``grid`` columns are cut into even ranges, each cell of the grid is a
+    folder, and its files are sorted by ``within``.  With the same number of
+    ranges as a cell has files, a lookup in any of the columns reads about the
+    same small part of the table.  NULLs lie in the first range.  Files have at
+    most ``max_rows_per_file`` rows, and ``path`` must not be what ``df`` reads."""
+    if any(as_stored(f).startswith(as_stored(path)) for f in df.inputFiles()):
+        raise ValueError(f"{path} is being read; write to another folder")
+    files = df.count() / max_rows_per_file
+    parts = max(1, int(files ** (1 / (len(grid) + 1)) + 1e-9))
+    cell = F.lit(0)
+    for column in grid:
+        bounds = F.array(*map(F.lit, even_bounds(df, column, parts))) if parts > 1 else F.array()
+        value = F.col(column)
+        cell = cell * parts + F.size(F.filter(bounds, lambda low: low <= value))
+    write_clustered(df.withColumn("_cell", cell), path, ["_cell"], [within], max_rows_per_file=max_rows_per_file)
+
+
+def as_stored(path: str) -> str:
+    """``path`` without its scheme and slashes around it, for comparing places."""
+    return "/" + path.split(":", 1)[-1].strip("/") + "/"
