@@ -194,17 +194,45 @@ def test_incremental_daily_run_equals_full_rebuild(spark, scratch):
     assert third == second
 
 
-def test_replace_dates_keeps_undated_rows_when_rewriting_whole(spark, scratch):
-    from datetime import date
+def test_withdrawals_leave_every_layer_with_the_next_run(spark, scratch):
+    tables = data_dir("sf0.001")
+    raw = raw_rows(spark, tables)
+    files, lines = read_table(spark, tables, FEED_FILES), read_table(spark, tables, FEED_LINES)
+    root = tempfile.mkdtemp(dir=scratch)
+    lake.run_incremental(spark, raw, files.limit(0), lines, root, PREVIOUS_RUN_TIME)
+    silver_path = f"{root}/silver/ridership_clean_by_date"
+    before = file_stamps(silver_path)
+    url = raw.where("_source_url like '%2025-03%-v2.csv'").select(F.min("_source_url")).first()[0]
+    LoadLog(spark, f"{root}/bronze/ridership_raw").withdraw(url, RUN_TIME)
+    counts = {r.table_name: r.n_rows for r in lake.run_incremental(spark, raw, files.limit(0), lines, root, RUN_TIME).collect()}
+    want = refine(raw.where(F.col("_source_url") != url), RIDERSHIP, RUN_TIME)
+    columns = [c for c in lake.SILVER_COLUMNS if c != "_PROCESSED_AT"]
+    got = spark.read.parquet(silver_path).select(*columns)
+    assert got.exceptAll(want.select(*columns)).isEmpty() and want.select(*columns).exceptAll(got).isEmpty()
+    dims = {"dim_route": want.select("LINHA").distinct().count(), "dim_date": want.select("DATA").distinct().count()}
+    assert counts == {"bronze": raw.where(F.col("_source_url") != url).count(), "silver": want.count(),
+                      "fact": want.select("LINHA", "DATA").distinct().count(), **dims}
+    after = file_stamps(silver_path)
+    assert any(before[d] == after[d] for d in before) and any(before[d] != after[d] for d in before)
+
+
+def test_applying_delivery_changes_again_changes_nothing(spark, scratch):
+    from ridelake.plans import corrections
 
-    path = os.path.join(tempfile.mkdtemp(dir=scratch), "t")
-    rows = [(date(2025, 1, 1), 1), (date(2025, 1, 2), 2), (None, 3)]
-    spark.createDataFrame(rows, "DATA date, v int").write.partitionBy("DATA").parquet(path)
-    # 2025-01-02 loses its rows, so the table is rewritten whole.
-    lake._replace_dates(spark.createDataFrame([(date(2025, 1, 1), 10)], "DATA date, v int"), path,
-                        [date(2025, 1, 1), date(2025, 1, 2)])
-    got = sorted((r.v, r.DATA) for r in spark.read.parquet(path).collect())
-    assert got == [(3, None), (10, date(2025, 1, 1))]
+    tables = data_dir("sf0.001")
+    raw = raw_rows(spark, tables)
+    root = tempfile.mkdtemp(dir=scratch)
+    loads = LoadLog(spark, f"{root}/bronze")
+    corrections.store_state(raw, root, PREVIOUS_RUN_TIME)
+    assert not corrections.apply_changes(spark, loads, raw, root, RUN_TIME).isEmpty()
+    before = file_stamps(f"{root}/fact")
+    assert corrections.apply_changes(spark, loads, raw, root, RUN_TIME).isEmpty() and file_stamps(f"{root}/fact") == before
+    # With its correction withdrawn, a first version counts again.
+    url = raw.where("_source_url like '%-v2.csv'").select(F.min("_source_url")).first()[0]
+    loads.withdraw(url, RUN_TIME)
+    corrections.apply_changes(spark, loads, raw, root, RUN_TIME)
+    files = {r.url for r in spark.read.parquet(f"{root}/_counted_files").collect()}
+    assert url not in files and url.replace("-v2.csv", ".csv") in files
 
 
 def test_a_date_that_loses_all_rows_ends_up_empty(spark, scratch):
