@@ -75,10 +75,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     words = docs.select("doc_id", word_hashes("text").alias("words"))
     hits = join_small(seeds(words, "doc_id", sorted({m for n in lengths for m in MASKS[n]})), probes, ["seed"])
     hits = cut_lineage(hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word")).distinct())
-    beside = join_small(docs.select("doc_id", "text"), hits, ["doc_id"])
-    beside = beside.withColumn("words", word_hashes("text")).drop("text")
+    # A document's words are hashed once, for all its hits; each takes along those around it.
+    sizes = items.select("item_id", F.size("words").alias("n"))
+    hits = hits.join(sizes, "item_id").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "first_word", "n")).alias("hits"))
+    beside = join_small(docs.select("doc_id", "text"), cut_lineage(hits), ["doc_id"])
+    beside = beside.select("doc_id", "hits", F.explode(F.array(word_hashes("text"))).alias("words"))
+    around = lambda h: F.slice("words", F.greatest(h.first_word, F.lit(0)) + 1, F.greatest(h.n + F.least(h.first_word, F.lit(0)), F.lit(0)))
+    beside = beside.select("doc_id", F.inline(F.transform("hits", lambda h: F.struct(h.item_id, h.first_word, around(h).alias("part")))))
     beside = beside.join(items.select("item_id", F.col("words").alias("item")), "item_id")
-    same = F.transform("item", lambda w, k: F.coalesce((F.get("words", F.col("first_word") + k) == w).cast("int"), F.lit(0)))
+    before = F.least(F.col("first_word"), F.lit(0))  # places of the item before the document's start
+    same = F.transform("item", lambda w, k: F.coalesce((F.get("part", k + before) == w).cast("int"), F.lit(0)))
     compared = beside.select(
         "doc_id", "item_id", "first_word", same.alias("same"), F.least(F.size("item"), F.lit(WINDOW)).alias("compared")
     )

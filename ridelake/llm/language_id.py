@@ -32,16 +32,18 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, per_language: int, max_chars: int) -> DataFrame:
-    """At most ``per_language`` labelled texts of each language, the ones with
-    the smallest hashes, so the same rows give the same sample."""
+    """At most ``per_language`` different labelled texts of each language, the ones
+    with the smallest hashes, so the same rows give the same sample and copies
+    don't fill it."""
     rows = labelled.where(F.col("lang").isNotNull() & F.length("text").between(1, max_chars)).select(
         "lang", "text", F.xxhash64("text").alias("_h")
     )
-    sizes = rows.groupBy("lang").count()
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("_h").alias("count"))
     # Thins out large languages first; the window then cuts exactly.
     share = F.least(F.lit(1.0), F.lit(2.0 * per_language) / F.col("count"))
     thin = rows.join(F.broadcast(sizes), "lang").where(F.pmod("_h", F.lit(1_000_000)) < share * 1_000_000)
-    first = Window.partitionBy("lang").orderBy("_h", "text")
+    thin = thin.dropDuplicates(["lang", "_h"])
+    first = Window.partitionBy("lang").orderBy("_h")
     return thin.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= per_language).select("lang", "text")
 
 
