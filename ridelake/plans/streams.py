@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType
 from ridelake.operators.quality import with_drop_rate
 from ridelake.plans.common import RUN_TIME, lake_root
 from ridelake.plans.ingest import ingest_sql
+from ridelake.plans.lake import SILVER_COLUMNS
 from ridelake.plans.layers import RUN_TIME_SQL
 from ridelake.sinks.loads import LoadLog
 from ridelake.sources.tables import FEED_ENDS, FEED_FILES, RAW_TABLE, read_table
@@ -111,7 +112,7 @@ def _stream_silver(spark: SparkSession, tables_dir: str) -> str:
 
 def stream_raw_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows refined from the raw stream with a seven-day dedup window."""
-    return spark.read.parquet(_stream_silver(spark, tables_dir))
+    return jobs.read_batches(spark, _stream_silver(spark, tables_dir)).select(*SILVER_COLUMNS)
 
 
 def stream_daily_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,10 +158,11 @@ def stream_hourly_window_counts(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        jobs.upsert_partitioned(batch, f"{root}/table", ["window_start", "LINHA"], "_day")
+        jobs.upsert_partitioned(batch, f"{root}/table", ["window_start", "LINHA"], "_day", batch_id)
 
     q = (windows.writeStream.outputMode("update").foreachBatch(per_batch)
          .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
-    jobs.run_to_end(q)
+    if late := jobs.run_to_end(q):
+        log.warning("%s late route-hours came after the watermark and are not counted", late)
     return spark.read.parquet(f"{root}/table").select("window_start", "window_end", "LINHA",
                                                     F.col("trips").cast(LongType()), F.col("passengers").cast(LongType()))

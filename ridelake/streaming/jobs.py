@@ -9,20 +9,20 @@ micro-batch, only what that batch determines.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import and_
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType
 
 from ridelake.functions.parsing import departure_seconds, iso_date
 from ridelake.operators.cleaning import normalize_column_names, validate_and_type
 from ridelake.operators.modeling import group_stats
 from ridelake.sinks.lineage import cut_lineage
 from ridelake.sinks.loads import LoadLog, try_read
+from ridelake.sinks.tables import write_clustered
 from ridelake.sources import feeds
 from ridelake.sources.deliveries import load_fetched, stream_deliveries
 from ridelake.spec import RIDERSHIP, RidershipSpec
@@ -47,20 +47,23 @@ def complete_files(ends: DataFrame, lines: DataFrame) -> DataFrame:
 def stream_ingest(lines: DataFrame, files: DataFrame, ends: DataFrame, out_root: str, checkpoint: str, now: datetime) -> None:
     """Parse streamed delivery lines into raw rows, appending each delivery once.
 
-    Lines land in a staging table under ``out_root``, one folder per
+    Lines land in a staging table under ``out_root``, one folder per file and
     micro-batch, so a delivery may arrive over any number of batches and in
-    any order.  A batch that completes deliveries (see
-    :func:`complete_files`) parses them whole from the staged lines and
-    appends them as one load, which the load log commits.  A batch replayed
-    after a restart rewrites its own folder and its own load."""
+    any order, and a batch reads back only the files that it has lines of.  A
+    batch that completes deliveries (see :func:`complete_files`) parses them
+    whole from the staged lines and appends them as one load, which the load
+    log commits.  A batch replayed after a restart rewrites its own folders and
+    its own load."""
     spark = lines.sparkSession
     log = LoadLog(spark, out_root)
     staging = f"{out_root.rstrip('/')}/_staged_lines"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staging}/batch={batch_id}")
-        touched = spark.read.parquet(f"{staging}/batch={batch_id}").select("file_id").distinct()
-        staged = spark.read.parquet(staging).drop("batch").join(touched, "file_id", "left_semi")
+        (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_id", "batch").parquet(staging))
+        if (staged := staged_with(spark, staging, batch_id)) is None:
+            return
+        touched = staged.select("file_id").distinct()
         complete = complete_files(ends.join(touched, "file_id", "left_semi"), staged)
         lid = LoadLog.load_id([f"batch-{batch_id}"], now)
         todo = files.join(complete, "file_id", "left_semi")
@@ -75,10 +78,24 @@ def stream_ingest(lines: DataFrame, files: DataFrame, ends: DataFrame, out_root:
     run_to_end(q)
 
 
+def read_staged(spark: SparkSession, staging: str) -> DataFrame | None:
+    """Staged lines with the ``batch`` that brought them."""
+    return try_read(spark, staging, "line_no long, text string, file_id long, batch long")
+
+
+def staged_with(spark: SparkSession, staging: str, batch_id: int) -> DataFrame | None:
+    """All staged lines of the files that batch ``batch_id`` has lines of; those
+    of other files aren't read."""
+    if (staged := read_staged(spark, staging)) is None:
+        return None
+    touched = staged.where(F.col("batch") == batch_id).select("file_id").distinct()
+    return staged.drop("batch").join(feeds.per_file(touched, touched.count()), "file_id", "left_semi")
+
+
 def incomplete_deliveries(files: DataFrame, ends: DataFrame, out_root: str) -> DataFrame:
     """Fetched files (``file_id``, ``url``) that :func:`stream_ingest` still waits
     for: lines are missing, or the end-of-file marker is."""
-    staged = try_read(files.sparkSession, f"{out_root.rstrip('/')}/_staged_lines")
+    staged = read_staged(files.sparkSession, f"{out_root.rstrip('/')}/_staged_lines")
     fetched = feeds.fetched_files(files).select("file_id", "url")
     return fetched if staged is None else fetched.join(complete_files(ends, staged), "file_id", "left_anti")
 
@@ -109,124 +126,96 @@ def stream_urls(sources: DataFrame, manifest: str, out_root: str, checkpoint: st
 # ------------------------------------------------------------------ raw -> silver
 
 
-def _key_text(pdf: pd.DataFrame) -> pd.Series:
-    """One string per raw key, NULL kept distinct from the empty string."""
-    parts = []
-    for c in RAW_KEY:
-        v = pdf[c]
-        parts.append(v.isna().map({True: "1", False: "0"}) + v.fillna(""))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out + "\x1f" + p
-    return out
+def first_of_window(rows: DataFrame, kept: DataFrame | None, window: timedelta = DEDUP_WINDOW) -> DataFrame:
+    """``rows`` without those that repeat a raw key within ``window`` of load time.
+
+    ``kept`` holds keys kept before (``key``, ``kept_us``).  In order of load
+    time, a row stays if no row of its key was kept at most ``window`` away.
+    Loads that arrive late are judged by the same rule.  Of equal load times the
+    first source and line stays.  Rows are first reduced to one per key and
+    load, so a key with many rows costs no more than its number of loads."""
+    span = int(window.total_seconds() * 1_000_000)
+    load, order = "_ingestion_timestamp", ["_source_url", "_line_no"]
+    rest = [c for c in rows.columns if c not in (*RAW_KEY, load, *order)]
+    firsts = rows.groupBy(F.struct(*RAW_KEY).alias("key"), load).agg(F.min(F.struct(*order, *rest)).alias("row"))
+    loads = firsts.groupBy("key").agg(
+        F.array_sort(F.collect_list(F.struct(F.unix_micros(load).alias("us"), load, "row"))).alias("loads")
+    )
+    if kept is None:
+        free = F.col("loads")
+    else:
+        loads = loads.join(kept.groupBy("key").agg(F.collect_set("kept_us").alias("earlier")), "key", "left")
+        earlier = F.coalesce("earlier", F.array().cast("array<bigint>"))
+        free = F.filter("loads", lambda x: ~F.exists(earlier, lambda k: F.abs(k - x["us"]) <= span))
+    apart = F.aggregate(
+        free, F.slice("loads", 1, 0),
+        lambda stay, x: F.when(F.coalesce(x["us"] - F.get(stay, F.size(stay) - 1)["us"] > span, F.lit(True)), F.array_append(stay, x)).otherwise(stay),
+    )
+    return loads.select("key", F.explode(apart).alias("x")).select("key.*", f"x.{load}", "x.row.*").select(*rows.columns)
 
 
-def _dedup_buckets(window_us: int):
-    """Dedup of one hash bucket of raw keys per micro-batch.
+def stream_to_silver(raw: DataFrame, out_path: str, checkpoint: str, now: datetime, window: timedelta = DEDUP_WINDOW,
+                     spec: RidershipSpec = RIDERSHIP) -> None:
+    """Append streamed silver rows to the table at ``out_path`` (read it with
+    :func:`read_batches`): the first of each raw key within ``window`` of load
+    time, then the refinement's later steps.
 
-    The state of a bucket maps each key to the load time of its last kept
-    row.  Rows of one key and load time collapse to the first by (source,
-    line) chunk by chunk, so memory follows distinct (key, load time)
-    pairs, not rows.  A row is kept unless its key's last kept row lies at
-    most ``window_us`` before it; entries the watermark has passed by more
-    than the window are dropped."""
+    Keys of kept rows are stored by load day beside the table.  A batch reads
+    only the days within ``window`` of its own loads, so older keys cost nothing.
+    They are written after the batch's rows and so tell that a batch is done; a
+    batch replayed after a restart is skipped or written again in its place."""
+    spark = raw.sparkSession
+    keys_path = f"{out_path.rstrip('/')}_kept_keys"
+    keys_schema = "key struct<" + ", ".join(f"{c}: string" for c in RAW_KEY) + ">, kept_us long, batch long, day date"
 
-    def run(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        if try_read(spark, f"{keys_path}/batch={batch_id}") is not None:
             return
-        last: dict[str, int] = {}
-        if state.exists:
-            last = dict(zip(state.get[0], state.get[1]))
-        cand = None
-        order = ["_k", "_ts_us", "_source_url", "_line_no"]
-        for b in batches:
-            b = b.assign(_k=_key_text(b)).sort_values(order).drop_duplicates(["_k", "_ts_us"])
-            cand = b if cand is None else pd.concat([cand, b]).sort_values(order).drop_duplicates(["_k", "_ts_us"])
-        kept_idx = []
-        if cand is not None:
-            keys = cand["_k"].to_numpy()
-            ts = cand["_ts_us"].to_numpy()
-            for i in range(len(cand)):
-                k, t = keys[i], int(ts[i])
-                prev = last.get(k)
-                if prev is None or t - prev > window_us:
-                    kept_idx.append(i)
-                    last[k] = t
-        horizon = state.getCurrentWatermarkMs() * 1000 - window_us
-        last = {k: t for k, t in last.items() if t >= horizon}
-        if last:
-            state.update((list(last.keys()), list(last.values())))
-            state.setTimeoutTimestamp((max(last.values()) + window_us) // 1000 + 1)
-        elif state.exists:
-            state.remove()
-        if kept_idx:
-            yield cand.iloc[kept_idx].drop(columns=["_k"])
-
-    return run
-
-
-DEDUP_BUCKETS = 256
-
-
-def stream_dedup(raw: DataFrame, window: timedelta = DEDUP_WINDOW, n_buckets: int = DEDUP_BUCKETS) -> DataFrame:
-    """Streamed raw rows without duplicates of a key kept within ``window``
-    of load time; older state is forgotten through the watermark.
-
-    Keys are grouped into ``n_buckets`` hash buckets, so the per-group cost
-    of the stateful operator is paid per bucket, not per key.  A bucket's
-    state holds the keys seen within the window; size ``n_buckets`` to about
-    the number of keys loaded per window divided by 20 000, so each
-    bucket's state stays near a megabyte."""
-    window_us = int(window.total_seconds() * 1_000_000)
-    ts = "_ingestion_timestamp"
-    with_us = (raw.withColumn("_ts_us", F.unix_micros(ts))
-               .withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in RAW_KEY]), F.lit(n_buckets)))
-               .withWatermark(ts, f"{int(window.total_seconds())} seconds"))
-    out_schema = StructType([*raw.schema.fields, StructField("_ts_us", LongType()), StructField("_bucket", LongType())])
-    state_schema = StructType([StructField("keys", ArrayType(StringType())), StructField("last_kept_us", ArrayType(LongType()))])
-    kept = with_us.groupBy("_bucket").applyInPandasWithState(
-        _dedup_buckets(window_us), out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return kept.drop("_ts_us", "_bucket")
-
-
-def stream_refine(raw: DataFrame, now: datetime, spec: RidershipSpec = RIDERSHIP,
-                  n_buckets: int = DEDUP_BUCKETS) -> DataFrame:
-    """Streamed silver rows: windowed dedup, then the refinement's later steps."""
-    return validate_and_type(normalize_column_names(stream_dedup(raw, n_buckets=n_buckets)), spec, now)
+        first, last = batch.agg(F.min("_ingestion_date"), F.max("_ingestion_date")).first()
+        kept = None
+        if first is not None and (kept := try_read(spark, keys_path, keys_schema)) is not None:
+            near = timedelta(days=window.days + 2)
+            kept = kept.where(F.col("day").between(first - near, last + near) & (F.col("batch") != batch_id))
+        rows = cut_lineage(first_of_window(batch, kept, window))
+        silver = validate_and_type(normalize_column_names(rows), spec, now)
+        silver.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        keys = rows.select(F.struct(*RAW_KEY).alias("key"), F.unix_micros("_ingestion_timestamp").alias("kept_us"), F.col("_ingestion_date").alias("day"))
+        keys.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{keys_path}/batch={batch_id}")
+
+    watched = raw.withWatermark("_ingestion_timestamp", f"{int(window.total_seconds())} seconds")
+    q = (watched.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    run_to_end(q)
 
 
-def stream_to_silver(raw: DataFrame, out_path: str, checkpoint: str, now: datetime,
-                     n_buckets: int = DEDUP_BUCKETS) -> None:
-    """Append streamed silver rows to the table at ``out_path``."""
-    q = (stream_refine(raw, now, n_buckets=n_buckets).writeStream.format("parquet").option("path", out_path)
-         .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
-    run_to_end(q)
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """A table that a stream stores batch by batch."""
+    return spark.read.parquet(path).drop("batch")
 
 
 # ------------------------------------------------------------------ silver -> fact
 
 
-def upsert_partitioned(batch: DataFrame, path: str, keys: list[str], partition: str) -> None:
+def upsert_partitioned(batch: DataFrame, path: str, keys: list[str], partition: str, batch_id: int) -> None:
     """Replace the rows of ``keys`` present in ``batch`` in the table at
-    ``path``, rewriting only the partitions the batch touches."""
+    ``path``, rewriting only the partitions the batch touches.
+
+    The new partitions are stored beside the table before they replace the old
+    ones.  A batch that is replayed because it stopped in between uses them, since
+    the old ones may be gone."""
     spark = batch.sparkSession
-    stored = try_read(spark, path)
-    if stored is not None:
-        touched = batch.select(partition).distinct()
-        kept = stored.join(touched, stored[partition].eqNullSafe(touched[partition]), "left_semi")
-        cond = None
-        for k in keys:
-            e = kept[k].eqNullSafe(batch[k])
-            cond = e if cond is None else cond & e
-        kept = kept.join(batch.select(*keys), cond, "left_anti").select(*batch.columns)
-        # Materialise before the overwrite replaces the files being read.
-        merged = cut_lineage(batch.unionByName(kept))
-    else:
-        merged = batch
-    (merged.repartition(partition).sortWithinPartitions(partition, *keys).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
+    ready, ready_for = f"{path.rstrip('/')}_next", f"{path.rstrip('/')}_next_batch"
+    known = try_read(spark, ready_for)
+    if known is None or known.first()["batch_id"] != batch_id:
+        stored, merged = try_read(spark, path), batch
+        if stored is not None:
+            touched = batch.select(partition).distinct()
+            kept = stored.join(touched, stored[partition].eqNullSafe(touched[partition]), "left_semi")
+            same = reduce(and_, (kept[k].eqNullSafe(batch[k]) for k in keys))
+            merged = batch.unionByName(kept.join(batch.select(*keys), same, "left_anti").select(*batch.columns))
+        merged.write.mode("overwrite").parquet(ready)
+        spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite").parquet(ready_for)
+    write_clustered(spark.read.parquet(ready), path, [partition], keys, dynamic=True)
 
 
 def stream_fact(silver: DataFrame, out_path: str, checkpoint: str, spec: RidershipSpec = RIDERSHIP) -> None:
@@ -240,7 +229,7 @@ def stream_fact(silver: DataFrame, out_path: str, checkpoint: str, spec: Ridersh
     agg = group_stats(silver, [spec.route, spec.date], spec.count)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitioned(batch, out_path, [spec.route, spec.date], spec.date)
+        upsert_partitioned(batch, out_path, [spec.route, spec.date], spec.date, batch_id)
 
     q = (agg.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -257,7 +246,7 @@ def stream_quality(raw: DataFrame, silver: DataFrame, out_path: str, checkpoint:
     ).withColumnRenamed("_d", "_ingestion_date")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitioned(batch, out_path, ["_ingestion_date"], "_ingestion_date")
+        upsert_partitioned(batch, out_path, ["_ingestion_date"], "_ingestion_date", batch_id)
 
     q = (agg.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())

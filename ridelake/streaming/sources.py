@@ -25,8 +25,12 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     return reader.parquet(path)
 
 
-def run_to_end(query) -> None:
-    """Wait for an ``availableNow`` query and surface its failure."""
+def run_to_end(query) -> int:
+    """Wait for an ``availableNow`` query and surface its failure.
+
+    Returns how many rows its stateful operators dropped as later than the
+    watermark, as far as the query's recent progress tells."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return sum(state.numRowsDroppedByWatermark for progress in query.recentProgress for state in progress.stateOperators)

@@ -3,10 +3,13 @@ depend on batch boundaries, and a restart from the checkpoint must neither
 lose nor repeat rows."""
 
 import os
+import random
 import tempfile
+from datetime import datetime, timedelta
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from ridelake.plans.common import RUN_TIME
@@ -14,6 +17,7 @@ from ridelake.plans.ingest import ingest_sql
 from ridelake.plans.streams import STREAM_FACT_SQL, STREAM_SILVER_SQL
 from ridelake.sinks.loads import LoadLog
 from ridelake.sources.tables import read_table
+from ridelake.spec import RIDERSHIP
 from ridelake.streaming import jobs
 from ridelake.streaming.sources import table_stream
 from tests.conftest import data_dir
@@ -56,10 +60,10 @@ def test_silver_stream_over_batches_and_restart(spark, scratch):
         pq.write_table(t, os.path.join(landed, f"part-{i:04d}.parquet"))
     con.close()
     jobs.stream_to_silver(table_stream(spark, os.path.join(work, "in"), "ridership_raw", 1), out, cp, RUN_TIME)
-    assert_same(spark.read.parquet(out), tables, STREAM_SILVER_SQL)
+    assert_same(jobs.read_batches(spark, out), tables, STREAM_SILVER_SQL)
     # Running again finds nothing new.
     jobs.stream_to_silver(table_stream(spark, os.path.join(work, "in"), "ridership_raw", 1), out, cp, RUN_TIME)
-    assert_same(spark.read.parquet(out), tables, STREAM_SILVER_SQL)
+    assert_same(jobs.read_batches(spark, out), tables, STREAM_SILVER_SQL)
 
     fact_out, fact_cp = os.path.join(work, "fact"), os.path.join(work, "fact_cp")
     silver = spark.readStream.schema(spark.read.parquet(out).schema).option("maxFilesPerTrigger", 1).parquet(out)
@@ -143,7 +147,7 @@ def test_a_file_that_arrives_in_parts_is_ingested_whole_and_once(spark, scratch)
 
 
 def test_hourly_windows_keep_a_second_operator_of_the_same_month(spark, scratch):
-    from datetime import date, timedelta
+    from datetime import date
 
     work = tempfile.mkdtemp(dir=scratch)
     schema, got = "LINHA string, DATA date, HORA string, QTDE_PASSAGEIROS int", {}
@@ -159,3 +163,72 @@ def test_hourly_windows_keep_a_second_operator_of_the_same_month(spark, scratch)
         jobs.run_to_end(out.writeStream.outputMode("update").foreachBatch(keep).option("checkpointLocation", f"{work}/cp")
                         .trigger(availableNow=True).start())
     assert len(got) == 60 and set(got.values()) == {1}
+
+
+def raw_trips(spark, rows):
+    """Made-up raw rows of (route, load time, line number)."""
+    values = [(r, "2025-03-01", "07:00", "5", *[None] * 5, at, "u", at.date(), line) for r, at, line in rows]
+    texts = ", ".join(f"{c} string" for c in RIDERSHIP.raw_text_columns)
+    return spark.createDataFrame(values, f"{texts}, _ingestion_timestamp timestamp, _source_url string, _ingestion_date date, _line_no long")
+
+
+def first_arrivals(rows, days=7):
+    """Row by row: what stays of (key, time, line) in the order given."""
+    kept = []
+    for key, at, line in rows:
+        if not any(k == key and abs(at - t) <= timedelta(days=days) for k, t, _ in kept):
+            kept.append((key, at, line))
+    return kept
+
+
+def test_dedup_window_equals_a_row_by_row_scan_and_keeps_late_loads(spark, scratch):
+    work = tempfile.mkdtemp(dir=scratch)
+    start, pick = datetime(2025, 3, 1, 2), random.Random(5)
+    # The last load is dated weeks before the others.
+    batches = [[(pick.choice(["R1", "R2", None]), start + timedelta(days=day + pick.randrange(9)), line) for line in range(12)]
+               for day in (30, 38, 49, 0)]
+    expected = []
+    for k, rows in enumerate(batches):
+        rows = sorted(((r, at, line + 100 * k) for r, at, line in rows), key=lambda x: x[1:])
+        expected += rows
+        raw_trips(spark, rows).coalesce(1).write.mode("append").parquet(f"{work}/in")
+        raw = spark.readStream.schema(raw_trips(spark, []).schema).parquet(f"{work}/in")
+        jobs.stream_to_silver(raw, f"{work}/out", f"{work}/cp", RUN_TIME)
+    kept = [(line, at) for r, at, line in first_arrivals(expected) if r is not None]
+    got = [(r._LINE_NO, r._INGESTION_TIMESTAMP) for r in jobs.read_batches(spark, f"{work}/out").collect()]
+    assert sorted(got) == sorted(kept) and any(at < start + timedelta(days=9) for _, at in got)
+
+
+def test_dedup_has_no_python_in_its_plan(spark):
+    rows = raw_trips(spark, [("R1", datetime(2025, 3, 1), 1)])
+    kept = rows.select(F.struct(*jobs.RAW_KEY).alias("key"), F.unix_micros("_ingestion_timestamp").alias("kept_us"))
+    plan = jobs.first_of_window(rows, kept)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
+
+
+def test_a_batch_stopped_while_replacing_partitions_loses_no_rows(spark, scratch, monkeypatch):
+    path = f"{tempfile.mkdtemp(dir=scratch)}/fact"
+    schema = "route string, day string, n int"
+    jobs.upsert_partitioned(spark.createDataFrame([("a", "d1", 1), ("b", "d1", 2), ("a", "d2", 3)], schema), path, ["route", "day"], "day", 0)
+    batch = spark.createDataFrame([("a", "d1", 9)], schema)
+
+    def stopped(rows, *args, **kwargs):
+        # The old partition is gone and the new one isn't there yet.
+        spark.createDataFrame([], "route string, n int").write.mode("overwrite").parquet(f"{path}/day=d1")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "write_clustered", stopped)
+        with pytest.raises(InterruptedError):
+            jobs.upsert_partitioned(batch, path, ["route", "day"], "day", 1)
+    jobs.upsert_partitioned(batch, path, ["route", "day"], "day", 1)
+    assert sorted(map(tuple, spark.read.parquet(path).select("route", "day", "n").collect())) == [("a", "d1", 9), ("a", "d2", 3), ("b", "d1", 2)]
+
+
+def test_a_batch_reads_only_the_staged_files_it_has_lines_of(spark, scratch):
+    staging = f"{tempfile.mkdtemp(dir=scratch)}/lines"
+    lines = spark.createDataFrame([(f, 1, "x", b) for b, f in enumerate([1, 2, 2, 3])], "file_id long, line_no long, text string, batch long")
+    lines.write.partitionBy("file_id", "batch").parquet(staging)
+    staged = jobs.staged_with(spark, staging, 2)
+    assert sorted((r.file_id, r.line_no) for r in staged.collect()) == [(2, 1), (2, 1)]
+    assert "dynamicpruning" in staged._jdf.queryExecution().executedPlan().toString()
