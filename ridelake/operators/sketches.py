@@ -59,3 +59,26 @@ def sample_rows(df: DataFrame, key: Sequence[str], fraction: float = 0.01, seed:
     copy = F.row_number().over(Window.partitionBy(*key).orderBy(F.xxhash64(*df.columns)))
     drawn = F.pmod(F.xxhash64(F.lit(seed), *key, "_copy"), F.lit(1 << 40)) < int(fraction * (1 << 40))
     return df.withColumn("_copy", copy).where(drawn).drop("_copy")
+
+
+def set_sketches(df: DataFrame, group: Sequence[str], col: str, lg_k: int = 12) -> DataFrame:
+    """A sketch of the distinct non-NULL values of ``col`` per group, to be stored.
+
+    Unlike distinct counts, these Theta sketches can be merged, intersected and
+    subtracted later without reading the rows again (``theta_union_agg``,
+    ``theta_intersection``, ``theta_difference``).  Sets of up to ``2 ** lg_k``
+    values are held exactly.  Beyond that a sketch keeps so many hashes, and the
+    relative standard error of its count is ``1 / sqrt(2 ** lg_k)``; that of an
+    intersection grows with the union's size over its own."""
+    return df.where(F.col(col).isNotNull()).groupBy(*group).agg(F.theta_sketch_agg(col, lg_k).alias("sketch"))
+
+
+def kept_members(sketches: DataFrame, group: str, month: str = "month") -> DataFrame:
+    """Size of each group's set by month (``members``), and how many of it were in
+    the group's set of the month before (``kept``), from ``set_sketches``."""
+    before = sketches.select(group, F.add_months(month, 1).alias(month), F.col("sketch").alias("_before"))
+    both = F.theta_sketch_estimate(F.theta_intersection("sketch", "_before"))
+    return sketches.join(before, [group, month], "left").select(
+        group, month, F.theta_sketch_estimate("sketch").alias("members"),
+        F.when(F.col("_before").isNull(), 0).otherwise(both).cast(LongType()).alias("kept"),
+    )

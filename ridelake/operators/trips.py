@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.operators import near
 from ridelake.operators.changes import current_raw_rows
 from ridelake.operators.cleaning import add_audit_timestamp, normalize_column_names, validate_and_type
 from ridelake.operators.graph import min_label_components
@@ -128,3 +129,46 @@ def peak_vehicles(trips: DataFrame, max_gap_min: int = 90, spec: RidershipSpec =
     return minutes.groupBy(*day).agg(
         F.max(F.struct("busy", -F.col("at"))).alias("_peak"), F.sum("vehicles").alias("n_vehicles"), F.sum("n").alias("n_trips")
     ).select(*day, F.col("_peak.busy").alias("peak_vehicles"), (-F.col("_peak.col2")).alias("peak_min"), "n_vehicles", "n_trips")
+
+
+def bunched_departures(trips: DataFrame, within_min: int = 2, spec: RidershipSpec = RIDERSHIP) -> DataFrame:
+    """Pairs of an operator's buses that left on one route and in one direction at
+    most ``within_min`` minutes apart: the first bus, and the one behind it.
+
+    Buses that leave in the same minute are in order of their numbers.  Trips
+    without a date, time, vehicle or direction are left out."""
+    on = ["operator", spec.route, spec.date, spec.direction]
+    known = F.col("departure_min").isNotNull() & (F.col(spec.vehicle) != "") & (F.col(spec.direction) != "")
+    rows = trips.where(known).select(
+        delivery_folder(F.col(spec.source_url)).alias("operator"), *on[1:], spec.vehicle, spec.count, F.col("departure_min").alias("start")
+    )
+    pairs = near.overlapping(rows.withColumn("end", F.col("start") + within_min), rows.withColumn("end", F.col("start")), on, width=15)
+    place = [F.struct(f"{side}.start", f"{side}.{spec.vehicle}") for side in ("left", "right")]
+    behind = (place[0] < place[1]) & (F.col(f"left.{spec.vehicle}") != F.col(f"right.{spec.vehicle}"))
+    return pairs.where(behind).select(
+        *[f"left.{c}" for c in on],
+        F.col("left.start").alias("departure_min"), f"left.{spec.vehicle}", F.col(f"left.{spec.count}").alias("passengers"),
+        (F.col("right.start") - F.col("left.start")).alias("minutes_behind"),
+        F.col(f"right.{spec.vehicle}").alias("next_vehicle"), F.col(f"right.{spec.count}").alias("next_passengers"),
+    )
+
+
+def mistyped_routes(silver: DataFrame, most_share: float = 0.01, spec: RidershipSpec = RIDERSHIP) -> DataFrame:
+    """Route codes that look like typing errors for another code.
+
+    ``LINHA`` is one character away from ``likely_route``, has at most
+    ``most_share`` of its trips, and vehicles of that route ran at least half of
+    its trips (``same_vehicle_trips``)."""
+    served = cut_lineage(silver.where(F.col(spec.route) != "").groupBy(spec.route, spec.vehicle).agg(F.count(F.lit(1)).alias("n")))
+    totals = served.groupBy(spec.route).agg(F.sum("n").alias("trips"))
+    pairs = near.one_edit_apart(totals, spec.route)
+    pairs = pairs.join(totals.withColumnRenamed(spec.route, "code"), "code")
+    pairs = pairs.join(totals.select(F.col(spec.route).alias("near"), F.col("trips").alias("likely_trips")), "near")
+    rare = pairs.where(F.col("trips") <= most_share * F.col("likely_trips"))
+    drove = served.where(F.col(spec.vehicle) != "")
+    shared = rare.join(drove.withColumnRenamed(spec.route, "code"), "code")
+    shared = shared.join(drove.select(F.col(spec.route).alias("near"), spec.vehicle), ["near", spec.vehicle])
+    found = shared.groupBy("code", "near", "trips", "likely_trips").agg(F.sum("n").alias("same_vehicle_trips"))
+    return found.where(F.col("same_vehicle_trips") * 2 >= F.col("trips")).select(
+        F.col("code").alias(spec.route), "trips", F.col("near").alias("likely_route"), "likely_trips", "same_vehicle_trips"
+    )

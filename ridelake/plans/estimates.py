@@ -8,9 +8,10 @@ them with exact answers within the stated error bounds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelake.operators import forecasting, graph, replay, sketches
-from ridelake.plans.common import fact_rows, raw_rows, silver_rows
+from ridelake.plans.common import fact_rows, lake_root, raw_rows, silver_rows
 from ridelake.plans.layers import FACT_CTE, SILVER_CTE
 from ridelake.spec import RIDERSHIP
 
@@ -95,6 +96,28 @@ SELECT *, CASE WHEN stddev > 0 THEN (total_passageiros - expected) / stddev END
                                         ELSE total_passageiros <> expected END, false) AS is_anomaly
 FROM h"""
 
+# Exact, as the estimates are for routes with up to 4096 vehicles.
+FLEET_TURNOVER_SQL = "WITH " + SILVER_CTE + r""",
+served AS (SELECT DISTINCT LINHA, CAST(date_trunc('month', DATA) AS DATE) AS month, VEICULO FROM silver
+           WHERE DATA IS NOT NULL AND VEICULO <> '' AND LINHA <> '')
+SELECT s.LINHA, s.month, count(*) AS vehicles, count(b.VEICULO) AS kept_vehicles
+FROM served s LEFT JOIN served b ON b.LINHA = s.LINHA AND b.VEICULO = s.VEICULO AND b.month = s.month - INTERVAL 1 MONTH
+GROUP BY ALL"""
+
+
+def fleet_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles that served each route in each month, and how many of them did so
+    the month before, from stored sketches.
+
+    The sketches stay in the lake, so that the fleets of any other routes and
+    months can be merged or compared without reading trips again."""
+    path = f"{lake_root(spark, tables_dir)}/gold/route_vehicle_sketches"
+    known = (F.col(RIDERSHIP.vehicle) != "") & (F.col(RIDERSHIP.route) != "") & F.col(RIDERSHIP.date).isNotNull()
+    served = silver_rows(spark, tables_dir).where(known).withColumn("month", F.trunc(RIDERSHIP.date, "month"))
+    sketches.set_sketches(served, [RIDERSHIP.route, "month"], RIDERSHIP.vehicle).write.mode("overwrite").parquet(path)
+    fleets = sketches.kept_members(spark.read.parquet(path), RIDERSHIP.route)
+    return fleets.withColumnsRenamed({"members": "vehicles", "kept": "kept_vehicles"})
+
 
 def ridership_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route-days whose passengers depart from the route's weekday history."""

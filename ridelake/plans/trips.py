@@ -80,6 +80,29 @@ totals AS (SELECT operator, DATA, count(DISTINCT VEICULO) AS n_vehicles, count(*
 SELECT operator, DATA, n AS peak_vehicles, CAST(minute AS INTEGER) AS peak_min, n_vehicles, n_trips
 FROM peak JOIN totals USING (operator, DATA)"""
 
+BUNCHED_DEPARTURES_SQL = "WITH trips AS (" + TRIP_FACT_SQL + r"""),
+t AS (SELECT regexp_extract(_SOURCE_URL, '([^/]*)/[^/]*$', 1) AS operator, * FROM trips
+      WHERE DATA IS NOT NULL AND departure_min IS NOT NULL AND VEICULO <> '' AND SENTIDO <> '')
+SELECT a.operator, a.LINHA, a.DATA, a.SENTIDO, a.departure_min, a.VEICULO, a.QTDE_PASSAGEIROS AS passengers,
+       b.departure_min - a.departure_min AS minutes_behind, b.VEICULO AS next_vehicle, b.QTDE_PASSAGEIROS AS next_passengers
+FROM t a JOIN t b ON a.operator = b.operator AND a.LINHA = b.LINHA AND a.DATA = b.DATA AND a.SENTIDO = b.SENTIDO
+ AND b.departure_min BETWEEN a.departure_min AND a.departure_min + 2 AND a.VEICULO <> b.VEICULO
+ AND (b.departure_min > a.departure_min OR b.VEICULO > a.VEICULO)"""
+
+MISTYPED_ROUTES_SQL = "WITH " + SILVER_CTE + r""",
+served AS (SELECT LINHA AS r, VEICULO AS v, count(*) AS n FROM silver WHERE LINHA <> '' GROUP BY ALL),
+totals AS (SELECT r, sum(n) AS trips FROM served GROUP BY r),
+pairs AS (SELECT a.r AS code, a.trips, b.r AS near, b.trips AS likely_trips FROM totals a JOIN totals b
+          ON a.r <> b.r AND abs(length(a.r) - length(b.r)) <= 1 AND a.trips <= 0.01 * b.trips
+          WHERE len(list_filter(range(1, greatest(length(a.r), length(b.r)) + 1), lambda i:
+            left(a.r, i - 1) || substring(a.r, i + 1) IN (b.r, left(b.r, i - 1) || substring(b.r, i + 1))
+            OR left(b.r, i - 1) || substring(b.r, i + 1) = a.r)) > 0)
+SELECT code AS LINHA, CAST(trips AS BIGINT) AS trips, near AS likely_route, CAST(likely_trips AS BIGINT) AS likely_trips,
+       CAST(sum(n) AS BIGINT) AS same_vehicle_trips
+FROM pairs p JOIN served s ON s.r = code
+WHERE v <> '' AND EXISTS (SELECT 1 FROM served o WHERE o.r = near AND o.v = s.v)
+GROUP BY ALL HAVING sum(n) * 2 >= trips"""
+
 
 def build_trip_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replaces the stored trip fact (a partition per service date, sorted by
@@ -101,3 +124,14 @@ def vehicle_depot_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
 def peak_vehicles_in_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most vehicles each operator had in service at once on each day, and when."""
     return trips.peak_vehicles(trips.trip_fact(raw_rows(spark, tables_dir)))
+
+
+def bunched_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buses that left right behind another one on their route, with the
+    passengers of both: where even spacing would spread the load."""
+    return trips.bunched_departures(trips.trip_fact(raw_rows(spark, tables_dir)))
+
+
+def mistyped_route_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rare route codes that are probably typing errors for another route."""
+    return trips.mistyped_routes(silver_rows(spark, tables_dir))
