@@ -125,7 +125,7 @@ def test_column_names_upper_cased_and_collisions_refused(spark):
 
 
 def test_missing_count_column_fails(spark):
-    raw = spark.createDataFrame([("1001", "2024-01-01", "150")], "linha string, data string, passageiros string")
+    raw = spark.createDataFrame([("mv51", "2025-04-09", "17:40")], "linha string, data string, hora string")
     with pytest.raises(Exception):
         refine(raw.withColumns({"_ingestion_timestamp": F.lit(1), "_source_url": F.lit("u"), "_line_no": F.lit(1)}),
                RIDERSHIP, NOW).collect()
