@@ -123,15 +123,18 @@ def _units(docs: DataFrame, id_col: str, numbers: DataFrame) -> DataFrame:
     return units.agg(F.collect_set("number").alias("has"), F.min("line").alias("line")).where(F.size("has") > 1)
 
 
-def calibrated(logits: np.ndarray, notices: np.ndarray) -> float:
-    """What to add to the first class's logits so that its mean probability is
-    the share of rows that are no ``notices``."""
+def calibrated(logits: np.ndarray, notices: np.ndarray, prior: float = 10.0) -> float:
+    """What to add to the first class's logits so that its probabilities add up to
+    the number of rows that are no ``notices``.
+
+    A few rows say little about that: the result stays near 0 until there are
+    many more than ``prior``."""
     others = np.log(np.exp(logits[:, 1:] - logits[:, 1:].max()).sum(axis=1)) + logits[:, 1:].max()
-    share, low, high = 1 - (notices.sum() + 0.5) / (len(notices) + 1), -30.0, 30.0
+    low, high = -30.0, 30.0
     for _ in range(50):
         middle = (low + high) / 2
-        mean = (1 / (1 + np.exp(np.clip(others - logits[:, 0] - middle, -700, 700)))).mean()
-        low, high = (middle, high) if mean < share else (low, middle)
+        expected = (1 / (1 + np.exp(np.clip(others - logits[:, 0] - middle, -700, 700)))).sum()
+        low, high = (middle, high) if expected + prior * middle < (~notices).sum() else (low, middle)
     return middle
 
 
