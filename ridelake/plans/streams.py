@@ -103,8 +103,10 @@ def stream_ingest_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return base if rows is None else rows
 
 
-def _stream_silver(spark: SparkSession, tables_dir: str) -> str:
-    root = _root(spark, tables_dir, "silver")
+def _stream_silver(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """Silver table streamed for ``job`` alone: jobs may run at the same time, and
+    two streams can't share a checkpoint."""
+    root = _root(spark, tables_dir, f"{job}/silver")
     raw = table_stream(spark, tables_dir, RAW_TABLE)
     jobs.stream_to_silver(raw, f"{root}/table", f"{root}/_checkpoint", RUN_TIME)
     return f"{root}/table"
@@ -112,12 +114,12 @@ def _stream_silver(spark: SparkSession, tables_dir: str) -> str:
 
 def stream_raw_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows refined from the raw stream with a seven-day dedup window."""
-    return jobs.read_batches(spark, _stream_silver(spark, tables_dir)).select(*SILVER_COLUMNS)
+    return jobs.read_batches(spark, _stream_silver(spark, tables_dir, "refine")).select(*SILVER_COLUMNS)
 
 
 def stream_daily_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route-by-day fact kept current from the streamed silver rows."""
-    silver_path = _stream_silver(spark, tables_dir)
+    silver_path = _stream_silver(spark, tables_dir, "fact")
     root = _root(spark, tables_dir, "fact")
     silver = spark.readStream.schema(spark.read.parquet(silver_path).schema).parquet(silver_path)
     jobs.stream_fact(silver, f"{root}/table", f"{root}/_checkpoint")
@@ -128,7 +130,7 @@ def stream_daily_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in, kept and dropped per load date from the streamed refinement."""
-    silver_path = _stream_silver(spark, tables_dir)
+    silver_path = _stream_silver(spark, tables_dir, "quality")
     root = _root(spark, tables_dir, "quality")
     raw = table_stream(spark, tables_dir, RAW_TABLE)
     silver = spark.readStream.schema(spark.read.parquet(silver_path).schema).parquet(silver_path)
@@ -149,7 +151,7 @@ def stream_late_trip_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_hourly_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips and passengers per route in one-hour event-time windows."""
-    silver_path = _stream_silver(spark, tables_dir)
+    silver_path = _stream_silver(spark, tables_dir, "hourly")
     root = _root(spark, tables_dir, "hourly")
     silver = spark.readStream.schema(spark.read.parquet(silver_path).schema).parquet(silver_path)
     windows = jobs.hourly_windows(silver).select(

@@ -5,6 +5,7 @@ lose nor repeat rows."""
 import os
 import random
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import duckdb
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ridelake.plans.common import RUN_TIME
 from ridelake.plans.ingest import ingest_sql
-from ridelake.plans.streams import STREAM_FACT_SQL, STREAM_SILVER_SQL
+from ridelake.plans.streams import STREAM_FACT_SQL, STREAM_SILVER_SQL, stream_daily_fact, stream_raw_to_silver
 from ridelake.sinks.loads import LoadLog
 from ridelake.sources.tables import read_table
 from ridelake.spec import RIDERSHIP
@@ -75,6 +76,15 @@ def test_silver_stream_over_batches_and_restart(spark, scratch):
     assert_same(fact, tables, STREAM_FACT_SQL)
 
 
+def test_streaming_jobs_run_at_the_same_time(spark, scratch):
+    tables = f"{tempfile.mkdtemp(dir=scratch)}/tables"
+    read_table(spark, data_dir("sf0.001"), "ridership_raw").coalesce(1).write.parquet(f"{tables}/ridership_raw.parquet")
+    with ThreadPoolExecutor(2) as pool:
+        silver, fact = pool.map(lambda job: job(spark, tables), (stream_raw_to_silver, stream_daily_fact))
+    assert_same(silver, data_dir("sf0.001"), STREAM_SILVER_SQL)
+    assert_same(fact, data_dir("sf0.001"), STREAM_FACT_SQL)
+
+
 def test_line_stream_ingests_each_file_once(spark, scratch):
     tables = data_dir("sf0.001")
     con = duckdb.connect()
