@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm import decontamination, language_id, pieces, secrets, simhash
-from ridelake.llm.texts import join_small, stored
-from ridelake.sinks.lineage import checkpoint_dir, cut_lineage
+from ridelake.llm.texts import join_small
+from ridelake.sinks.lineage import checkpoint_dir, cut_lineage, stored
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

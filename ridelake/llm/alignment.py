@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.pieces import MARK, ChunkTable
-from ridelake.llm.texts import blocks, kind_of, stored
+from ridelake.llm.texts import blocks, kind_of
+from ridelake.sinks.lineage import stored
 
 #: Tokens that a task holds in arrays at a time, and bytes of text.
 BLOCK_TOKENS, BLOCK_BYTES = 1 << 20, 1 << 18

@@ -13,14 +13,14 @@ from datetime import datetime, timedelta
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from ridelake.functions.parsing import departure_seconds, iso_date
-from ridelake.operators.cleaning import normalize_column_names, validate_and_type
+from ridelake.operators.cleaning import drop_null_keys, normalize_column_names, validate_and_type
 from ridelake.operators.modeling import group_stats
-from ridelake.sinks.lineage import cut_lineage
+from ridelake.sinks.lineage import cut_lineage, stored
 from ridelake.sinks.loads import LoadLog, try_read
 from ridelake.sinks.tables import write_clustered
 from ridelake.sources import feeds
@@ -132,26 +132,22 @@ def first_of_window(rows: DataFrame, kept: DataFrame | None, window: timedelta =
     ``kept`` holds keys kept before (``key``, ``kept_us``).  In order of load
     time, a row stays if no row of its key was kept at most ``window`` away.
     Loads that arrive late are judged by the same rule.  Of equal load times the
-    first source and line stays.  Rows are first reduced to one per key and
-    load, so a key with many rows costs no more than its number of loads."""
+    first source and line stays.  All steps group by the key, so rows are
+    shuffled and sorted once."""
     span = int(window.total_seconds() * 1_000_000)
     load, order = "_ingestion_timestamp", ["_source_url", "_line_no"]
-    rest = [c for c in rows.columns if c not in (*RAW_KEY, load, *order)]
-    firsts = rows.groupBy(F.struct(*RAW_KEY).alias("key"), load).agg(F.min(F.struct(*order, *rest)).alias("row"))
-    loads = firsts.groupBy("key").agg(
-        F.array_sort(F.collect_list(F.struct(F.unix_micros(load).alias("us"), load, "row"))).alias("loads")
-    )
-    if kept is None:
-        free = F.col("loads")
-    else:
-        loads = loads.join(kept.groupBy("key").agg(F.collect_set("kept_us").alias("earlier")), "key", "left")
-        earlier = F.coalesce("earlier", F.array().cast("array<bigint>"))
-        free = F.filter("loads", lambda x: ~F.exists(earlier, lambda k: F.abs(k - x["us"]) <= span))
-    apart = F.aggregate(
-        free, F.slice("loads", 1, 0),
-        lambda stay, x: F.when(F.coalesce(x["us"] - F.get(stay, F.size(stay) - 1)["us"] > span, F.lit(True)), F.array_append(stay, x)).otherwise(stay),
-    )
-    return loads.select("key", F.explode(apart).alias("x")).select("key.*", f"x.{load}", "x.row.*").select(*rows.columns)
+    keyed = rows.withColumn("key", F.struct(*RAW_KEY)).withColumn("_us", F.unix_micros(load))
+    if kept is not None:
+        keyed = keyed.join(kept.groupBy("key").agg(F.collect_set("kept_us").alias("_earlier")), "key", "left")
+        near = F.exists("_earlier", lambda k: F.abs(k - F.col("_us")) <= span)
+        keyed = keyed.where(~F.coalesce(near, F.lit(False))).drop("_earlier")
+    by_load = Window.partitionBy("key").orderBy("_us", *order)
+    before = F.lag("_us").over(by_load)
+    firsts = keyed.withColumn("_before", before).where(F.col("_before").isNull() | (F.col("_before") != F.col("_us")))
+    # The load that was kept last, once this row's load has been judged too.
+    loads = F.collect_list("_us").over(by_load.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    last = F.aggregate("_loads", F.lit(None).cast("long"), lambda stay, us: F.when(us - stay <= span, stay).otherwise(us))
+    return firsts.withColumn("_loads", loads).where(last == F.col("_us")).select(*rows.columns)
 
 
 def stream_to_silver(raw: DataFrame, out_path: str, checkpoint: str, now: datetime, window: timedelta = DEDUP_WINDOW,
@@ -176,11 +172,13 @@ def stream_to_silver(raw: DataFrame, out_path: str, checkpoint: str, now: dateti
         if first is not None and (kept := try_read(spark, keys_path, keys_schema)) is not None:
             near = timedelta(days=window.days + 2)
             kept = kept.where(F.col("day").between(first - near, last + near) & (F.col("batch") != batch_id))
-        rows = cut_lineage(first_of_window(batch, kept, window))
+        # Rows without a route or date have no place in silver, nor do they bear on other keys.
+        batch = drop_null_keys(batch, [spec.raw(spec.route), spec.raw(spec.date)])
+        rows = stored(first_of_window(batch, kept, window), "first-rows")
         silver = validate_and_type(normalize_column_names(rows), spec, now)
         silver.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
         keys = rows.select(F.struct(*RAW_KEY).alias("key"), F.unix_micros("_ingestion_timestamp").alias("kept_us"), F.col("_ingestion_date").alias("day"))
-        keys.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{keys_path}/batch={batch_id}")
+        keys.repartitionByRange("day", "key").write.mode("overwrite").partitionBy("day").parquet(f"{keys_path}/batch={batch_id}")
 
     watched = raw.withWatermark("_ingestion_timestamp", f"{int(window.total_seconds())} seconds")
     q = (watched.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)

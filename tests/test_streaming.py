@@ -216,6 +216,12 @@ def test_dedup_has_no_python_in_its_plan(spark):
     assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
 
 
+def test_dedup_shuffles_rows_once(spark):
+    rows = raw_trips(spark, [("R1", datetime(2025, 3, 1), 1)])
+    plan = jobs.first_of_window(rows, None)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_a_batch_stopped_while_replacing_partitions_loses_no_rows(spark, scratch, monkeypatch):
     path = f"{tempfile.mkdtemp(dir=scratch)}/fact"
     schema = "route string, day string, n int"
