@@ -80,13 +80,13 @@ class Model(NamedTuple):
     threshold: float
 
 
-def train(docs: DataFrame, documents: int = 4_000) -> Model:
+def train(docs: DataFrame) -> Model:
     """Fits the character models and sets the threshold.
 
-    Ordinary samples are identifiers and words of about ``documents`` whole
-    texts, chosen by a hash, outside the spans of the fixed patterns; what the
-    patterns find there joins the generated random strings.  Pairs never seen
-    count once.  An empty table leaves the generated strings as only evidence.
+    Ordinary strings are the identifiers and words of all texts outside the
+    spans of the fixed patterns; what the patterns find there joins the
+    generated random strings.  Pairs never seen count once.  An empty table
+    leaves the generated strings as only evidence.
     A quarter of the texts is held out; the threshold lies above their ordinary
     words, but for a share of ``MISTAKEN``, and is at least ``LEAST_RATIO``.
     """
@@ -103,10 +103,8 @@ def train(docs: DataFrame, documents: int = 4_000) -> Model:
             yield pa.record_batch([pa.array([name] * len(at), pa.string()), at, table[at]], ["label", "pair", "n"])
 
     texts = docs.where(F.col("text").isNotNull()).select("text")
-    share = min(1.0, documents / max(1, docs.count()))
-    some = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
     held_out = F.crc32(F.col("text").cast("binary")) % 4 == 0
-    counted = some.where(~held_out).mapInArrow(count, "label string, pair long, n long").groupBy("label", "pair").agg(F.sum("n").alias("n"))
+    counted = texts.where(~held_out).mapInArrow(count, "label string, pair long, n long").groupBy("label", "pair").agg(F.sum("n").alias("n"))
     tables = {"plain": np.ones((128, 128)), "secret": transitions(random_strings()).reshape(128, 128) + 1.0}
     for row in counted.collect():  # at most two rows for each pair of ASCII characters
         tables[row.label][divmod(row.pair, 128)] += row.n
@@ -116,13 +114,16 @@ def train(docs: DataFrame, documents: int = 4_000) -> Model:
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, 0):
             words = [m[0] for text in batch.column(0).to_pylist() for m in _outside(text, pattern_spans(text), IDENTIFIER)]
-            values, n = np.unique(np.ceil(word_ratios([w for w in words if ORDINARY.fullmatch(w)], ratios)), return_counts=True)
+            found = np.ceil(word_ratios([w for w in words if ORDINARY.fullmatch(w)], ratios))
+            values, n = np.unique(np.maximum(found, LEAST_RATIO - 1), return_counts=True)
             yield pa.record_batch([values, n], ["ratio", "n"])
 
-    judged = some.where(held_out).mapInArrow(judge, "ratio double, n long").groupBy("ratio").agg(F.sum("n").alias("n"))
-    rows = sorted(judged.where(F.col("ratio") >= LEAST_RATIO).collect(), reverse=True)
-    spare = MISTAKEN * (judged.agg(F.sum("n")).first()[0] or 0)
+    judged = texts.where(held_out).mapInArrow(judge, "ratio double, n long").groupBy("ratio").agg(F.sum("n").alias("n"))
+    rows = sorted(judged.collect(), reverse=True)  # whole numbers, and one for all that are too low
+    spare = MISTAKEN * sum(row.n for row in rows)
     for row in rows:
+        if row.ratio < LEAST_RATIO:
+            break
         spare -= row.n
         if spare < 0:
             return Model(ratios, row.ratio + 1)
