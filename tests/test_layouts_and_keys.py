@@ -10,6 +10,7 @@ from ridelake.operators.recovery import repair
 from ridelake.plans import lake
 from ridelake.plans.common import raw_rows, silver_rows
 from ridelake.sinks.tables import write_grid
+from ridelake.spec import RIDERSHIP
 from tests.conftest import data_dir
 
 
@@ -53,6 +54,12 @@ def test_minimal_keys_equal_a_search_over_all_sets(spark, loss):
     assert minimal_keys(df.limit(0), columns) == {}
 
 
+def test_few_column_sets_are_counted_to_find_the_keys(spark):
+    columns = RIDERSHIP.raw_text_columns
+    records = raw_rows(spark, data_dir("sf0.001")).select(*columns).distinct()
+    assert 0 < len(minimal_keys(records, columns)) <= 32  # of 511
+
+
 def test_repairs_by_hand(spark):
     # Made-up records: date, count, turnstile readings, then what they become.
     cases = [
