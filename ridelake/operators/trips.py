@@ -11,7 +11,7 @@ from ridelake.operators import near
 from ridelake.operators.changes import current_raw_rows
 from ridelake.operators.cleaning import add_audit_timestamp, normalize_column_names, validate_and_type
 from ridelake.operators.graph import min_label_components
-from ridelake.sinks.lineage import cut_lineage
+from ridelake.sinks.lineage import cut_lineage, stored
 from ridelake.spec import RIDERSHIP, RidershipSpec
 
 
@@ -142,6 +142,7 @@ def bunched_departures(trips: DataFrame, within_min: int = 2, spec: RidershipSpe
     rows = trips.where(known).select(
         delivery_folder(F.col(spec.source_url)).alias("operator"), *on[1:], spec.vehicle, spec.count, F.col("departure_min").alias("start")
     )
+    rows = stored(rows, "departures")  # read from both sides
     pairs = near.overlapping(rows.withColumn("end", F.col("start") + within_min), rows.withColumn("end", F.col("start")), on, width=15)
     place = [F.struct(f"{side}.start", f"{side}.{spec.vehicle}") for side in ("left", "right")]
     behind = (place[0] < place[1]) & (F.col(f"left.{spec.vehicle}") != F.col(f"right.{spec.vehicle}"))

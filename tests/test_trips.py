@@ -6,7 +6,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import functions as F
 
 from ridelake.operators.trips import infer_depots, minutes_of_day, trip_fact
-from ridelake.plans import corrections
+from ridelake.plans import corrections, trips
 from ridelake.plans.common import raw_rows
 from ridelake.sinks.loads import LoadLog
 from tests.conftest import data_dir
@@ -58,3 +58,8 @@ def test_withdrawn_delivery_stays_out(spark, scratch):
         assert loads.table(raw).where(F.col("_source_url") == url).count() == 0
         assert loads.table(raw).count() == raw.where(F.col("_source_url") != url).count()
     assert loads.loaded_urls(raw.where("false")).collect() == [(url,)]
+
+
+def test_both_sides_of_bunched_departures_read_stored_trips(spark):
+    pairs = trips.bunched_departures(spark, data_dir("sf0.001"))
+    assert pairs.inputFiles() and not any("ridership_raw" in f for f in pairs.inputFiles())
