@@ -5,6 +5,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
+from ridelake.operators import incremental
 from ridelake.operators.trips import infer_depots, minutes_of_day, trip_fact
 from ridelake.plans import corrections, trips
 from ridelake.plans.common import raw_rows
@@ -63,3 +64,12 @@ def test_withdrawn_delivery_stays_out(spark, scratch):
 def test_both_sides_of_bunched_departures_read_stored_trips(spark):
     pairs = trips.bunched_departures(spark, data_dir("sf0.001"))
     assert pairs.inputFiles() and not any("ridership_raw" in f for f in pairs.inputFiles())
+
+
+def test_rows_of_few_keys_are_found_without_shuffling_the_table(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    raw = raw_rows(session, data_dir("sf0.001"))
+    found = incremental.rows_of_keys(raw, incremental.affected_keys(raw.where("_line_no = 2")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
