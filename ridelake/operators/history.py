@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.operators.trips import route_depots, served_routes
-from ridelake.sinks.lineage import cut_lineage
+from ridelake.sinks.lineage import cut_lineage, stored
 from ridelake.spec import RIDERSHIP, RidershipSpec
 
 
@@ -27,7 +27,7 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], on: str, nam
     both = left.select(*same, F.col(on).alias("_on"), row.alias("_row"), F.lit(None).alias("_found")).unionByName(
         right.where(F.col(on).isNotNull()).select(*same, F.col(on).alias("_on"), F.lit(None).alias("_row"), found.alias("_found"))
     ).withColumn("_asks", F.col("_row").isNotNull())
-    laid = cut_lineage(both.repartitionByRange(*keys, "_on", "_asks")).withColumn("_part", F.spark_partition_id())
+    laid = stored(both.repartitionByRange(*keys, "_on", "_asks").withColumn("_part", F.spark_partition_id()), "in-order")
 
     # Within a part; a match needs a time, so rows without one see nothing.
     before = Window.partitionBy("_part", *keys).orderBy("_on", "_asks", "_found").rowsBetween(Window.unboundedPreceding, 0)
