@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ridelake.operators import modeling, quality
 from ridelake.operators.cleaning import refine
 from ridelake.plans.common import RUN_TIME, fact_rows, lake_root, raw_rows, silver_rows
-from ridelake.sinks.lineage import cut_lineage
+from ridelake.sinks.lineage import cut_lineage, stored
 from ridelake.sinks.tables import write_clustered
 from ridelake.spec import RIDERSHIP
 
@@ -244,7 +244,7 @@ def fact_star_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold-versus-silver checks: totals, dimension cover and id uniqueness."""
-    silver = cut_lineage(silver_rows(spark, tables_dir).select(RIDERSHIP.route, RIDERSHIP.date, RIDERSHIP.count))
+    silver = stored(silver_rows(spark, tables_dir).select(RIDERSHIP.route, RIDERSHIP.date, RIDERSHIP.count), "silver")
     fact = modeling.daily_fact(silver, RIDERSHIP, RUN_TIME)
     return modeling.gold_reconciliation(
         silver,
