@@ -8,9 +8,9 @@ refinement a second time just to count.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -19,9 +19,13 @@ from ridelake.operators.cleaning import (
     dedup_keys,
     key_survivors_with_counts,
     normalize_column_names,
+    survivor_reason,
 )
 from ridelake.spec import RIDERSHIP, RidershipSpec
 
+# Ranges of key hashes whose rows are counted to find large keys.
+KEY_PARTS = 1 << 18
+
 
 def drop_pct(rows_in: Column, rows_dropped: Column) -> Column:
     """``dropped / in * 100``, unrounded; 0 when nothing came in."""
@@ -122,6 +126,33 @@ def quality_by_source_file(raw: DataFrame, silver: DataFrame, spec: RidershipSpe
 def quarantine(raw: DataFrame, spec: RidershipSpec = RIDERSHIP, chunk_rows: int = 100_000) -> DataFrame:
     """Every raw row the refinement drops, all columns unchanged, with its reason.
 
+    Rows are ranked within their key, which shuffles them once.  Keys that may
+    hold more than ``chunk_rows`` rows are found first, by counting rows per
+    range of key hashes; they take the way of :func:`rejects_of_large_keys`, so
+    that none of them sits in one task."""
+    keys = [spec.raw(k) for k in dedup_keys(normalize_column_names(raw), spec)]
+    part = F.pmod(F.xxhash64(*keys), F.lit(KEY_PARTS))
+    sizes = raw.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    large = [r.part for r in sizes.where(F.col("n") > chunk_rows).collect()]
+    if not large:
+        return rejects_by_rank(raw, keys, spec)
+    in_large = part.isin(large)
+    return rejects_by_rank(raw.where(~in_large), keys, spec).unionByName(rejects_of_large_keys(raw.where(in_large), spec, chunk_rows))
+
+
+def rejects_by_rank(raw: DataFrame, keys: Sequence[str], spec: RidershipSpec) -> DataFrame:
+    """Dropped rows with their reason: all but the first of each key, and the first
+    where it fails a rule."""
+    first = [F.col(spec.raw(c)).desc_nulls_last() for c in (*spec.survivor_order, spec.count)]
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*first))
+    types = {f.name.upper(): f.dataType for f in raw.schema.fields}
+    reason = F.when(F.col("_rank") > 1, "duplicate").otherwise(survivor_reason(spec, types))
+    return raw.withColumn("_rank", rank).withColumn("reason", reason).where(F.col("reason") != "kept").drop("_rank")
+
+
+def rejects_of_large_keys(raw: DataFrame, spec: RidershipSpec, chunk_rows: int) -> DataFrame:
+    """Dropped rows with their reason, for keys with any number of rows.
+
     Exact repeated rows are first collapsed to one row with a multiplicity,
     so a large group of copies never sits in one task.  Each distinct row is
     then joined to its key's survivor: of the copies equal to the survivor,

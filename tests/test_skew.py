@@ -79,3 +79,10 @@ def test_percentiles_of_a_hot_route(spark, hot_raw):
 
     assert got["MV51"].median == values[math.ceil(0.5 * n) - 1]
     assert got["MV51"].p90 == values[math.ceil(0.9 * n) - 1]
+
+
+def test_quarantine_shuffles_rows_once(spark, hot_raw):
+    plan = quality.quarantine(hot_raw, RIDERSHIP)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    ranked, large = (quality.quarantine(hot_raw, RIDERSHIP, chunk_rows=n) for n in (N, 1))
+    assert ranked.exceptAll(large).isEmpty() and large.exceptAll(ranked).isEmpty()
