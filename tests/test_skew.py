@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.operators import quality, reports
+from ridelake.operators import profiling, quality, reports
 from ridelake.operators.cleaning import refine
 from ridelake.spec import RIDERSHIP
 
@@ -86,3 +86,18 @@ def test_quarantine_shuffles_rows_once(spark, hot_raw):
     assert plan.count("Exchange hashpartitioning") == 1
     ranked, large = (quality.quarantine(hot_raw, RIDERSHIP, chunk_rows=n) for n in (N, 1))
     assert ranked.exceptAll(large).isEmpty() and large.exceptAll(ranked).isEmpty()
+
+
+def test_file_lineage_counts_lines_without_sorting_them(spark, hot_raw):
+    # Made-up loads: each line comes in two loads, and every tenth of them twice in the second.
+    again = hot_raw.withColumn("_ingestion_timestamp", F.col("_ingestion_timestamp") + F.expr("interval 9 days"))
+    raw = hot_raw.unionByName(again).unionByName(again.where("_line_no % 10 = 0"))
+    files = spark.createDataFrame([], "url string, period string, version int")
+    lineage = profiling.ingestion_lineage(raw, files)
+    assert "SortAggregate" not in lineage._jdf.queryExecution().executedPlan().toString()
+    expected = raw.groupBy("_source_url").agg(
+        F.countDistinct("_ingestion_timestamp"), F.count(F.lit(1)), F.countDistinct("_line_no"),
+        F.count(F.lit(1)) - F.countDistinct("_line_no", "_ingestion_timestamp"), F.min("_ingestion_timestamp"), F.max("_ingestion_timestamp"),
+    )
+    got = lineage.select("_source_url", "n_loads", "n_rows", "n_lines", "n_exact_repeats", "first_load", "last_load")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
