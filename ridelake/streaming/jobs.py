@@ -72,7 +72,9 @@ def stream_ingest(lines: DataFrame, files: DataFrame, ends: DataFrame, out_root:
             prior = done.where(F.col("load_id") != lid).select(F.col("url").alias("_u"))
             todo = todo.join(prior, F.col("url") == F.col("_u"), "left_anti")
         whole = staged.join(complete, "file_id").where(F.col("line_no") <= F.col("last_line_no")).drop("last_line_no")
-        log.write_load(feeds.parse_deliveries(todo, whole.dropDuplicates(["file_id", "line_no"]), now), lid, now)
+        # Parsing reads the lines several times, so repeated ones are removed once.
+        whole = stored(whole.dropDuplicates(["file_id", "line_no"]), "whole-lines")
+        log.write_load(feeds.parse_deliveries(todo, whole, now), lid, now)
 
     q = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_to_end(q)

@@ -248,3 +248,22 @@ def test_a_batch_reads_only_the_staged_files_it_has_lines_of(spark, scratch):
     staged = jobs.staged_with(spark, staging, 2)
     assert sorted((r.file_id, r.line_no) for r in staged.collect()) == [(2, 1), (2, 1)]
     assert "dynamicpruning" in staged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_parsing_reads_whole_files_from_storage(spark, scratch, monkeypatch):
+    work = tempfile.mkdtemp(dir=scratch)
+    # A made-up delivery, complete in one batch.
+    files = spark.createDataFrame([(1, "u1", ",", 200, None)], "file_id long, url string, separator string, http_status int, error string")
+    ends = spark.createDataFrame([(1, 2)], "file_id long, last_line_no long")
+    text = [(1, 1, "linha,data,qtde_passageiros"), (1, 2, "R7,2025-06-02,4")]
+    spark.createDataFrame(text, "file_id long, line_no long, text string").write.parquet(f"{work}/in")
+    plans, parse = [], jobs.feeds.parse_deliveries
+
+    def watched(todo, lines, now):
+        plans.append(lines._jdf.queryExecution().executedPlan().toString())
+        return parse(todo, lines, now)
+
+    monkeypatch.setattr(jobs.feeds, "parse_deliveries", watched)
+    lines = spark.readStream.schema("file_id long, line_no long, text string").parquet(f"{work}/in")
+    jobs.stream_ingest(lines, files, ends, f"{work}/raw", f"{work}/cp", RUN_TIME)
+    assert len(plans) == 1 and "Join" not in plans[0] and "Aggregate" not in plans[0]
