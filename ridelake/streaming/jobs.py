@@ -20,6 +20,7 @@ from pyspark.sql.types import IntegerType, LongType
 from ridelake.functions.parsing import departure_seconds, iso_date
 from ridelake.operators.cleaning import drop_null_keys, normalize_column_names, validate_and_type
 from ridelake.operators.modeling import group_stats
+from ridelake.partitions import make_room, partitions_for
 from ridelake.sinks.lineage import cut_lineage, stored
 from ridelake.sinks.loads import LoadLog, try_read
 from ridelake.sinks.tables import write_clustered
@@ -128,17 +129,20 @@ def stream_urls(sources: DataFrame, manifest: str, out_root: str, checkpoint: st
 # ------------------------------------------------------------------ raw -> silver
 
 
-def first_of_window(rows: DataFrame, kept: DataFrame | None, window: timedelta = DEDUP_WINDOW) -> DataFrame:
+def first_of_window(rows: DataFrame, kept: DataFrame | None, window: timedelta = DEDUP_WINDOW,
+                    partitions: int | None = None) -> DataFrame:
     """``rows`` without those that repeat a raw key within ``window`` of load time.
 
     ``kept`` holds keys kept before (``key``, ``kept_us``).  In order of load
     time, a row stays if no row of its key was kept at most ``window`` away.
     Loads that arrive late are judged by the same rule.  Of equal load times the
     first source and line stays.  All steps group by the key, so rows are
-    shuffled and sorted once."""
+    shuffled and sorted once, in ``partitions`` parts when given."""
     span = int(window.total_seconds() * 1_000_000)
     load, order = "_ingestion_timestamp", ["_source_url", "_line_no"]
     keyed = rows.withColumn("key", F.struct(*RAW_KEY)).withColumn("_us", F.unix_micros(load))
+    if partitions:
+        keyed = keyed.repartition(partitions, "key")
     if kept is not None:
         keyed = keyed.join(kept.groupBy("key").agg(F.collect_set("kept_us").alias("_earlier")), "key", "left")
         near = F.exists("_earlier", lambda k: F.abs(k - F.col("_us")) <= span)
@@ -169,14 +173,16 @@ def stream_to_silver(raw: DataFrame, out_path: str, checkpoint: str, now: dateti
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if try_read(spark, f"{keys_path}/batch={batch_id}") is not None:
             return
-        first, last = batch.agg(F.min("_ingestion_date"), F.max("_ingestion_date")).first()
+        first, last, n_rows = batch.agg(F.min("_ingestion_date"), F.max("_ingestion_date"), F.count(F.lit(1))).first()
+        # Spark doesn't adapt the shuffles of a streamed batch to its size.
+        partitions = partitions_for(spark, n_rows)
         kept = None
         if first is not None and (kept := try_read(spark, keys_path, keys_schema)) is not None:
             near = timedelta(days=window.days + 2)
             kept = kept.where(F.col("day").between(first - near, last + near) & (F.col("batch") != batch_id))
         # Rows without a route or date have no place in silver, nor do they bear on other keys.
         batch = drop_null_keys(batch, [spec.raw(spec.route), spec.raw(spec.date)])
-        rows = stored(first_of_window(batch, kept, window), "first-rows")
+        rows = make_room(stored(first_of_window(batch, kept, window, partitions), "first-rows"))
         silver = validate_and_type(normalize_column_names(rows), spec, now)
         silver.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
         keys = rows.select(F.struct(*RAW_KEY).alias("key"), F.unix_micros("_ingestion_timestamp").alias("kept_us"), F.col("_ingestion_date").alias("day"))
