@@ -221,7 +221,8 @@ def upsert_partitioned(batch: DataFrame, path: str, keys: list[str], partition:
             merged = batch.unionByName(kept.join(batch.select(*keys), same, "left_anti").select(*batch.columns))
         merged.write.mode("overwrite").parquet(ready)
         spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite").parquet(ready_for)
-    write_clustered(spark.read.parquet(ready), path, [partition], keys, dynamic=True)
+    rows = spark.read.parquet(ready)
+    write_clustered(rows, path, [partition], keys, dynamic=True, tasks=partitions_for(spark, rows.count()))
 
 
 def stream_fact(silver: DataFrame, out_path: str, checkpoint: str, spec: RidershipSpec = RIDERSHIP) -> None:

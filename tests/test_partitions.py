@@ -42,3 +42,10 @@ def test_streamed_batches_are_shuffled_by_their_size(spark, trips, small_tasks,
     jobs.stream_to_silver(raw, f"{tmp_path}/silver", f"{tmp_path}/checkpoint", NOW)
     assert parts == [20]
     assert jobs.read_batches(spark, f"{tmp_path}/silver").count() == 2_000
+
+
+def test_streamed_upserts_are_written_by_their_size(spark, trips, small_tasks, tmp_path):
+    batch = spark.read.parquet(trips).select("linha", "data", "_line_no")
+    jobs.upsert_partitioned(batch, f"{tmp_path}/table", ["linha"], "data", 0)
+    table = spark.read.parquet(f"{tmp_path}/table")
+    assert len(table.inputFiles()) == 20 and table.count() == 2_000
