@@ -1,11 +1,14 @@
 """Large tables are shuffled in more parts, so that no task's share grows with them."""
 
+import os
 from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from ridelake import partitions
+from ridelake.operators.cleaning import refine
+from ridelake.plans.common import raw_rows
 from ridelake.sinks.lineage import stored
 from ridelake.streaming import jobs
 
@@ -49,3 +52,10 @@ def test_streamed_upserts_are_written_by_their_size(spark, trips, small_tasks, t
     jobs.upsert_partitioned(batch, f"{tmp_path}/table", ["linha"], "data", 0)
     table = spark.read.parquet(f"{tmp_path}/table")
     assert len(table.inputFiles()) == 20 and table.count() == 2_000
+
+
+def test_refinement_is_shuffled_by_the_size_of_the_raw_table(spark, trips, small_tasks):
+    silver = refine(raw_rows(spark, os.path.dirname(trips)))
+    plan = silver._jdf.queryExecution().executedPlan().toString()
+    assert ", 20)" in next(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+    assert silver.count() == 2_000
