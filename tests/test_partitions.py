@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake import partitions
+from ridelake.operators import changes
 from ridelake.operators.cleaning import refine
 from ridelake.plans.common import raw_rows
+from ridelake.sinks import tables
 from ridelake.sinks.lineage import stored
 from ridelake.streaming import jobs
 
@@ -59,3 +61,24 @@ def test_refinement_is_shuffled_by_the_size_of_the_raw_table(spark, trips, small
     plan = silver._jdf.queryExecution().executedPlan().toString()
     assert ", 20)" in next(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
     assert silver.count() == 2_000
+
+
+def test_raw_rows_stay_in_place_when_superseded_files_are_dropped(spark, trips):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        current = changes.without_superseded(spark.read.parquet(trips))
+        plan = current._jdf.queryExecution().executedPlan().toString()
+        assert any("BroadcastHashJoin" in line and "LeftAnti" in line for line in plan.splitlines())
+        assert current.count() == 2_000
+    finally:
+        spark.conf.set(threshold, usual)
+
+
+def test_stored_rows_replace_partitions_without_another_copy(spark, trips, tmp_path, monkeypatch):
+    rows, path = spark.read.parquet(trips).select("linha", "data"), f"{tmp_path}/table"
+    tables.write_clustered(rows.limit(5), path, ["data"], ["linha"])
+    monkeypatch.setattr(tables, "stored", None)
+    tables.replace_partitions(rows, path, "data", rows.select("data").distinct(), ["linha"], is_stored=True)
+    assert spark.read.parquet(path).count() == 2_000
